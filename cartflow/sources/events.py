@@ -22,10 +22,19 @@ from cartflow.schemas import CART_EVENT, CART_MESSAGE
 EVENT_COLUMNS = tuple(f.name for f in CART_EVENT.fields)
 
 
+def valid_json_container(text: Column) -> Column:
+    """True when ``text`` is well-formed JSON whose top level is an object or
+    an array.  Both checks only tokenize the text; nothing is built."""
+    return F.json_object_keys(text).isNotNull() | F.json_array_length(text).isNotNull()
+
+
 def _parsed(value: str = "value") -> Column:
-    # An object parses as a one-element array; text that is not JSON, a JSON
-    # scalar or an array holding non-objects gives null, i.e. no event.
-    return F.from_json(utf8_text(value), CART_MESSAGE)
+    # An object parses as a one-element array; a JSON scalar or an array
+    # holding non-objects gives null, i.e. no event.  Malformed text is ruled
+    # out first: given a truncated message, from_json would return the
+    # readable prefix as an event.
+    text = utf8_text(value)
+    return F.when(valid_json_container(text), F.from_json(text, CART_MESSAGE))
 
 
 def parse_events(records: DataFrame, keep=("topic", "partition", "offset", "timestamp"),
@@ -77,18 +86,27 @@ def json_type(v: Column) -> Column:
             .otherwise(F.lit("number")))
 
 
+def event_maps(records: DataFrame, keep=("topic", "partition", "offset", "timestamp"),
+               value: str = "value") -> DataFrame:
+    """One row per event: the ``keep`` columns, ``event_index`` and
+    ``fields``, a map from each top-level field name (as written) to its
+    value as VARIANT.  A missing field is absent from the map, while a JSON
+    null is present with a variant null."""
+    keep = list(keep)
+    events = records.select(*keep, F.posexplode(_variant_events(value)).alias("event_index", "ev"))
+    return events.select(*keep, "event_index",
+                         F.try_variant_get("ev", "$", "map<string,variant>").alias("fields"))
+
+
 def event_fields(records: DataFrame, keep=("topic", "partition", "offset", "timestamp"),
                  value: str = "value") -> DataFrame:
     """One row per top-level field of each event: the ``keep`` columns,
     ``event_index``, ``field`` (as written), ``json_type`` and ``field_value``
-    (VARIANT).  Events without fields give one row with a null ``field``."""
+    (VARIANT).  Events without fields give no row."""
     keep = list(keep)
-    events = records.select(*keep, F.posexplode(_variant_events(value)).alias("event_index", "ev"))
-    fields = events.select(
-        *keep, "event_index",
-        F.explode_outer(F.try_variant_get("ev", "$", "map<string,variant>")).alias("field", "field_value"))
-    return fields.withColumn(
-        "json_type", F.when(F.col("field").isNotNull(), json_type(F.col("field_value"))))
+    fields = event_maps(records, keep, value).select(
+        *keep, "event_index", F.explode("fields").alias("field", "field_value"))
+    return fields.withColumn("json_type", json_type(F.col("field_value")))
 
 
 def event_key_names(value: str = "value") -> Column:
