@@ -14,7 +14,7 @@ from cartflow.functions.timeparts import stamp_parts
 from cartflow.operators import affinity as aff
 from cartflow.operators import lines as ln
 from cartflow.plans.inputs import cart_events, cart_lines
-from cartflow.plans.reference_sql import NUMBER, with_lines
+from cartflow.plans.reference_sql import NUMBER, stamp, with_lines
 from cartflow.schemas import PRODUCT_AFFINITY_COLUMNS, PURCHASE_AFFINITY_COLUMNS
 
 STAMP = ("year", "month", "day", "hour", "min")
@@ -145,3 +145,31 @@ USER_CART_TOTAL_SQL = with_lines("""
 SELECT user_id, sum(amount) AS cart_amount, count(*) AS product_rows
 FROM (SELECT user_id, """ + NUMBER.format(t="cart_amount_text") + """ AS amount FROM prods)
 GROUP BY user_id""")
+
+PRODUCT_AFFINITY_PER_BATCH_SQL = with_lines("""
+SELECT batch_start, user_id, session_id, product_category, product_id,
+       sum(cart_amount) AS cart_amount, sum(price) AS product_price, """ + stamp("batch_start") + """
+FROM lines GROUP BY 1, 2, 3, 4, 5""")
+
+PURCHASE_AFFINITY_COUNT_ONCE_SQL = with_lines(""",
+cp AS (
+  SELECT *, row_number() OVER (PARTITION BY rec_id, event_index ORDER BY position) AS k
+  FROM prods
+  WHERE json_type(prod, '$.category') = 'ARRAY' AND json_array_length(prod, '$.category') > 0
+)
+SELECT user_id, session_id, sum(CASE WHEN k = 1 THEN amount END) AS cart_amount,
+       sum(""" + NUMBER.format(t="json_extract_string(prod, '$.price')") + """) AS product_price,
+       coalesce(string_agg(json_extract_string(prod, '$.id'), ','
+                           ORDER BY json_extract_string(prod, '$.id')), '') AS product_ids
+FROM cp GROUP BY 1, 2""")
+
+PRODUCT_DIMENSION_SQL = with_lines("""
+SELECT DISTINCT ON (product_id) product_id, name, price, imgurl, url, carts
+FROM (
+  SELECT json_extract_string(prod, '$.id') AS product_id, json_extract_string(prod, '$.name') AS name,
+         json_extract_string(prod, '$.price') AS price, json_extract_string(prod, '$.imgUrl') AS imgurl,
+         json_extract_string(prod, '$.url') AS url,
+         count(*) OVER (PARTITION BY json_extract_string(prod, '$.id')) AS carts,
+         "timestamp", topic, "partition", "offset", position
+  FROM all_prods WHERE json_extract_string(prod, '$.id') IS NOT NULL)
+ORDER BY product_id, "timestamp" DESC, topic DESC, "partition" DESC, "offset" DESC, position DESC""")

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from cartflow.functions.timeparts import stamp_parts
 from cartflow.operators import affinity as aff
 from cartflow.operators import lines as ln
-from cartflow.operators import profiles, windows
+from cartflow.operators import profiles, stages, windows
 from cartflow.plans.inputs import BATCH_SECONDS, cart_events, cart_lines, cart_records
-from cartflow.plans.reference_sql import with_lines
+from cartflow.plans.reference_sql import with_events, with_lines
 from cartflow.session import fresh_dir
 from cartflow.sources.envelope import topic_list
 from cartflow.sources.tables import read_table
@@ -102,21 +102,8 @@ def null_user_set_aside(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch: rows after each stage of the affinity job (products, lines,
     purchase rows, product-affinity rows), appended to a metrics table."""
-    events = cart_events(spark, data_dir, keep=["batch_start", "offset"], batches=True)
-    products = ln.product_rows(ln.kept_events(events), keep=["batch_start"])
-    product_counts = products.groupBy("batch_start").agg(F.count(F.lit(1)).alias("product_rows"))
-    per_product = aff.product_affinity(ln.sale_lines(events, keep=["batch_start"]),
-                                       keys=["batch_start"], with_lines=True)
-    sessions = per_product.groupBy("batch_start", "user_id", "session_id").agg(
-        F.sum("lines").alias("_lines"), F.count(F.lit(1)).alias("_pa"))
-    line_counts = sessions.groupBy("batch_start").agg(
-        F.sum("_lines").alias("lines"), F.count(F.lit(1)).alias("purchase_rows"),
-        F.sum("_pa").alias("product_affinity_rows"))
-    counts = product_counts.join(line_counts, "batch_start", "left").select(
-        "batch_start", "product_rows",
-        F.coalesce("lines", F.lit(0)).cast("long").alias("lines"),
-        F.coalesce("purchase_rows", F.lit(0)).cast("long").alias("purchase_rows"),
-        F.coalesce("product_affinity_rows", F.lit(0)).cast("long").alias("product_affinity_rows"))
+    records = cart_records(spark, data_dir, ["value", "timestamp", "offset"], batches=True)
+    counts = stages.stage_counts(records)
     path = fresh_dir(spark, "stage_counts")
     counts.write.mode("append").parquet(path)
     return spark.read.parquet(path)
@@ -188,3 +175,35 @@ WITH jt AS (
                                     SELECT topic FROM text_lines) GROUP BY topic
 )
 SELECT job_name, jt.topic, coalesce(n, 0) AS records FROM jt LEFT JOIN avail USING (topic)"""
+
+STAGE_COUNTS_SQL = with_lines("""
+SELECT b.batch_start, coalesce(p.n, 0) AS product_rows, coalesce(l.lines, 0) AS lines,
+       coalesce(l.pr, 0) AS purchase_rows, coalesce(l.par, 0) AS product_affinity_rows
+FROM (SELECT DISTINCT batch_start FROM recs) b
+LEFT JOIN (SELECT batch_start, count(*) AS n FROM prods GROUP BY 1) p USING (batch_start)
+LEFT JOIN (SELECT batch_start, count(*) AS lines, count(DISTINCT [user_id, session_id]) AS pr,
+                  count(DISTINCT [user_id, session_id, product_category, product_id]) AS par
+           FROM lines GROUP BY 1) l USING (batch_start)""")
+
+_GUARD = """,
+rb AS (SELECT batch_start, count(*) AS records FROM recs GROUP BY 1),
+eb AS (
+  SELECT batch_start, count(*) AS events,
+         bool_or(len(list_filter(json_keys(ev), lambda k: lower(k) = 'user_id')) > 0) AS has
+  FROM events GROUP BY 1
+)"""
+
+REQUIRE_COLUMN_SQL = with_events(_GUARD + """
+SELECT rb.batch_start, coalesce(eb.has, false) AS has_user_id
+FROM rb LEFT JOIN eb USING (batch_start)""")
+
+BATCH_WRITE_DECISIONS_SQL = with_events(_GUARD + """
+SELECT rb.batch_start, rb.records, coalesce(eb.events, 0) AS events,
+       coalesce(eb.events, 0) > 0 AND coalesce(eb.has, false) AS written
+FROM rb LEFT JOIN eb USING (batch_start)""")
+
+SLIDING_WINDOW_ROWS_SQL = """
+SELECT to_timestamp(slot - k * 2) AS window_start, to_timestamp(slot - k * 2 + 10) AS window_end,
+       decode(value) AS line2
+FROM (SELECT floor(epoch_us("timestamp") / 2000000) * 2 AS slot, value FROM cart_messages),
+     generate_series(0, 4) AS g(k)"""

@@ -16,6 +16,7 @@ from cartflow.streaming.affinity_job import CartAffinityJob
 from cartflow.streaming.jobs import ReplaceFolderEachBatch, SqlPerBatch
 from cartflow.streaming.runner import run_until_done
 from cartflow.schemas import CART_EVENT
+from cartflow.plans.reference_sql import CART_LINES_CTE, NUMBER, stamp, with_events, with_lines
 
 STAMP = ("year", "month", "day", "hour", "min")
 
@@ -79,3 +80,75 @@ def sink_json_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     run_until_done(stream.select("value", "timestamp"), sink, f"{out}/checkpoint")
     schema = CART_EVENT.__class__([CART_EVENT["user_id"], CART_EVENT["cart_amount"]])
     return spark.read.schema(schema).json(f"{out}/latest")
+
+
+_PURCHASE_PER_BATCH = """
+pb AS (
+  SELECT batch_start, user_id, session_id, sum(cart_amount) AS cart_amount,
+         sum(price) AS product_price,
+         coalesce(string_agg(product_id, ',' ORDER BY product_id), '') AS product_ids
+  FROM lines GROUP BY 1, 2, 3
+),
+new_rows AS (
+  SELECT *, """ + stamp("batch_start") + """ FROM pb WHERE user_id IS NOT NULL
+)"""
+
+CART_AFFINITY_STREAM_SQL = with_lines(", " + _PURCHASE_PER_BATCH + """
+SELECT DISTINCT ON (user_id, month) user_id, session_id, cart_amount, product_price, product_ids,
+       year, month, day, hour, min
+FROM new_rows ORDER BY user_id, month, batch_start DESC, session_id DESC NULLS LAST""")
+
+PRODUCT_AFFINITY_STREAM_SQL = with_lines(""",
+new_rows AS (
+  SELECT batch_start, user_id, session_id, product_category, product_id,
+         sum(cart_amount) AS cart_amount, sum(price) AS product_price, """ + stamp("batch_start") + """
+  FROM lines WHERE user_id IS NOT NULL GROUP BY 1, 2, 3, 4, 5
+)
+SELECT DISTINCT ON (user_id, month) user_id, session_id, product_category, product_id,
+       cart_amount, product_price, year, month, day, hour, min
+FROM new_rows
+ORDER BY user_id, month, batch_start DESC, session_id DESC NULLS LAST,
+         product_category DESC NULLS LAST, product_id DESC NULLS LAST""")
+
+_RESUME = """
+jt AS (
+  SELECT DISTINCT group_id, trim(t) AS topic
+  FROM consumer_jobs, unnest(string_split(topics, ',')) AS u(t)
+  WHERE job_name = 'cart-affinity' AND trim(t) <> ''
+),
+st AS (
+  SELECT group_id, topic, "partition",
+         arg_max(committed_offset, (committed_at, committed_offset)) AS resume_offset
+  FROM offset_commits GROUP BY 1, 2, 3
+),
+resume AS (SELECT st.topic, st."partition", st.resume_offset FROM st JOIN jt USING (group_id, topic)),
+init AS (
+  SELECT DISTINCT ON (user_id, month) user_id, session_id, cart_amount,
+         """ + NUMBER.format(t="product_price") + """ AS product_price, product_ids,
+         year, month, day, hour, min
+  FROM purchase_affinity_log
+  ORDER BY user_id, month, written_at DESC, session_id DESC NULLS LAST,
+           product_ids DESC NULLS LAST, cart_amount DESC NULLS LAST
+)"""
+
+RESUME_CART_AFFINITY_SQL = "WITH " + _RESUME + ",\n" + CART_LINES_CTE.replace(
+    "FROM cart_messages",
+    """FROM (SELECT m.* FROM cart_messages m JOIN resume r
+              ON m.topic = r.topic AND m."partition" = r."partition"
+             AND m."offset" >= r.resume_offset)""") + ", " + _PURCHASE_PER_BATCH + """
+SELECT DISTINCT ON (user_id, month) user_id, session_id, cart_amount, product_price, product_ids,
+       year, month, day, hour, min
+FROM (SELECT 0 AS gen, NULL::TIMESTAMPTZ AS batch_start, * FROM init
+      UNION ALL BY NAME
+      SELECT 1 AS gen, batch_start, user_id, session_id, cart_amount, product_price, product_ids,
+             year, month, day, hour, min FROM new_rows)
+ORDER BY user_id, month, gen DESC, batch_start DESC, session_id DESC NULLS LAST"""
+
+SQL_CARTS_WITH_PRODUCTS_SQL = with_events("""
+SELECT batch_start, user_id, cart_amount_text AS cart_amount
+FROM ev WHERE json_type(doc, '$.products') IS NOT NULL AND json_type(doc, '$.products') <> 'NULL'""")
+
+SINK_JSON_OVERWRITE_SQL = with_events("""
+SELECT user_id, cart_amount_text AS cart_amount
+FROM ev WHERE json_type(doc, '$.products') IS NOT NULL AND json_type(doc, '$.products') <> 'NULL'
+  AND batch_start = (SELECT max(batch_start) FROM recs)""")

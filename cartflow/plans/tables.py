@@ -17,7 +17,7 @@ from cartflow.operators import affinity as aff
 from cartflow.operators import lines as ln
 from cartflow.operators.keyed import latest_per_key, upsert
 from cartflow.plans.inputs import cart_events, cart_lines
-from cartflow.plans.reference_sql import with_lines
+from cartflow.plans.reference_sql import NUMBER, stamp, with_lines
 from cartflow.schemas import PRODUCT_AFFINITY_COLUMNS, PURCHASE_AFFINITY_COLUMNS
 from cartflow.session import fresh_dir
 from cartflow.sinks.tables import preview, read_back, write_table, write_user_month_layout
@@ -157,3 +157,56 @@ SELECT user_id, session_id, sum(cart_amount) AS cart_amount, sum(price) AS produ
 FROM lines GROUP BY user_id, session_id""")
 
 SINK_PREVIEW_SQL = SINK_TABLE_SQL + "\nORDER BY user_id NULLS FIRST, session_id NULLS FIRST LIMIT 20"
+
+_PURCHASE_INIT = """
+init AS (
+  SELECT DISTINCT ON (user_id, month) user_id, session_id, cart_amount,
+         """ + NUMBER.format(t="product_price") + """ AS product_price, product_ids,
+         year, month, day, hour, min
+  FROM purchase_affinity_log
+  ORDER BY user_id, month, written_at DESC, session_id DESC NULLS LAST,
+           product_ids DESC NULLS LAST, cart_amount DESC NULLS LAST
+),
+pb AS (
+  SELECT batch_start, user_id, session_id, sum(cart_amount) AS cart_amount,
+         sum(price) AS product_price,
+         coalesce(string_agg(product_id, ',' ORDER BY product_id), '') AS product_ids
+  FROM lines GROUP BY 1, 2, 3
+),
+new_rows AS (SELECT *, """ + stamp("batch_start") + """ FROM pb WHERE user_id IS NOT NULL)"""
+
+UPSERT_PURCHASE_AFFINITY_SQL = with_lines(", " + _PURCHASE_INIT + """
+SELECT DISTINCT ON (user_id, month) user_id, session_id, cart_amount, product_price, product_ids,
+       year, month, day, hour, min
+FROM (SELECT 0 AS gen, NULL::TIMESTAMPTZ AS batch_start, * FROM init
+      UNION ALL BY NAME
+      SELECT 1 AS gen, batch_start, user_id, session_id, cart_amount, product_price, product_ids,
+             year, month, day, hour, min FROM new_rows)
+ORDER BY user_id, month, gen DESC, batch_start DESC, session_id DESC NULLS LAST""")
+
+UPSERT_PRODUCT_AFFINITY_SQL = with_lines(""",
+init AS (
+  SELECT DISTINCT ON (user_id, month) user_id, session_id, product_category, product_id, cart_amount,
+         """ + NUMBER.format(t="product_price") + """ AS product_price, year, month, day, hour, min
+  FROM product_affinity_log
+  ORDER BY user_id, month, written_at DESC, session_id DESC NULLS LAST,
+           product_category DESC NULLS LAST, product_id DESC NULLS LAST, cart_amount DESC NULLS LAST
+),
+new_rows AS (
+  SELECT batch_start, user_id, session_id, product_category, product_id,
+         sum(cart_amount) AS cart_amount, sum(price) AS product_price, """ + stamp("batch_start") + """
+  FROM lines WHERE user_id IS NOT NULL GROUP BY 1, 2, 3, 4, 5
+)
+SELECT DISTINCT ON (user_id, month) user_id, session_id, product_category, product_id,
+       cart_amount, product_price, year, month, day, hour, min
+FROM (SELECT 0 AS gen, NULL::TIMESTAMPTZ AS batch_start, * FROM init
+      UNION ALL BY NAME
+      SELECT 1 AS gen, * FROM new_rows)
+ORDER BY user_id, month, gen DESC, batch_start DESC, session_id DESC NULLS LAST,
+         product_category DESC NULLS LAST, product_id DESC NULLS LAST""")
+
+SINK_SALE_LINES_SQL = with_lines(""",
+ut AS (SELECT batch_start, user_id, sum(amount) AS total FROM prods GROUP BY 1, 2)
+SELECT l.batch_start, l.user_id, ut.total AS cart_amount, l.product_category, l.product_id,
+       l.imgurl, l.product_name, l.price, l.product_url
+FROM lines l JOIN ut ON l.batch_start = ut.batch_start AND l.user_id IS NOT DISTINCT FROM ut.user_id""")

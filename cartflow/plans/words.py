@@ -40,3 +40,28 @@ def word_count_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+
+
+_TOKENS = """
+toks AS (
+  SELECT "partition", "offset", "timestamp",
+         list_filter(regexp_split_to_array(lower(value), '[^A-Za-z0-9_]+'), lambda t: t <> '') AS words
+  FROM text_lines WHERE value IS NOT NULL
+)"""
+
+TOKENIZE_WORDS_SQL = "WITH " + _TOKENS + """
+SELECT "partition", "offset", CAST(g.i - 1 AS INTEGER) AS position, words[g.i] AS word
+FROM toks, generate_series(1, CAST(len(words) AS BIGINT)) AS g(i)"""
+
+RUNNING_WORD_COUNT_SQL = "WITH " + _TOKENS + """
+SELECT word, count(*) AS count FROM (SELECT unnest(words) AS word FROM toks) GROUP BY word"""
+
+WORD_COUNT_CHANGES_SQL = "WITH " + _TOKENS + """,
+pb AS (
+  SELECT to_timestamp(floor(epoch_us("timestamp") / 2000000) * 2) AS batch_start, word, count(*) AS n
+  FROM (SELECT "timestamp", unnest(words) AS word FROM toks) GROUP BY 1, 2
+)
+SELECT batch_start, encode(word) AS key,
+       from_hex(lpad(to_hex(CAST(sum(n) OVER (PARTITION BY word ORDER BY batch_start
+                                              ROWS UNBOUNDED PRECEDING) AS BIGINT)), 16, '0')) AS value
+FROM pb"""

@@ -20,6 +20,7 @@ from cartflow.operators import affinity as aff
 from cartflow.operators import lines as ln
 from cartflow.operators.offsets import batch_offset_ranges
 from cartflow.operators.profiles import user_field_guard
+from cartflow.operators.stages import stage_counts
 from cartflow.schemas import PRODUCT_AFFINITY_COLUMNS, PURCHASE_AFFINITY_COLUMNS
 from cartflow.sinks.changelog import ChangeLog
 from cartflow.sources.envelope import with_batch_start
@@ -66,7 +67,6 @@ class CartAffinityJob:
         written = guard.where((F.col("events") > 0) & F.col("has_user_id")).select("batch_start")
         events = parse_events(records, keep=["batch_start", "offset"])
         lines = ln.sale_lines(events, keep=["batch_start"]).join(written, "batch_start", "left_semi")
-        products = ln.product_rows(ln.kept_events(events), keep=["batch_start"])
         per_product = aff.product_affinity(lines, keys=["batch_start"], with_lines=True)
         per_product = per_product.persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -82,25 +82,9 @@ class CartAffinityJob:
             purchase_rows.where(~keyed).write.mode("overwrite").parquet(
                 self._path("null_user_rows", batch_id))
 
-            counts = self._stage_counts(products, per_product, written)
+            counts = stage_counts(records)
             counts.write.mode("overwrite").parquet(self._path("stage_counts", batch_id))
             batch_offset_ranges(records).write.mode("overwrite").parquet(
                 self._path("offset_ranges", batch_id))
         finally:
             per_product.unpersist()
-
-    @staticmethod
-    def _stage_counts(products: DataFrame, per_product: DataFrame, written: DataFrame) -> DataFrame:
-        product_counts = (products.join(written, "batch_start", "left_semi")
-                          .groupBy("batch_start").agg(F.count(F.lit(1)).alias("product_rows")))
-        sessions = per_product.groupBy("batch_start", "user_id", "session_id").agg(
-            F.sum("lines").alias("_lines"), F.count(F.lit(1)).alias("_pa"))
-        line_counts = sessions.groupBy("batch_start").agg(
-            F.sum("_lines").alias("lines"),
-            F.count(F.lit(1)).alias("purchase_rows"),
-            F.sum("_pa").alias("product_affinity_rows"))
-        return product_counts.join(line_counts, "batch_start", "left").select(
-            "batch_start", "product_rows",
-            F.coalesce("lines", F.lit(0)).cast("long").alias("lines"),
-            F.coalesce("purchase_rows", F.lit(0)).cast("long").alias("purchase_rows"),
-            F.coalesce("product_affinity_rows", F.lit(0)).cast("long").alias("product_affinity_rows"))

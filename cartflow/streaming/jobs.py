@@ -95,7 +95,8 @@ class ReplaceFolderEachBatch:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        events = parse_events(with_batch_start(batch, self.batch_seconds), keep=["batch_start"])
-        newest = events.agg(F.max("batch_start")).scalar()
+        records = with_batch_start(batch, self.batch_seconds)
+        newest = records.agg(F.max("batch_start")).scalar()
+        events = parse_events(records.where(F.col("batch_start") == newest), keep=["batch_start"])
         rows = events.where((F.col("batch_start") == newest) & F.col("products").isNotNull())
         rows.select("user_id", "cart_amount").write.mode("overwrite").json(self.path)
