@@ -14,6 +14,11 @@ def stage_counts(records: DataFrame) -> DataFrame:
     """Stage row counts per ``batch_start`` of the given records; a batch
     with records but no products counts zeros."""
     events = parse_events(records, keep=["batch_start", "offset"])
+    return stage_counts_of(events, records.select("batch_start").distinct())
+
+
+def stage_counts_of(events: DataFrame, batches: DataFrame) -> DataFrame:
+    """As :func:`stage_counts`, from parsed events and the batches present."""
     products = ln.product_rows(ln.kept_events(events), keep=["batch_start"])
     product_counts = products.groupBy("batch_start").agg(F.count(F.lit(1)).alias("product_rows"))
     per_product = aff.product_affinity(ln.sale_lines(events, keep=["batch_start"]),
@@ -23,7 +28,6 @@ def stage_counts(records: DataFrame) -> DataFrame:
     line_counts = sessions.groupBy("batch_start").agg(
         F.sum("_lines").alias("lines"), F.count(F.lit(1)).alias("purchase_rows"),
         F.sum("_pa").alias("product_affinity_rows"))
-    batches = records.select("batch_start").distinct()
     zero = F.lit(0)
     return (batches.join(product_counts, "batch_start", "left")
             .join(line_counts, "batch_start", "left")

@@ -17,7 +17,7 @@ RECORD = ("topic", "partition", "offset", "timestamp")
 
 def cart_records(spark: SparkSession, data_dir: str, columns=None, dedup: bool = False,
                  batches: bool = False) -> DataFrame:
-    records = read_table(spark, data_dir, "cart_messages", columns)
+    records = read_table(spark, data_dir, "cart_messages", columns, spread=True)
     if dedup:
         records = dedup_records(records)
     if batches:

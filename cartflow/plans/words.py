@@ -14,7 +14,7 @@ from cartflow.streaming.jobs import ChangedCountsSink, running_word_counts
 
 def tokenize_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lower-case word tokens of every text line, with their position."""
-    lines = read_table(spark, data_dir, "text_lines", ["partition", "offset", "value"])
+    lines = read_table(spark, data_dir, "text_lines", ["partition", "offset", "value"], spread=True)
     return words.tokens(lines).select("partition", "offset", "position", "word")
 
 
@@ -33,7 +33,7 @@ def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_count_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per 2-second batch, each word that occurred with its running count as
     an 8-byte value keyed by the word; published to a folder of records."""
-    lines = with_batch_start(read_table(spark, data_dir, "text_lines", ["value", "timestamp"]))
+    lines = with_batch_start(read_table(spark, data_dir, "text_lines", ["value", "timestamp"], spread=True))
     changes = words.word_count_changes(lines)
     path = fresh_dir(spark, "word_count_topic")
     changes.write.mode("append").parquet(path)

@@ -19,8 +19,8 @@ from cartflow.functions.timeparts import stamp_parts
 from cartflow.operators import affinity as aff
 from cartflow.operators import lines as ln
 from cartflow.operators.offsets import batch_offset_ranges
-from cartflow.operators.profiles import user_field_guard
-from cartflow.operators.stages import stage_counts
+from cartflow.operators.profiles import user_field_presence
+from cartflow.operators.stages import stage_counts_of
 from cartflow.schemas import PRODUCT_AFFINITY_COLUMNS, PURCHASE_AFFINITY_COLUMNS
 from cartflow.sinks.changelog import ChangeLog
 from cartflow.sources.envelope import with_batch_start
@@ -54,18 +54,20 @@ class CartAffinityJob:
         return f"{self.out_dir}/{name}/batch_id={batch_id}"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        records = with_batch_start(batch, self.batch_seconds).persist(StorageLevel.MEMORY_AND_DISK)
+        records = with_batch_start(batch, self.batch_seconds)
+        if records.isEmpty():
+            return
+        events = parse_events(records, keep=["batch_start", "offset"]).persist(
+            StorageLevel.MEMORY_AND_DISK)
         try:
-            self._process(records, batch_id)
+            self._process(records, events, batch_id)
         finally:
-            records.unpersist()
+            events.unpersist()
 
-    def _process(self, records: DataFrame, batch_id: int) -> None:
-        if records.isEmpty():
-            return
-        guard = user_field_guard(records)
-        written = guard.where((F.col("events") > 0) & F.col("has_user_id")).select("batch_start")
-        events = parse_events(records, keep=["batch_start", "offset"])
+    def _process(self, records: DataFrame, events: DataFrame, batch_id: int) -> None:
+        # Batches without events or without any user field are skipped.
+        present = user_field_presence(records).where(F.col("has_user_id")).select("batch_start")
+        written = events.select("batch_start").distinct().join(present, "batch_start", "left_semi")
         lines = ln.sale_lines(events, keep=["batch_start"]).join(written, "batch_start", "left_semi")
         per_product = aff.product_affinity(lines, keys=["batch_start"], with_lines=True)
         per_product = per_product.persist(StorageLevel.MEMORY_AND_DISK)
@@ -82,8 +84,9 @@ class CartAffinityJob:
             purchase_rows.where(~keyed).write.mode("overwrite").parquet(
                 self._path("null_user_rows", batch_id))
 
-            counts = stage_counts(records)
-            counts.write.mode("overwrite").parquet(self._path("stage_counts", batch_id))
+            batches = records.select("batch_start").distinct()
+            stage_counts_of(events, batches).write.mode("overwrite").parquet(
+                self._path("stage_counts", batch_id))
             batch_offset_ranges(records).write.mode("overwrite").parquet(
                 self._path("offset_ranges", batch_id))
         finally:
