@@ -104,18 +104,22 @@ def late_records(records: DataFrame, block_size: int = 1 << 16) -> DataFrame:
     """
     d = (records.select("topic", "partition", "offset", "timestamp")
          .dropDuplicates(["topic", "partition", "offset"])
-         .withColumn("_block", F.floor(F.col("offset") / block_size)))
+         .withColumn("_block", F.coalesce(F.floor(F.col("offset") / block_size), F.lit(0))))
     part_block = ["topic", "partition", "_block"]
     inside = Window.partitionBy(*part_block).orderBy("offset").rowsBetween(
         Window.unboundedPreceding, -1)
-    d = d.withColumn("_prev_in_block", F.max("timestamp").over(inside))
-    blocks = d.groupBy(*part_block).agg(F.max("timestamp").alias("_block_max"))
+    whole_block = Window.partitionBy(*part_block)
+    d = d.withColumns({"_prev_in_block": F.max("timestamp").over(inside),
+                       "_block_max": F.max("timestamp").over(whole_block)})
+    # Block maxima are read off the windowed rows, which are already
+    # clustered by block, so both sides share one scan and one shuffle.
+    blocks = d.groupBy(*part_block).agg(F.max("_block_max").alias("_block_max"))
     earlier = Window.partitionBy("topic", "partition").orderBy("_block").rowsBetween(
         Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_prev_blocks", F.max("_block_max").over(earlier)).drop("_block_max")
     prev = F.greatest("_prev_in_block", "_prev_blocks")
     lateness = F.unix_micros(prev) - F.unix_micros(F.col("timestamp"))
-    return (d.join(blocks, part_block, "inner")
+    return (d.drop("_block_max").join(blocks, part_block, "inner")
             .where(lateness > 0)
             .select("topic", "partition", "offset", "timestamp",
                     F.floor(lateness / 1000).cast("long").alias("lateness_ms")))

@@ -63,13 +63,13 @@ def topic_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def require_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch: whether any event names a user field in any letter case."""
-    records = cart_records(spark, data_dir, ["value", "timestamp"], batches=True)
+    records = cart_records(spark, data_dir, ["value", "timestamp"], batches=True, spread=True)
     return profiles.user_field_guard(records).select("batch_start", "has_user_id")
 
 
 def batch_write_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch: records, parsed events and whether the affinity job writes."""
-    records = cart_records(spark, data_dir, ["value", "timestamp"], batches=True)
+    records = cart_records(spark, data_dir, ["value", "timestamp"], batches=True, spread=True)
     return profiles.write_decisions(profiles.user_field_guard(records))
 
 
@@ -102,7 +102,7 @@ def null_user_set_aside(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch: rows after each stage of the affinity job (products, lines,
     purchase rows, product-affinity rows), appended to a metrics table."""
-    records = cart_records(spark, data_dir, ["value", "timestamp", "offset"], batches=True)
+    records = cart_records(spark, data_dir, ["value", "timestamp", "offset"], batches=True, spread=True)
     counts = stages.stage_counts(records)
     path = fresh_dir(spark, "stage_counts")
     counts.write.mode("append").parquet(path)

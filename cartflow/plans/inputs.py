@@ -16,8 +16,10 @@ RECORD = ("topic", "partition", "offset", "timestamp")
 
 
 def cart_records(spark: SparkSession, data_dir: str, columns=None, dedup: bool = False,
-                 batches: bool = False) -> DataFrame:
-    records = read_table(spark, data_dir, "cart_messages", columns, spread=True)
+                 batches: bool = False, spread: bool = False) -> DataFrame:
+    """Cart records.  ``spread`` when heavy per-record work (JSON parsing)
+    follows; see :func:`cartflow.sources.tables.spread_input`."""
+    records = read_table(spark, data_dir, "cart_messages", columns, spread=spread and not dedup)
     if dedup:
         records = dedup_records(records)
     if batches:
@@ -29,7 +31,8 @@ def cart_events(spark: SparkSession, data_dir: str, keep=RECORD, dedup: bool = F
                 batches: bool = False) -> DataFrame:
     """Parsed cart events with the ``keep`` record columns (``batch_start``
     among them when ``batches``).  Unused columns are pruned from the scan."""
-    records = cart_records(spark, data_dir, ["value", *RECORD], dedup=dedup, batches=batches)
+    records = cart_records(spark, data_dir, ["value", *RECORD], dedup=dedup, batches=batches,
+                           spread=True)
     return parse_events(records, list(keep))
 
 

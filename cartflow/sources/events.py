@@ -28,12 +28,12 @@ def valid_json_container(text: Column) -> Column:
     return F.json_object_keys(text).isNotNull() | F.json_array_length(text).isNotNull()
 
 
-def _parsed(value: str = "value") -> Column:
+def _parsed(value: str = "value", text: Column | None = None) -> Column:
     # An object parses as a one-element array; a JSON scalar or an array
     # holding non-objects gives null, i.e. no event.  Malformed text is ruled
     # out first: given a truncated message, from_json would return the
     # readable prefix as an event.
-    text = utf8_text(value)
+    text = utf8_text(value) if text is None else text
     return F.when(valid_json_container(text), F.from_json(text, CART_MESSAGE))
 
 
@@ -42,8 +42,11 @@ def parse_events(records: DataFrame, keep=("topic", "partition", "offset", "time
     """One row per cart event: the ``keep`` columns, ``event_index`` (position
     in a top-level array, 0 for a lone object) and the event's fields."""
     keep = list(keep)
-    exploded = records.select(
-        *keep, F.posexplode(_parsed(value)).alias("event_index", "event"))
+    # The text is projected once, so the decode is not repeated for the
+    # validity check and the parse.
+    texts = records.select(*keep, utf8_text(value).alias("_text"))
+    exploded = texts.select(
+        *keep, F.posexplode(_parsed(text=F.col("_text"))).alias("event_index", "event"))
     return exploded.select(*keep, "event_index", *[f"event.{c}" for c in EVENT_COLUMNS])
 
 
@@ -53,10 +56,10 @@ def parse_events_with_corrupt(records: DataFrame,
     """As :func:`parse_events`, plus one row per record that yields no event,
     whose fields are null and whose ``corrupt_record`` is the value text."""
     keep = list(keep)
-    text = utf8_text(value)
-    parsed = _parsed(value)
-    exploded = records.select(
-        *keep, text.alias("_text"),
+    texts = records.select(*keep, utf8_text(value).alias("_text"))
+    parsed = _parsed(text=F.col("_text"))
+    exploded = texts.select(
+        *keep, "_text",
         F.posexplode_outer(F.when(F.size(parsed) > 0, parsed)).alias("event_index", "event"))
     return exploded.select(
         *keep, "event_index", *[f"event.{c}" for c in EVENT_COLUMNS],
