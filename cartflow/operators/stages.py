@@ -9,29 +9,40 @@ from cartflow.operators import affinity as aff
 from cartflow.operators import lines as ln
 from cartflow.sources.events import parse_events
 
+BATCH = "batch_start"
+
 
 def stage_counts(records: DataFrame) -> DataFrame:
-    """Stage row counts per ``batch_start`` of the given records; a batch
-    with records but no products counts zeros."""
-    events = parse_events(records, keep=["batch_start", "offset"])
-    return stage_counts_of(events, records.select("batch_start").distinct())
-
-
-def stage_counts_of(events: DataFrame, batches: DataFrame) -> DataFrame:
-    """As :func:`stage_counts`, from parsed events and the batches present."""
-    products = ln.product_rows(ln.kept_events(events), keep=["batch_start"])
-    product_counts = products.groupBy("batch_start").agg(F.count(F.lit(1)).alias("product_rows"))
-    per_product = aff.product_affinity(ln.sale_lines(events, keep=["batch_start"]),
-                                       keys=["batch_start"], with_lines=True)
-    sessions = per_product.groupBy("batch_start", "user_id", "session_id").agg(
+    """Stage row counts per ``batch_start`` of the given records: product
+    rows of kept events, sale lines, purchase rows and product-affinity
+    rows.  A batch with records but no products counts zeros."""
+    events = parse_events(records, keep=[BATCH, "offset"])
+    per_product = aff.product_affinity(ln.sale_lines(events, keep=[BATCH]), keys=[BATCH],
+                                       with_lines=True)
+    return stage_counts_of(product_row_counts(events), per_product,
+                           records.select(BATCH).distinct())
+
+
+def product_row_counts(events: DataFrame) -> DataFrame:
+    """Product rows of kept events per batch, counted from list sizes
+    without exploding the products."""
+    size = F.when(F.col("products").isNotNull(), F.size("products")).otherwise(0)
+    return ln.kept_events(events).groupBy(BATCH).agg(F.sum(size).alias("product_rows"))
+
+
+def stage_counts_of(product_counts: DataFrame, per_product: DataFrame,
+                    batches: DataFrame) -> DataFrame:
+    """Stage counts from product-row counts, product affinity with line
+    counts (``product_affinity(..., with_lines=True)``) and the batches."""
+    sessions = per_product.groupBy(BATCH, "user_id", "session_id").agg(
         F.sum("lines").alias("_lines"), F.count(F.lit(1)).alias("_pa"))
-    line_counts = sessions.groupBy("batch_start").agg(
+    line_counts = sessions.groupBy(BATCH).agg(
         F.sum("_lines").alias("lines"), F.count(F.lit(1)).alias("purchase_rows"),
         F.sum("_pa").alias("product_affinity_rows"))
     zero = F.lit(0)
-    return (batches.join(product_counts, "batch_start", "left")
-            .join(line_counts, "batch_start", "left")
-            .select("batch_start",
+    return (batches.join(product_counts, BATCH, "left")
+            .join(line_counts, BATCH, "left")
+            .select(BATCH,
                     F.coalesce("product_rows", zero).cast("long").alias("product_rows"),
                     F.coalesce("lines", zero).cast("long").alias("lines"),
                     F.coalesce("purchase_rows", zero).cast("long").alias("purchase_rows"),

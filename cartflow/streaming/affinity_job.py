@@ -20,11 +20,12 @@ from cartflow.operators import affinity as aff
 from cartflow.operators import lines as ln
 from cartflow.operators.offsets import batch_offset_ranges
 from cartflow.operators.profiles import user_field_presence
-from cartflow.operators.stages import stage_counts_of
+from cartflow.operators.stages import product_row_counts, stage_counts_of
 from cartflow.schemas import PRODUCT_AFFINITY_COLUMNS, PURCHASE_AFFINITY_COLUMNS
 from cartflow.sinks.changelog import ChangeLog
 from cartflow.sources.envelope import with_batch_start
 from cartflow.sources.events import parse_events
+from cartflow.sources.tables import spread_input
 
 STAMP = ("year", "month", "day", "hour", "min")
 KEY = ("user_id", "month")
@@ -54,40 +55,53 @@ class CartAffinityJob:
         return f"{self.out_dir}/{name}/batch_id={batch_id}"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        records = with_batch_start(batch, self.batch_seconds)
+        records = with_batch_start(spread_input(batch), self.batch_seconds)
         if records.isEmpty():
             return
-        events = parse_events(records, keep=["batch_start", "offset"]).persist(
-            StorageLevel.MEMORY_AND_DISK)
-        try:
-            self._process(records, events, batch_id)
-        finally:
-            events.unpersist()
-
-    def _process(self, records: DataFrame, events: DataFrame, batch_id: int) -> None:
-        # Batches without events or without any user field are skipped.
-        present = user_field_presence(records).where(F.col("has_user_id")).select("batch_start")
-        written = events.select("batch_start").distinct().join(present, "batch_start", "left_semi")
-        lines = ln.sale_lines(events, keep=["batch_start"]).join(written, "batch_start", "left_semi")
-        per_product = aff.product_affinity(lines, keys=["batch_start"], with_lines=True)
+        events = slim_events(parse_events(records, keep=["batch_start"]))
+        per_product = aff.product_affinity(
+            ln.sale_lines(events, keep=["batch_start"]), keys=["batch_start"], with_lines=True)
         per_product = per_product.persist(StorageLevel.MEMORY_AND_DISK)
+        # One row per 2-second batch that names a user field; read by every
+        # keyed write, so it is computed once.
+        present = (user_field_presence(records).where(F.col("has_user_id")).select("batch_start")
+                   .persist(StorageLevel.MEMORY_AND_DISK))
         try:
-            stamp = stamp_parts("batch_start", self.month_base)
-            product_rows = per_product.withColumns(stamp).select(
-                "batch_start", *PRODUCT_AFFINITY_COLUMNS, *STAMP)
-            purchase_rows = aff.purchase_from_product(per_product, keys=["batch_start"]).withColumns(
-                stamp).select("batch_start", *PURCHASE_AFFINITY_COLUMNS, *STAMP)
-
-            keyed = F.col("user_id").isNotNull()
-            self.purchase.write_batch(purchase_rows.where(keyed), batch_id)
-            self.product.write_batch(product_rows.where(keyed), batch_id)
-            purchase_rows.where(~keyed).write.mode("overwrite").parquet(
-                self._path("null_user_rows", batch_id))
-
-            batches = records.select("batch_start").distinct()
-            stage_counts_of(events, batches).write.mode("overwrite").parquet(
-                self._path("stage_counts", batch_id))
-            batch_offset_ranges(records).write.mode("overwrite").parquet(
-                self._path("offset_ranges", batch_id))
+            self._process(records, events, per_product, present, batch_id)
         finally:
             per_product.unpersist()
+            present.unpersist()
+
+    def _process(self, records: DataFrame, events: DataFrame, per_product: DataFrame,
+                 present: DataFrame, batch_id: int) -> None:
+        # A batch is written only if some event names a user field; batches
+        # without events have no lines and so write nothing anyway.
+        written = per_product.join(present, "batch_start", "left_semi")
+        stamp = stamp_parts("batch_start", self.month_base)
+        product_rows = written.withColumns(stamp).select(
+            "batch_start", *PRODUCT_AFFINITY_COLUMNS, *STAMP)
+        purchase_rows = aff.purchase_from_product(written, keys=["batch_start"]).withColumns(
+            stamp).select("batch_start", *PURCHASE_AFFINITY_COLUMNS, *STAMP)
+
+        keyed = F.col("user_id").isNotNull()
+        self.purchase.write_batch(purchase_rows.where(keyed), batch_id)
+        self.product.write_batch(product_rows.where(keyed), batch_id)
+        purchase_rows.where(~keyed).write.mode("overwrite").parquet(
+            self._path("null_user_rows", batch_id))
+
+        counts = stage_counts_of(product_row_counts(events), per_product,
+                                 records.select("batch_start").distinct())
+        counts.write.mode("overwrite").parquet(self._path("stage_counts", batch_id))
+        batch_offset_ranges(records).write.mode("overwrite").parquet(
+            self._path("offset_ranges", batch_id))
+
+
+def slim_events(events: DataFrame) -> DataFrame:
+    """Events with only the product fields affinity needs.  Names and links
+    can be kilobytes long; dropping them keeps the shuffled lines small."""
+    products = F.transform("products", lambda p: F.struct(
+        p["id"].alias("id"), F.lit(None).cast("string").alias("name"), p["price"].alias("price"),
+        p["category"].alias("category"), F.lit(None).cast("string").alias("imgUrl"),
+        F.lit(None).cast("string").alias("url")))
+    return events.select("batch_start", "user_id", "session_id", "cart_amount",
+                         products.alias("products"))

@@ -10,6 +10,7 @@ from cartflow.functions.words import word_tokens
 from cartflow.operators.offsets import batch_offset_ranges
 from cartflow.sources.envelope import with_batch_start
 from cartflow.sources.events import parse_events
+from cartflow.sources.tables import spread_input
 
 
 def running_word_counts(lines: DataFrame, text: str = "value") -> DataFrame:
@@ -70,7 +71,8 @@ class SqlPerBatch:
         self.batch_seconds = batch_seconds
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        events = parse_events(with_batch_start(batch, self.batch_seconds), keep=["batch_start"])
+        events = parse_events(with_batch_start(spread_input(batch), self.batch_seconds),
+                              keep=["batch_start"])
         spark = events.sparkSession
         events.createOrReplaceTempView(self.view)
         try:
@@ -95,7 +97,7 @@ class ReplaceFolderEachBatch:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        records = with_batch_start(batch, self.batch_seconds)
+        records = with_batch_start(spread_input(batch), self.batch_seconds)
         newest = records.agg(F.max("batch_start")).scalar()
         events = parse_events(records.where(F.col("batch_start") == newest), keep=["batch_start"])
         rows = events.where((F.col("batch_start") == newest) & F.col("products").isNotNull())
