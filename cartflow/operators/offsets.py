@@ -147,3 +147,44 @@ def kafka_starting_offsets(resume: DataFrame, max_partitions: int = 100_000) ->
     for r in rows:
         offsets.setdefault(r["topic"], {})[str(r["partition"])] = int(r["resume_offset"])
     return json.dumps(offsets, sort_keys=True)
+
+
+def redelivery(records: DataFrame) -> DataFrame:
+    """Per topic and partition: delivered records, distinct positions, the
+    redelivered copies among them, and the first and last offset.  Copies
+    are counted per position first, so both levels aggregate partially."""
+    per_position = records.groupBy("topic", "partition", "offset").agg(
+        F.count(F.lit(1)).alias("_n"))
+    return per_position.groupBy("topic", "partition").agg(
+        F.sum("_n").alias("records"),
+        F.count(F.lit(1)).alias("positions"),
+        (F.sum("_n") - F.count(F.lit(1))).alias("copies"),
+        F.min("offset").alias("first_offset"),
+        F.max("offset").alias("last_offset"))
+
+
+def offset_gaps(records: DataFrame, block_size: int = 1 << 16) -> DataFrame:
+    """Missing offset ranges between the first and last delivered offset of
+    each topic and partition: ``gap_start`` (first missing), ``gap_end``
+    (next delivered offset, exclusive end) and ``missing``.
+
+    The next delivered offset is found inside offset blocks with a window
+    per block; for the last position of a block it is the first position of
+    the next non-empty block, taken from the small table of block minima.
+    """
+    positions = (records.select("topic", "partition", "offset").distinct()
+                 .withColumn("_block", F.coalesce(F.floor(F.col("offset") / block_size), F.lit(0))))
+    part_block = ["topic", "partition", "_block"]
+    in_block = Window.partitionBy(*part_block).orderBy("offset")
+    positions = positions.withColumns({
+        "_next": F.lead("offset").over(in_block),
+        "_block_min": F.min("offset").over(Window.partitionBy(*part_block))})
+    blocks = positions.groupBy(*part_block).agg(F.min("_block_min").alias("_block_min"))
+    by_block = Window.partitionBy("topic", "partition").orderBy("_block")
+    blocks = blocks.withColumn("_next_block_min", F.lead("_block_min").over(by_block)).drop("_block_min")
+    following = F.coalesce(F.col("_next"), F.col("_next_block_min"))
+    return (positions.drop("_block_min").join(blocks, part_block, "inner")
+            .where(following > F.col("offset") + 1)
+            .select("topic", "partition", (F.col("offset") + 1).alias("gap_start"),
+                    following.alias("gap_end"),
+                    (following - F.col("offset") - 1).alias("missing")))

@@ -100,3 +100,27 @@ BATCH_OFFSET_RANGES_SQL = """
 SELECT to_timestamp(floor(epoch_us("timestamp") / 2000000) * 2) AS batch_start, topic, "partition",
        min("offset") AS from_offset, max("offset") + 1 AS until_offset, count(*) AS records
 FROM cart_messages GROUP BY 1, 2, 3"""
+
+
+def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Redelivered copies per topic and partition, sizing the cost of
+    at-least-once delivery."""
+    return off.redelivery(cart_records(spark, data_dir, ["topic", "partition", "offset"]))
+
+
+def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offset ranges missing between delivered records of each partition."""
+    return off.offset_gaps(cart_records(spark, data_dir, ["topic", "partition", "offset"]))
+
+
+REDELIVERY_REPORT_SQL = """
+SELECT topic, "partition", count(*) AS records, count(DISTINCT "offset") AS positions,
+       count(*) - count(DISTINCT "offset") AS copies, min("offset") AS first_offset,
+       max("offset") AS last_offset
+FROM cart_messages GROUP BY 1, 2"""
+
+OFFSET_GAPS_SQL = """
+WITH d AS (SELECT DISTINCT topic, "partition", "offset" FROM cart_messages),
+n AS (SELECT *, lead("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS nxt FROM d)
+SELECT topic, "partition", "offset" + 1 AS gap_start, nxt AS gap_end, nxt - "offset" - 1 AS missing
+FROM n WHERE nxt > "offset" + 1"""
