@@ -28,12 +28,14 @@ def line_frame(lines: DataFrame) -> DataFrame:
     return lines.select(*LINE_COLUMNS)
 
 
-def totals(lines: DataFrame, keys) -> DataFrame:
-    """Summed line amounts and prices per ``keys``, keys non-null."""
+def totals(lines: DataFrame, keys, required=None) -> DataFrame:
+    """Summed line amounts and prices per ``keys``.  Rows where a key named
+    in ``required`` (default: all keys) is null are left out, as they can
+    match nothing; other null keys form their own groups."""
     keys = list(keys)
-    cond = None
-    for k in keys:
-        cond = F.col(k).isNotNull() if cond is None else cond & F.col(k).isNotNull()
+    cond = F.lit(True)
+    for k in (keys if required is None else list(required)):
+        cond = cond & F.col(k).isNotNull()
     return (lines.where(cond).groupBy(*keys)
             .agg(F.sum("cart_amount").alias("total_cart_amount"),
                  F.sum("price").alias("total_product_price")))
@@ -41,7 +43,8 @@ def totals(lines: DataFrame, keys) -> DataFrame:
 
 def join_on_user(lines: DataFrame) -> DataFrame:
     """Each line paired with every session total of its user."""
-    t = totals(lines, ["user_id", "session_id"]).withColumnRenamed("session_id", "total_session_id")
+    t = (totals(lines, ["user_id", "session_id"], required=["user_id"])
+         .withColumnRenamed("session_id", "total_session_id"))
     return line_frame(lines).join(t, "user_id", "inner").select(
         *LINE_COLUMNS, "total_session_id", "total_cart_amount", "total_product_price")
 

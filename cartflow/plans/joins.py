@@ -39,7 +39,10 @@ t AS (SELECT user_id, session_id, sum(cart_amount) AS total_cart_amount,
              sum(price) AS total_product_price
       FROM lines WHERE user_id IS NOT NULL AND session_id IS NOT NULL GROUP BY 1, 2)"""
 
-JOIN_ON_USER_SQL = with_lines(", " + _TOTALS + """
+JOIN_ON_USER_SQL = with_lines(""",
+t AS (SELECT user_id, session_id, sum(cart_amount) AS total_cart_amount,
+             sum(price) AS total_product_price
+      FROM lines WHERE user_id IS NOT NULL GROUP BY 1, 2)
 SELECT l.user_id, l.session_id, l.product_category, l.product_id, l.cart_amount, l.price,
        t.session_id AS total_session_id, t.total_cart_amount, t.total_product_price
 FROM lines l JOIN t ON l.user_id = t.user_id""")
