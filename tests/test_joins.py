@@ -23,8 +23,8 @@ def test_join_on_user_pairs_every_session_total(spark):
     got = sorted(((r.product_id, r.total_session_id, r.total_cart_amount)
                   for r in joins.join_on_user(df).collect()), key=repr)
     assert got == sorted([("p1", "s1", 20.0), ("p1", None, 5.0), ("p2", "s1", 20.0),
-                          ("p2", None, 5.0), ("p3", "s1", 20.0), ("p3", None, 5.0)], key=repr) + [] or \
-        len([g for g in got if g[0] == "p5"]) == 1
+                          ("p2", None, 5.0), ("p3", "s1", 20.0), ("p3", None, 5.0),
+                          ("p5", "s2", 2.0)], key=repr)
 
 
 def test_join_on_session_drops_null_keys(spark):
