@@ -5,18 +5,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cartflow.operators.offsets import resume_filter, stored_commits
+from cartflow.plans.reference_sql import CART_LINES_CTE, NUMBER, stamp, with_events, with_lines
 from cartflow.plans.tables import purchase_table_state
-from cartflow.schemas import PRODUCT_AFFINITY_COLUMNS, PURCHASE_AFFINITY_COLUMNS
+from cartflow.schemas import CART_EVENT, PRODUCT_AFFINITY_COLUMNS, PURCHASE_AFFINITY_COLUMNS
 from cartflow.session import fresh_dir
 from cartflow.sources.envelope import envelope_stream, topic_list
 from cartflow.sources.tables import read_table, table_path
 from cartflow.streaming.affinity_job import CartAffinityJob
 from cartflow.streaming.jobs import ReplaceFolderEachBatch, SqlPerBatch
 from cartflow.streaming.runner import run_until_done
-from cartflow.schemas import CART_EVENT
-from cartflow.plans.reference_sql import CART_LINES_CTE, NUMBER, stamp, with_events, with_lines
 
 STAMP = ("year", "month", "day", "hour", "min")
 
@@ -78,7 +78,7 @@ def sink_json_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     sink = ReplaceFolderEachBatch(f"{out}/latest")
     stream = envelope_stream(spark, table_path(data_dir, "cart_messages"))
     run_until_done(stream.select("value", "timestamp"), sink, f"{out}/checkpoint")
-    schema = CART_EVENT.__class__([CART_EVENT["user_id"], CART_EVENT["cart_amount"]])
+    schema = T.StructType([CART_EVENT["user_id"], CART_EVENT["cart_amount"]])
     return spark.read.schema(schema).json(f"{out}/latest")
 
 
