@@ -8,7 +8,6 @@ and stamp each row with its batch's time parts, as the live job does.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cartflow.functions.timeparts import stamp_parts
 from cartflow.operators import affinity as aff

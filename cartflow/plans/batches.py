@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from cartflow.functions.text import utf8_text
 from cartflow.functions.timeparts import stamp_parts
 from cartflow.operators import affinity as aff
-from cartflow.operators import lines as ln
 from cartflow.operators import profiles, stages, windows
-from cartflow.plans.inputs import BATCH_SECONDS, cart_events, cart_lines, cart_records
+from cartflow.plans.inputs import BATCH_SECONDS, cart_lines, cart_records
 from cartflow.plans.reference_sql import with_events, with_lines
 from cartflow.session import fresh_dir
 from cartflow.sources.envelope import topic_list

@@ -18,7 +18,7 @@ from cartflow.operators import lines as ln
 from cartflow.operators.keyed import latest_per_key, upsert
 from cartflow.plans.inputs import cart_events, cart_lines
 from cartflow.plans.reference_sql import NUMBER, stamp, with_lines
-from cartflow.schemas import PRODUCT_AFFINITY_COLUMNS, PURCHASE_AFFINITY_COLUMNS
+from cartflow.schemas import PURCHASE_AFFINITY_COLUMNS
 from cartflow.session import fresh_dir
 from cartflow.sinks.tables import preview, read_back, write_table, write_user_month_layout
 from cartflow.sources.tables import read_table

@@ -11,7 +11,6 @@ new log, and never writes over the folder being read.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cartflow.operators.keyed import latest_per_key
 
