@@ -14,7 +14,8 @@ BASE = dt.datetime(2025, 12, 1, tzinfo=dt.timezone.utc)
 
 
 def made_up_records(seed: int):
-    """Positions with gaps, repeated deliveries and out-of-order times."""
+    """Positions with gaps, repeated deliveries and out-of-order times,
+    made up for the test."""
     rng = random.Random(seed)
     rows = []
     for topic in ("carts", "carts-eu"):
