@@ -1,10 +1,16 @@
 """Sale lines joined to their totals.
 
 Totals are renamed before any join (both sides carry ``cart_amount``).
-Null keys match nothing.  A user with very many lines is one hot join key;
-the session enables adaptive skew-join splitting, which divides such a
-partition of the line side and repeats the matching totals, so no task
-receives all of one user's lines.
+Null keys match nothing.
+
+A user or session with very many lines is a hot join key.  Adaptive
+skew-join splitting does not apply here, because the totals side has an
+aggregate between its shuffle and the join, so hot keys are salted
+explicitly: keys holding more than ``HOT_SHARE`` of all lines are found from
+the totals' own line counts (at most ``1 / HOT_SHARE`` keys, so they are
+broadcast), each hot line gets one of ``SALTS`` salts from a hash of the
+line, and each hot total is repeated once per salt.  Other keys keep salt 0.
+The hash is deterministic, so a retried task salts its lines the same way.
 """
 
 from __future__ import annotations
@@ -14,6 +20,11 @@ from pyspark.sql import functions as F
 
 LINE_COLUMNS = ("user_id", "session_id", "product_category", "product_id", "cart_amount", "price")
 
+# Keys holding more than this share of all lines are salted; there can be
+# at most 1 / HOT_SHARE of them.
+HOT_SHARE = 0.001
+SALTS = 32
+
 
 def bounded_broadcast(small: DataFrame, max_rows: int) -> DataFrame:
     """``small`` marked for broadcast when it has at most ``max_rows`` rows,
@@ -38,28 +49,66 @@ def totals(lines: DataFrame, keys, required=None) -> DataFrame:
         cond = cond & F.col(k).isNotNull()
     return (lines.where(cond).groupBy(*keys)
             .agg(F.sum("cart_amount").alias("total_cart_amount"),
-                 F.sum("price").alias("total_product_price")))
+                 F.sum("price").alias("total_product_price"),
+                 F.count(F.lit(1)).alias("_lines")))
+
+
+def hot_keys(totals_with_lines: DataFrame, keys, share: float = HOT_SHARE) -> DataFrame:
+    """Values of ``keys`` whose groups hold more than ``share`` of all lines,
+    from totals carrying per-group line counts.  At most ``1 / share`` rows."""
+    keys = list(keys)
+    per_key = totals_with_lines.groupBy(*keys).agg(F.sum("_lines").alias("_n"))
+    total = totals_with_lines.agg(F.sum("_lines")).scalar()
+    return per_key.where(F.col("_n") > total * F.lit(share)).select(*keys)
+
+
+def materialized(df: DataFrame) -> DataFrame:
+    """``df`` written once to the session's checkpoint folder.  Used for
+    totals, which are read three times (hot keys, their share, the join) and
+    would otherwise be recomputed from the raw messages each time."""
+    from cartflow.session import work_dir
+
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def salted_join(lines: DataFrame, totals_with_lines: DataFrame, keys,
+                salts: int = SALTS, share: float = HOT_SHARE) -> DataFrame:
+    """Inner join of lines and totals on ``keys`` with hot keys salted.
+    The totals are materialized first (see :func:`materialized`)."""
+    keys = list(keys)
+    totals_with_lines = materialized(totals_with_lines)
+    hot = F.broadcast(hot_keys(totals_with_lines, keys, share).withColumn("_hot", F.lit(True)))
+    salted_lines = (lines.join(hot, keys, "left")
+                    .withColumn("_salt", F.when(F.col("_hot"),
+                                                F.pmod(F.xxhash64(*LINE_COLUMNS), F.lit(salts)))
+                                .otherwise(F.lit(0)).cast("int"))
+                    .drop("_hot"))
+    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    salted_totals = (totals_with_lines.drop("_lines").join(hot, keys, "left")
+                     .withColumn("_salt", F.explode(copies)).drop("_hot"))
+    return salted_lines.join(salted_totals, keys + ["_salt"], "inner").drop("_salt")
 
 
 def join_on_user(lines: DataFrame) -> DataFrame:
     """Each line paired with every session total of its user."""
     t = (totals(lines, ["user_id", "session_id"], required=["user_id"])
          .withColumnRenamed("session_id", "total_session_id"))
-    return line_frame(lines).join(t, "user_id", "inner").select(
+    return salted_join(line_frame(lines), t, ["user_id"]).select(
         *LINE_COLUMNS, "total_session_id", "total_cart_amount", "total_product_price")
 
 
 def join_on_session(lines: DataFrame) -> DataFrame:
     """Each line with its own session's totals."""
     t = totals(lines, ["user_id", "session_id"])
-    return line_frame(lines).join(t, ["user_id", "session_id"], "inner").select(
+    return salted_join(line_frame(lines), t, ["user_id", "session_id"]).select(
         *LINE_COLUMNS, "total_cart_amount", "total_product_price")
 
 
 def join_on_product(lines: DataFrame) -> DataFrame:
     """Each line with the totals of its product within its session."""
     t = totals(lines, ["user_id", "session_id", "product_id"])
-    return line_frame(lines).join(t, ["user_id", "session_id", "product_id"], "inner").select(
+    return salted_join(line_frame(lines), t, ["user_id", "session_id", "product_id"]).select(
         *LINE_COLUMNS, "total_cart_amount", "total_product_price")
 
 
