@@ -62,32 +62,32 @@ class CartAffinityJob:
         per_product = aff.product_affinity(
             ln.sale_lines(events, keep=["batch_start"]), keys=["batch_start"], with_lines=True)
         per_product = per_product.persist(StorageLevel.MEMORY_AND_DISK)
-        # One row per 2-second batch that names a user field; read by every
-        # keyed write, so it is computed once.
-        present = (user_field_presence(records).where(F.col("has_user_id")).select("batch_start")
-                   .persist(StorageLevel.MEMORY_AND_DISK))
         try:
-            self._process(records, events, per_product, present, batch_id)
+            self._process(records, events, per_product, batch_id)
         finally:
             per_product.unpersist()
-            present.unpersist()
 
     def _process(self, records: DataFrame, events: DataFrame, per_product: DataFrame,
-                 present: DataFrame, batch_id: int) -> None:
-        # A batch is written only if some event names a user field; batches
-        # without events have no lines and so write nothing anyway.
-        written = per_product.join(present, "batch_start", "left_semi")
+                 batch_id: int) -> None:
         stamp = stamp_parts("batch_start", self.month_base)
-        product_rows = written.withColumns(stamp).select(
-            "batch_start", *PRODUCT_AFFINITY_COLUMNS, *STAMP)
-        purchase_rows = aff.purchase_from_product(written, keys=["batch_start"]).withColumns(
-            stamp).select("batch_start", *PURCHASE_AFFINITY_COLUMNS, *STAMP)
-
-        keyed = F.col("user_id").isNotNull()
-        self.purchase.write_batch(purchase_rows.where(keyed), batch_id)
-        self.product.write_batch(product_rows.where(keyed), batch_id)
-        purchase_rows.where(~keyed).write.mode("overwrite").parquet(
-            self._path("null_user_rows", batch_id))
+        keyed = per_product.where(F.col("user_id").isNotNull())
+        unkeyed = per_product.where(F.col("user_id").isNull())
+
+        # A keyed row comes from an event with a user_id field, so its batch
+        # always passes the guard (skip batches whose events name no user
+        # field); only the set-aside rows need the guard checked.
+        self.product.write_batch(
+            keyed.withColumns(stamp).select("batch_start", *PRODUCT_AFFINITY_COLUMNS, *STAMP), batch_id)
+        self.purchase.write_batch(
+            aff.purchase_from_product(keyed, keys=["batch_start"]).withColumns(stamp)
+            .select("batch_start", *PURCHASE_AFFINITY_COLUMNS, *STAMP), batch_id)
+
+        set_aside = aff.purchase_from_product(unkeyed, keys=["batch_start"])
+        candidates = records.join(set_aside.select("batch_start").distinct(), "batch_start", "left_semi")
+        present = user_field_presence(candidates).where(F.col("has_user_id")).select("batch_start")
+        (set_aside.join(present, "batch_start", "left_semi").withColumns(stamp)
+         .select("batch_start", *PURCHASE_AFFINITY_COLUMNS, *STAMP)
+         .write.mode("overwrite").parquet(self._path("null_user_rows", batch_id)))
 
         counts = stage_counts_of(product_row_counts(events), per_product,
                                  records.select("batch_start").distinct())
