@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
 
+from cartflow.schemas import ENVELOPE
 from cartflow.sources.envelope import envelope_stream
 from cartflow.streaming.affinity_job import CartAffinityJob
 from cartflow.streaming.runner import run_until_done
 from tests.conftest import assert_same_rows
+from tests.helpers import T0, envelope_rows
 
 
 def _split_source(sf_dir: str, folder: str, parts: int = 3) -> list[str]:
@@ -62,3 +65,18 @@ def test_replaying_a_batch_changes_nothing(spark, sf0001, tmp_path):
     job(records, 0)
     assert_same_rows(job.purchase.current(spark).collect(), first)
     assert spark.read.parquet(job.purchase.batch_path(0)).count() == written
+
+
+def test_set_aside_rows_only_for_batches_naming_a_user(spark, tmp_path):
+    # Made up for the test: one batch whose events name no user field at
+    # all, and a later batch with a differently cased User_Id field.
+    no_field = ['{"session_id":"a","cart_amount":"1","products":[{"id":"p","price":"1","category":["x"]}]}']
+    variant = ['{"User_Id":"U","session_id":"b","cart_amount":"2","products":[{"id":"q","price":"2","category":["y"]}]}']
+    rows = envelope_rows(no_field) + envelope_rows(variant, start=T0 + dt.timedelta(seconds=4), first_offset=1)
+    job = CartAffinityJob(str(tmp_path / "tables"))
+    job(spark.createDataFrame(rows, ENVELOPE), 0)
+    set_aside = spark.read.parquet(str(tmp_path / "tables" / "null_user_rows" / "batch_id=0")).collect()
+    assert [r.session_id for r in set_aside] == ["b"]
+    counts = {r.batch_start.replace(tzinfo=None): r.lines for r in
+              spark.read.parquet(str(tmp_path / "tables" / "stage_counts" / "batch_id=0")).collect()}
+    assert sorted(counts.values()) == [1, 1]
