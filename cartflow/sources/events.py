@@ -28,13 +28,26 @@ def valid_json_container(text: Column) -> Column:
     return F.json_object_keys(text).isNotNull() | F.json_array_length(text).isNotNull()
 
 
+def _object_elements(text: Column) -> Column:
+    # The object elements of a JSON array, as variants.
+    elements = F.try_variant_get(F.try_parse_json(text), "$", "array<variant>")
+    return F.filter(elements,
+                    lambda e: F.try_variant_get(e, "$", "map<string,variant>").isNotNull())
+
+
 def _parsed(value: str = "value", text: Column | None = None) -> Column:
-    # An object parses as a one-element array; a JSON scalar or an array
-    # holding non-objects gives null, i.e. no event.  Malformed text is ruled
-    # out first: given a truncated message, from_json would return the
-    # readable prefix as an event.
+    # An object parses as a one-element array and an array of objects as
+    # its elements; a JSON scalar gives null, i.e. no event.  Malformed text
+    # is ruled out first: given a truncated message, from_json would return
+    # the readable prefix as an event.  from_json rejects a whole array when
+    # one element is not an object; only then are the object elements cast
+    # one by one from VARIANT.
     text = utf8_text(value) if text is None else text
-    return F.when(valid_json_container(text), F.from_json(text, CART_MESSAGE))
+    mixed = F.transform(_object_elements(text),
+                        lambda e: F.try_variant_get(e, "$", CART_EVENT.simpleString()))
+    parsed = F.coalesce(F.from_json(text, CART_MESSAGE),
+                        F.when(F.json_array_length(text) > 0, mixed))
+    return F.when(valid_json_container(text), parsed)
 
 
 def parse_events(records: DataFrame, keep=("topic", "partition", "offset", "timestamp"),
@@ -121,5 +134,6 @@ def event_key_names(value: str = "value") -> Column:
     text = utf8_text(value)
     object_keys = F.json_object_keys(text)
     array_keys = F.flatten(F.transform(
-        F.from_json(text, "array<map<string,string>>"), lambda m: F.map_keys(m)))
+        _object_elements(text),
+        lambda e: F.map_keys(F.try_variant_get(e, "$", "map<string,variant>"))))
     return F.coalesce(object_keys, array_keys)

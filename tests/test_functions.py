@@ -73,10 +73,14 @@ def test_malformed_json_yields_no_event(spark):
     texts = ['{"user_id":"a","cart_amount":"1","products":[{"id":"p","price":',
              '"text"',
              '{"user_id":"b","cart_amount":"1","products":[{"id":"q","category":"shoes"}]}',
-             '[{"user_id":"c"},{"user_id":"d"}]']
+             '[{"user_id":"c"},{"user_id":"d"}]',
+             '[{"user_id":"e","cart_amount":2.50},5,"x",{"user_id":"f"},null]',
+             '[1,2]']
     records = spark.createDataFrame([(bytearray(t.encode()),) for t in texts], "value binary")
-    users = sorted(r.user_id for r in parse_events(records, keep=[]).collect())
-    assert users == ["b", "c", "d"]
+    events = {r.user_id: r for r in parse_events(records, keep=[]).collect()}
+    assert sorted(events) == ["b", "c", "d", "e", "f"]
+    assert events["e"].cart_amount == "2.5" and events["e"].event_index == 0
+    assert events["f"].event_index == 1
     categories = parse_events(records, keep=[]).where("user_id = 'b'").first().products[0].category
     assert categories is None
 
