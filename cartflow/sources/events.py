@@ -47,7 +47,8 @@ def _parsed(value: str = "value", text: Column | None = None) -> Column:
                         lambda e: F.try_variant_get(e, "$", CART_EVENT.simpleString()))
     parsed = F.coalesce(F.from_json(text, CART_MESSAGE),
                         F.when(F.json_array_length(text) > 0, mixed))
-    return F.when(valid_json_container(text), parsed)
+    # A JSON null inside an array parses as a null element, not an event.
+    return F.when(valid_json_container(text), F.filter(parsed, lambda e: e.isNotNull()))
 
 
 def parse_events(records: DataFrame, keep=("topic", "partition", "offset", "timestamp"),
