@@ -79,3 +79,30 @@ def test_redelivery_counts(spark):
         mine = [o for t, p, o, _ in rows if (t, p) == (r.topic, r.partition)]
         assert (r.records, r.positions, r.copies) == (len(mine), len(set(mine)), len(mine) - len(set(mine)))
         assert (r.first_offset, r.last_offset) == (min(mine), max(mine))
+
+
+def test_kafka_starting_offsets_json(spark):
+    import json
+
+    from cartflow.operators.offsets import kafka_starting_offsets
+
+    resume = spark.createDataFrame([("carts", 0, 12), ("carts", 3, 7), ("carts-eu", 1, 0)],
+                                   "topic string, partition int, resume_offset long")
+    assert json.loads(kafka_starting_offsets(resume)) == {
+        "carts": {"0": 12, "3": 7}, "carts-eu": {"1": 0}}
+
+
+def test_bounded_broadcast_respects_its_bound(spark):
+    from cartflow.operators.joins import bounded_broadcast
+
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    small = spark.range(10).withColumnRenamed("id", "k")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        hinted = big.join(bounded_broadcast(small, 100), "k")._jdf.queryExecution().executedPlan().toString()
+        plain = big.join(bounded_broadcast(small, 5), "k")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "BroadcastHashJoin" in hinted
+    assert "BroadcastHashJoin" not in plain
