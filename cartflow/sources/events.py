@@ -54,7 +54,7 @@ def _parsed(value: str = "value", text: Column | None = None) -> Column:
 def parse_events(records: DataFrame, keep=("topic", "partition", "offset", "timestamp"),
                  value: str = "value") -> DataFrame:
     """One row per cart event: the ``keep`` columns, ``event_index`` (position
-    in a top-level array, 0 for a lone object) and the event's fields."""
+    among the message's events, 0 for a lone object) and the event's fields."""
     keep = list(keep)
     # The text is projected once, so the decode is not repeated for the
     # validity check and the parse.
@@ -71,10 +71,10 @@ def parse_events_with_corrupt(records: DataFrame,
     whose fields are null and whose ``corrupt_record`` is the value text."""
     keep = list(keep)
     texts = records.select(*keep, utf8_text(value).alias("_text"))
-    parsed = _parsed(text=F.col("_text"))
-    exploded = texts.select(
-        *keep, "_text",
-        F.posexplode_outer(F.when(F.size(parsed) > 0, parsed)).alias("event_index", "event"))
+    parsed = texts.select(*keep, "_text", _parsed(text=F.col("_text")).alias("_events"))
+    events = F.when(F.size("_events") > 0, F.col("_events"))
+    exploded = parsed.select(
+        *keep, "_text", F.posexplode_outer(events).alias("event_index", "event"))
     return exploded.select(
         *keep, "event_index", *[f"event.{c}" for c in EVENT_COLUMNS],
         F.when(F.col("event").isNull(), F.col("_text")).alias("corrupt_record"))
