@@ -1,7 +1,8 @@
 """The cart-affinity streaming job.
 
 Per micro-batch it parses the cart records, skips 2-second batches without
-events or without a user field, builds sale lines, computes product
+events or without a user field (only rows without a user can come from
+such batches, so the check is applied to those), builds sale lines, computes product
 affinity per (batch, user, session, category, product) once and rolls it up
 to purchase affinity, stamps both with the batch start and upserts them into
 two keyed tables keyed by (user, month).  Rows whose user is null cannot be
