@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartflow.operators import affinity as aff
 from cartflow.operators import lines as ln
 from cartflow.sources.events import parse_events
 
@@ -15,35 +14,41 @@ BATCH = "batch_start"
 def stage_counts(records: DataFrame) -> DataFrame:
     """Stage row counts per ``batch_start`` of the given records: product
     rows of kept events, sale lines, purchase rows and product-affinity
-    rows.  A batch with records but no products counts zeros."""
-    events = parse_events(records, keep=[BATCH, "offset"])
-    per_product = aff.product_affinity(ln.sale_lines(events, keep=[BATCH]), keys=[BATCH],
-                                       with_lines=True)
-    return stage_counts_of(product_row_counts(events), per_product,
-                           records.select(BATCH).distinct())
-
-
-def product_row_counts(events: DataFrame) -> DataFrame:
-    """Product rows of kept events per batch, counted from list sizes
-    without exploding the products."""
-    size = F.when(F.col("products").isNotNull(), F.size("products")).otherwise(0)
-    return ln.kept_events(events).groupBy(BATCH).agg(F.sum(size).alias("product_rows"))
-
-
-def stage_counts_of(product_counts: DataFrame, per_product: DataFrame,
-                    batches: DataFrame) -> DataFrame:
-    """Stage counts from product-row counts, product affinity with line
-    counts (``product_affinity(..., with_lines=True)``) and the batches."""
-    sessions = per_product.groupBy(BATCH, "user_id", "session_id").agg(
-        F.sum("lines").alias("_lines"), F.count(F.lit(1)).alias("_pa"))
-    line_counts = sessions.groupBy(BATCH).agg(
-        F.sum("_lines").alias("lines"), F.count(F.lit(1)).alias("purchase_rows"),
+    rows.  A batch with records but no products counts zeros.
+
+    One pass: each product row is exploded over its categories, keeping a
+    single row for a product without categories, so product rows, lines and
+    the distinct (session) and (session, category, product) groups all come
+    from one aggregate of the parsed messages."""
+    events = parse_events(records, keep=[BATCH])
+    products = ln.product_rows(ln.kept_events(events), keep=[BATCH])
+    categories = F.col("product.category")
+    with_lines = F.when(F.size(categories) > 0, categories)
+    rows = products.select(
+        BATCH, "user_id", "session_id", F.col("product.id").alias("product_id"),
+        F.posexplode_outer(with_lines).alias("_pos", "product_category"))
+    groups = rows.groupBy(BATCH, "user_id", "session_id", "product_category", "product_id",
+                          F.col("_pos").isNotNull().alias("_line")).agg(
+        F.count_if(F.coalesce(F.col("_pos") == 0, F.lit(True))).alias("_products"),
+        F.count(F.lit(1)).alias("_rows"))
+    return stage_counts_of(groups, records.select(BATCH).distinct())
+
+
+def stage_counts_of(groups: DataFrame, batches: DataFrame) -> DataFrame:
+    """Stage counts from per-group rows carrying ``_line`` (the rows are sale
+    lines), ``_products`` (product rows first seen in the group) and
+    ``_rows``, and the batches present."""
+    sessions = groups.groupBy(BATCH, "user_id", "session_id").agg(
+        F.sum("_products").alias("_products"),
+        F.sum(F.when(F.col("_line"), F.col("_rows")).otherwise(0)).alias("_lines"),
+        F.count_if(F.col("_line")).alias("_pa"))
+    per_batch = sessions.groupBy(BATCH).agg(
+        F.sum("_products").alias("product_rows"),
+        F.sum("_lines").alias("lines"),
+        F.count_if(F.col("_lines") > 0).alias("purchase_rows"),
         F.sum("_pa").alias("product_affinity_rows"))
     zero = F.lit(0)
-    return (batches.join(product_counts, BATCH, "left")
-            .join(line_counts, BATCH, "left")
+    return (batches.join(per_batch, BATCH, "left")
             .select(BATCH,
-                    F.coalesce("product_rows", zero).cast("long").alias("product_rows"),
-                    F.coalesce("lines", zero).cast("long").alias("lines"),
-                    F.coalesce("purchase_rows", zero).cast("long").alias("purchase_rows"),
-                    F.coalesce("product_affinity_rows", zero).cast("long").alias("product_affinity_rows")))
+                    *[F.coalesce(c, zero).cast("long").alias(c) for c in
+                      ("product_rows", "lines", "purchase_rows", "product_affinity_rows")]))

@@ -21,7 +21,7 @@ from cartflow.operators import affinity as aff
 from cartflow.operators import lines as ln
 from cartflow.operators.offsets import batch_offset_ranges
 from cartflow.operators.profiles import user_field_presence
-from cartflow.operators.stages import product_row_counts, stage_counts_of
+from cartflow.operators.stages import stage_counts
 from cartflow.schemas import PRODUCT_AFFINITY_COLUMNS, PURCHASE_AFFINITY_COLUMNS
 from cartflow.sinks.changelog import ChangeLog
 from cartflow.sources.envelope import with_batch_start
@@ -90,9 +90,7 @@ class CartAffinityJob:
          .select("batch_start", *PURCHASE_AFFINITY_COLUMNS, *STAMP)
          .write.mode("overwrite").parquet(self._path("null_user_rows", batch_id)))
 
-        counts = stage_counts_of(product_row_counts(events), per_product,
-                                 records.select("batch_start").distinct())
-        counts.write.mode("overwrite").parquet(self._path("stage_counts", batch_id))
+        stage_counts(records).write.mode("overwrite").parquet(self._path("stage_counts", batch_id))
         batch_offset_ranges(records).write.mode("overwrite").parquet(
             self._path("offset_ranges", batch_id))
 
