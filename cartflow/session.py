@@ -50,10 +50,14 @@ def work_dir(spark: SparkSession) -> str:
     folder, which then also becomes its checkpoint folder.
     """
     sc = spark.sparkContext
+    current = sc._jsc.sc().getCheckpointDir()
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
+        if not current.isDefined():
+            # Set after the context started: register it so that
+            # DataFrame.checkpoint() writes there too.
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    current = sc._jsc.sc().getCheckpointDir()
     if current.isDefined():
         return str(current.get()).rstrip("/")
     if not sc.master.startswith("local"):

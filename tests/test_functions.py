@@ -98,3 +98,12 @@ def test_latest_per_key_and_replayed_upsert(spark):
     assert {tuple(r) for r in twice.collect()} == expected
     dup = spark.createDataFrame([("k", 1, "a"), ("k", 1, "a"), ("k", 2, None)], "k string, o int, s string")
     assert [tuple(r) for r in latest_per_key(dup, ["k"], ["o", "s"]).collect()] == [("k", 2, None)]
+
+
+def test_work_dir_uses_the_configured_folder(spark):
+    from cartflow.session import fresh_dir, work_dir
+
+    folder = work_dir(spark)
+    assert folder == spark.conf.get("spark.checkpoint.dir").rstrip("/")
+    assert fresh_dir(spark, "x").startswith(folder + "/x-")
+    assert spark.range(3).checkpoint(eager=True).count() == 3
