@@ -6,6 +6,8 @@ import datetime as dt
 import os
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from cartflow.schemas import ENVELOPE
 from cartflow.sources.envelope import envelope_stream
@@ -80,3 +82,28 @@ def test_set_aside_rows_only_for_batches_naming_a_user(spark, tmp_path):
     counts = {r.batch_start.replace(tzinfo=None): r.lines for r in
               spark.read.parquet(str(tmp_path / "tables" / "stage_counts" / "batch_id=0")).collect()}
     assert sorted(counts.values()) == [1, 1]
+
+
+def test_failure_between_writes_then_restart(spark, sf0001, tmp_path):
+    source = tmp_path / "source"
+    source.mkdir()
+    _split_source(sf0001, str(source))
+    clean = _run(spark, str(source), str(tmp_path / "clean"))
+
+    out = str(tmp_path / "failing")
+    job = CartAffinityJob(f"{out}/tables")
+    write_purchase = job.purchase.write_batch
+
+    def write_then_fail(rows, batch_id):
+        write_purchase(rows, batch_id)
+        if batch_id == 1:
+            raise RuntimeError("stopped between the two affinity writes")
+
+    job.purchase.write_batch = write_then_fail
+    with pytest.raises(StreamingQueryException):
+        run_until_done(envelope_stream(spark, str(source), max_files_per_trigger=1), job,
+                       f"{out}/checkpoint")
+    restarted = _run(spark, str(source), out)
+    for name in ("purchase", "product"):
+        assert_same_rows(getattr(restarted, name).current(spark).collect(),
+                         getattr(clean, name).current(spark).collect())
