@@ -107,3 +107,14 @@ def test_failure_between_writes_then_restart(spark, sf0001, tmp_path):
     for name in ("purchase", "product"):
         assert_same_rows(getattr(restarted, name).current(spark).collect(),
                          getattr(clean, name).current(spark).collect())
+
+
+def test_compaction_keeps_the_table(spark, sf0001, tmp_path):
+    records = spark.read.parquet(os.path.join(sf0001, "cart_messages.parquet"))
+    job = CartAffinityJob(str(tmp_path / "tables"))
+    job(records.where("offset % 2 = 0"), 0)
+    job(records.where("offset % 2 = 1"), 1)
+    compacted = job.purchase.compact(spark, str(tmp_path / "compacted"))
+    assert_same_rows(compacted.current(spark).collect(), job.purchase.current(spark).collect())
+    with pytest.raises(ValueError):
+        job.purchase.compact(spark, job.purchase.path)
