@@ -18,10 +18,9 @@ from pyspark.sql import functions as F
 
 from cartflow.functions.timeparts import stamp_parts
 from cartflow.operators import affinity as aff
-from cartflow.operators import lines as ln
 from cartflow.operators.offsets import batch_offset_ranges
 from cartflow.operators.profiles import user_field_presence
-from cartflow.operators.stages import stage_counts
+from cartflow.operators.stages import product_affinity_of, stage_counts_of, stage_groups
 from cartflow.schemas import PRODUCT_AFFINITY_COLUMNS, PURCHASE_AFFINITY_COLUMNS
 from cartflow.sinks.changelog import ChangeLog
 from cartflow.sources.envelope import with_batch_start
@@ -56,20 +55,25 @@ class CartAffinityJob:
         return f"{self.out_dir}/{name}/batch_id={batch_id}"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        records = with_batch_start(spread_input(batch), self.batch_seconds)
-        if records.isEmpty():
-            return
-        events = slim_events(parse_events(records, keep=["batch_start"]))
-        per_product = aff.product_affinity(
-            ln.sale_lines(events, keep=["batch_start"]), keys=["batch_start"], with_lines=True)
-        per_product = per_product.persist(StorageLevel.MEMORY_AND_DISK)
+        # The micro-batch is read by the parse, the guard, the batch list and
+        # the offset audit; it is kept once instead of re-read for each.
+        records = with_batch_start(spread_input(batch), self.batch_seconds).persist(
+            StorageLevel.MEMORY_AND_DISK)
         try:
-            self._process(records, events, per_product, batch_id)
+            if records.isEmpty():
+                return
+            events = slim_events(parse_events(records, keep=["batch_start"]))
+            # One aggregate feeds both affinity tables and the stage counts.
+            groups = stage_groups(events).persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                self._process(records, groups, batch_id)
+            finally:
+                groups.unpersist()
         finally:
-            per_product.unpersist()
+            records.unpersist()
 
-    def _process(self, records: DataFrame, events: DataFrame, per_product: DataFrame,
-                 batch_id: int) -> None:
+    def _process(self, records: DataFrame, groups: DataFrame, batch_id: int) -> None:
+        per_product = product_affinity_of(groups)
         stamp = stamp_parts("batch_start", self.month_base)
         keyed = per_product.where(F.col("user_id").isNotNull())
         unkeyed = per_product.where(F.col("user_id").isNull())
@@ -90,7 +94,8 @@ class CartAffinityJob:
          .select("batch_start", *PURCHASE_AFFINITY_COLUMNS, *STAMP)
          .write.mode("overwrite").parquet(self._path("null_user_rows", batch_id)))
 
-        stage_counts(records).write.mode("overwrite").parquet(self._path("stage_counts", batch_id))
+        stage_counts_of(groups, records.select("batch_start").distinct()).write.mode(
+            "overwrite").parquet(self._path("stage_counts", batch_id))
         batch_offset_ranges(records).write.mode("overwrite").parquet(
             self._path("offset_ranges", batch_id))
 
