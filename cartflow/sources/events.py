@@ -126,13 +126,14 @@ def event_fields(records: DataFrame, keep=("topic", "partition", "offset", "time
     return fields.withColumn("json_type", json_type(F.col("field_value")))
 
 
-def event_key_names(value: str = "value") -> Column:
+def event_key_names(value: str = "value", text: Column | None = None) -> Column:
     """Top-level field names of every event in the message, as one array.
 
     Cheaper than :func:`event_fields` when only names matter: an object's
-    keys are listed without building its values.
+    keys are listed without building its values.  ``text`` may be given
+    when the decoded value is already a column.
     """
-    text = utf8_text(value)
+    text = utf8_text(value) if text is None else text
     object_keys = F.json_object_keys(text)
     array_keys = F.flatten(F.transform(
         _object_elements(text),
