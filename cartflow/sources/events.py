@@ -80,10 +80,9 @@ def parse_events_with_corrupt(records: DataFrame,
         F.when(F.col("event").isNull(), F.col("_text")).alias("corrupt_record"))
 
 
-def _variant_events(value: str) -> Column:
-    # Objects of a message as variants: the message itself when it is an
-    # object, the object elements when it is an array, else nothing.
-    v = F.try_parse_json(utf8_text(value))
+def _variant_events(v: Column) -> Column:
+    # Objects of a parsed message as variants: the message itself when it is
+    # an object, the object elements when it is an array, else nothing.
     as_object = F.try_variant_get(v, "$", "map<string,variant>")
     elements = F.try_variant_get(v, "$", "array<variant>")
     objects = F.filter(
@@ -110,7 +109,9 @@ def event_maps(records: DataFrame, keep=("topic", "partition", "offset", "timest
     value as VARIANT.  A missing field is absent from the map, while a JSON
     null is present with a variant null."""
     keep = list(keep)
-    events = records.select(*keep, F.posexplode(_variant_events(value)).alias("event_index", "ev"))
+    # The message is parsed once into a column; the generator reads it.
+    parsed = records.select(*keep, F.try_parse_json(utf8_text(value)).alias("_v"))
+    events = parsed.select(*keep, F.posexplode(_variant_events(F.col("_v"))).alias("event_index", "ev"))
     return events.select(*keep, "event_index",
                          F.try_variant_get("ev", "$", "map<string,variant>").alias("fields"))
 
