@@ -42,6 +42,14 @@ def product_affinity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.product.current(spark).select(*PRODUCT_AFFINITY_COLUMNS, *STAMP)
 
 
+def compact_stream_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The streaming job's purchase_affinity change log compacted into a new
+    folder, which then serves the same table from one batch of rows."""
+    job = _run_affinity(spark, data_dir)
+    compacted = job.purchase.compact(spark, fresh_dir(spark, "purchase_affinity_compacted"))
+    return compacted.current(spark).select(*PURCHASE_AFFINITY_COLUMNS, *STAMP)
+
+
 def resume_cart_affinity(spark: SparkSession, data_dir: str, job_name: str = "cart-affinity") -> DataFrame:
     """Restart the affinity job from its group's stored offsets onto the
     purchase_affinity table as previously written."""
@@ -152,3 +160,5 @@ SINK_JSON_OVERWRITE_SQL = with_events("""
 SELECT user_id, cart_amount_text AS cart_amount
 FROM ev WHERE json_type(doc, '$.products') IS NOT NULL AND json_type(doc, '$.products') <> 'NULL'
   AND batch_start = (SELECT max(batch_start) FROM recs)""")
+
+COMPACT_STREAM_TABLES_SQL = CART_AFFINITY_STREAM_SQL
