@@ -38,6 +38,9 @@ def cart_events(spark: SparkSession, data_dir: str, keep=RECORD, dedup: bool = F
 
 def cart_lines(spark: SparkSession, data_dir: str, keep=(), dedup: bool = False,
                batches: bool = False, raw: bool = False) -> DataFrame:
+    """Sale lines of the kept events, with the ``keep`` record columns;
+    ``dedup`` first drops redelivered copies, ``raw`` keeps amount and price
+    texts (see :func:`cartflow.operators.lines.sale_lines`)."""
     keep = list(keep)
     events = cart_events(spark, data_dir, keep=keep or ["offset"], dedup=dedup, batches=batches)
     return ln.sale_lines(events, keep, raw=raw)
