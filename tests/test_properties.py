@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from cartflow.operators import affinity as aff
 from cartflow.operators import lines as ln
 from cartflow.operators import windows
+from cartflow.plans import batches
 from cartflow.plans.inputs import cart_events, cart_lines, cart_records
-from tests.conftest import assert_same_rows
+from tests.conftest import assert_same_rows, duck_for
 
 
 def test_product_affinity_rolls_up_to_purchase_affinity(spark, sf001):
@@ -45,3 +46,11 @@ def test_count_once_never_exceeds_per_line_sums(spark, sf001):
         a, b = r.product_price, per_line[key].product_price
         if a is not None and b is not None and not (math.isnan(a) or math.isnan(b)) and a >= 0:
             assert a <= b + 1e-6
+
+
+def test_hour_long_sliding_window_matches_reference(spark, sf0001):
+    got = batches.sliding_message_count(spark, sf0001, job_name="message-window-hour").collect()
+    sql = batches.SLIDING_MESSAGE_COUNT_SQL.replace("'message-window'", "'message-window-hour'")
+    expected = duck_for(sf0001).sql(sql).fetchall()
+    assert len(expected) > 100_000
+    assert_same_rows(got, expected)
