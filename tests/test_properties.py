@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cartflow.operators import affinity as aff
 from cartflow.operators import lines as ln
 from cartflow.operators import windows
-from cartflow.plans import batches
+from cartflow.plans import batches, words
 from cartflow.plans.inputs import cart_events, cart_lines, cart_records
 from tests.conftest import assert_same_rows, duck_for
 
@@ -54,3 +54,12 @@ def test_hour_long_sliding_window_matches_reference(spark, sf0001):
     expected = duck_for(sf0001).sql(sql).fetchall()
     assert len(expected) > 100_000
     assert_same_rows(got, expected)
+
+
+def test_last_published_count_is_the_running_total(spark, sf0001):
+    changes = words.word_count_changes(spark, sf0001)
+    last = (changes.withColumn("word", F.decode("key", "UTF-8"))
+            .groupBy("word").agg(F.max_by("value", "batch_start").alias("value")))
+    published = {r.word: int.from_bytes(bytes(r.value), "big", signed=True) for r in last.collect()}
+    final = {r.word: r["count"] for r in words.running_word_count(spark, sf0001).collect()}
+    assert published == final
