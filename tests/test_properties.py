@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cartflow.operators import affinity as aff
 from cartflow.operators import lines as ln
 from cartflow.operators import windows
-from cartflow.plans import batches, words
+from cartflow.plans import affinity, batches, words
 from cartflow.plans.inputs import cart_events, cart_lines, cart_records
 from tests.conftest import assert_same_rows, duck_for
 
@@ -63,3 +63,19 @@ def test_last_published_count_is_the_running_total(spark, sf0001):
     published = {r.word: int.from_bytes(bytes(r.value), "big", signed=True) for r in last.collect()}
     final = {r.word: r["count"] for r in words.running_word_count(spark, sf0001).collect()}
     assert published == final
+
+
+def test_batch_counts_agree_across_jobs(spark, sf001):
+    per_topic = (batches.topic_batch_counts(spark, sf001).groupBy("batch_start")
+                 .agg(F.sum("messages").alias("messages")))
+    tumbling = batches.batch_message_count(spark, sf001).select(
+        F.col("window_start").alias("batch_start"), "messages")
+    assert_same_rows(per_topic.collect(), tumbling.collect())
+
+
+def test_split_sessions_are_sessions_in_several_batches(spark, sf001):
+    per_batch = (affinity.purchase_affinity_per_batch(spark, sf001)
+                 .where(F.col("user_id").isNotNull() & F.col("session_id").isNotNull())
+                 .groupBy("user_id", "session_id").count().where("count >= 2"))
+    split = batches.split_sessions(spark, sf001).select("user_id", "session_id", F.col("batches"))
+    assert_same_rows(split.collect(), per_batch.collect())
