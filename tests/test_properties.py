@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cartflow.operators import affinity as aff
 from cartflow.operators import lines as ln
 from cartflow.operators import windows
-from cartflow.plans import affinity, batches, words
+from cartflow.plans import affinity, batches, offsets, records, words
 from cartflow.plans.inputs import cart_events, cart_lines, cart_records
 from tests.conftest import assert_same_rows, duck_for
 
@@ -79,3 +79,18 @@ def test_split_sessions_are_sessions_in_several_batches(spark, sf001):
                  .groupBy("user_id", "session_id").count().where("count >= 2"))
     split = batches.split_sessions(spark, sf001).select("user_id", "session_id", F.col("batches"))
     assert_same_rows(split.collect(), per_batch.collect())
+
+
+def test_stored_offsets_agree_across_jobs(spark, sf001):
+    key = ["group_id", "topic", "partition"]
+    positions = offsets.committed_positions(spark, sf001).select(*key, "committed_offset")
+    resume = offsets.resume_from_checkpoint(spark, sf001).select(
+        *key, F.col("resume_offset").alias("committed_offset"))
+    lag = offsets.consumer_lag(spark, sf001).select(*key, "committed_offset")
+    assert_same_rows(resume.collect(), positions.collect())
+    assert_same_rows(lag.collect(), positions.collect())
+
+
+def test_user_totals_cover_every_product_row(spark, sf001):
+    total = affinity.user_cart_total(spark, sf001).agg(F.sum("product_rows")).first()[0]
+    assert total == records.explode_products(spark, sf001).count()
