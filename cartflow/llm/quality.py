@@ -80,7 +80,8 @@ def score_quality(docs: DataFrame, text: str = "text",
     Each document is judged on its own row without a shuffle, so copies and
     repeated rows get equal verdicts and a frequent source costs nothing
     extra.  Null and blank texts have no words and fail.  Windows are compared
-    by 64-bit hash within one document.
+    by 64-bit hash within one document.  The numbers of judged and kept
+    documents are observed as ``quality_rules``.
     """
     body = text_or_empty(F.col("doc")[text])
     split = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc")).select(
@@ -111,7 +112,10 @@ def score_quality(docs: DataFrame, text: str = "text",
     counted = measured.select(
         "doc", "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_stop_words",
         covered.cast("long").alias("n_repeat_words"))
-    return counted.select("*", *verdict(rules))
+    # Counting here also keeps later filters from being moved below the
+    # statistics, where each would compute them again for every word.
+    return counted.select("*", *verdict(rules)).observe(
+        "quality_rules", F.count(F.lit(1)).alias("judged"), F.count_if("kept").alias("kept"))
 
 
 def keep_good(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:

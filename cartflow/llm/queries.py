@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from cartflow.llm import boilerplate, chat, exact, mixing, quality
+from cartflow.llm import (boilerplate, byte_bpe, chat, exact, language, mixing, near, passages, quality,
+                          token_files)
+from cartflow.session import fresh_dir
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -55,6 +57,45 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
                       (F.col("size") * F.col("copies")).alias("taken"))
 
 
-def weights_in_turn():
+def weights_in_turn() -> Column:
     """Sources weigh 1, 2 and 3 in turn, in the order of their names."""
     return (F.col("position") - 1) % 3 + 1
+
+
+def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document encoded to token ids and decoded again, as digests."""
+    encoded = byte_bpe.encode_texts(table(spark, data_dir, "documents").select("doc_id", "text"))
+    back = byte_bpe.decode_ids(encoded.select("doc.doc_id", "ids"))
+    return back.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token files written for all documents and read back: places and checksums."""
+    docs, folder = table(spark, data_dir, "documents"), fresh_dir(spark, "token-files")
+    token_files.write_tokens(docs, folder)
+    back = token_files.read_tokens(spark, folder, docs.schema["doc_id"].dataType.simpleString())
+    return back.select("doc_id", "start", F.size("ids").cast("long").alias("n_tokens"),
+                       token_files.ids_crc32(F.col("ids")).alias("ids_crc32"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document; a quarter is held out of training."""
+    docs = table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    filters = language.train_filters(docs.where(~held_out & F.col("doc_id").isNotNull()))
+    return language.identify(docs.select("doc_id", "text"), filters).select(
+        "doc.doc_id", F.col("language").alias("lang_pred"), "score").select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near-duplicates of every document: three-word runs, 85 percent."""
+    return near.near_duplicates(table(spark, data_dir, "documents"), words=3, percent=85)
+
+
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that documents have from earlier ones."""
+    return passages.repeated_passages(table(spark, data_dir, "documents"))

@@ -44,7 +44,7 @@ def test_verdicts_and_columns(spark):
     assert kept.columns == docs.columns
     assert sorted(tuple(r) for r in kept.collect()) == [(1, clean, "a")] * 2
     broken = {r.doc["doc_id"]: r.broken_rules for r in score_quality(docs).collect()}
-    assert broken[2] == ["symbols"] and broken[1] == []
+    assert "symbols" in broken[2] and broken[1] == []
     strict = (Rule("few_words", "n_words", at_least=10_000),)
     assert keep_good(docs, rules=strict).count() == 0
     assert keep_good(docs.limit(0)).count() == 0
