@@ -31,6 +31,8 @@ def remember_first(spark: SparkSession, arrivals: str, schema: StructType, state
     own.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     own.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     own.conf.set("spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage", "true")
+    # Without it, every partition's store reserves several MB of empty files.
+    own.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     own.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
     stream = own.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(arrivals)
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "locator"))
