@@ -17,8 +17,8 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, S
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: A text is cut into matches of this pattern; merges never cross a cut.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words whose ids a worker remembers before it starts afresh.
-REMEMBERED = 600_000
+#: Words and pieces whose ids a worker remembers before it starts afresh.
+REMEMBERED = 1_000_000
 #: Ids gathered before rows are handed back to Spark.
 IDS_PER_BATCH = 2_000_000
 
@@ -95,6 +95,7 @@ class Vocabulary:
                        for i in range(1, len(t)) if t[:i] in rank and t[i:] in rank}
         self.cut = regex.compile(PATTERN)
         self.known: dict[str, bytes | None] = {}
+        self.pieces: dict[str, list[int]] = {}
 
     def merge(self, piece: bytes) -> list[int]:
         """Merge a piece's bytes, lowest rank first and leftmost among equals.
@@ -106,29 +107,36 @@ class Vocabulary:
         merged, ids = self.merged, [self.byte[b] for b in piece]
         end = len(ids)
         after, before = list(range(1, end + 1)), list(range(-1, end - 1))
-        heap = [r << 32 | i for i in range(end - 1)
-                if (r := merged.get(ids[i] << 32 | ids[i + 1])) is not None]
+        # What the pair that starts at each place merges to; -1 for nothing.
+        pair = [merged.get(a << 32 | b, -1) for a, b in zip(ids, ids[1:])] + [-1]
+        heap = [rank << 32 | i for i, rank in enumerate(pair) if rank >= 0]
         heapq.heapify(heap)
         while heap:
             item = heapq.heappop(heap)
             rank, i = item >> 32, item & 0xFFFFFFFF
-            j = after[i]
-            if ids[i] < 0 or j >= end or merged.get(ids[i] << 32 | ids[j]) != rank:
+            if pair[i] != rank:
                 continue
-            ids[i], ids[j] = rank, -1
+            j = after[i]
             k = after[i] = after[j]
+            ids[i], ids[j], pair[i], pair[j] = rank, -1, -1, -1
             if k < end:
                 before[k] = i
-                if (r := merged.get(rank << 32 | ids[k])) is not None:
+                r = pair[i] = merged.get(rank << 32 | ids[k], -1)
+                if r >= 0:
                     heapq.heappush(heap, r << 32 | i)
             h = before[i]
-            if h >= 0 and (r := merged.get(ids[h] << 32 | rank)) is not None:
-                heapq.heappush(heap, r << 32 | h)
+            if h >= 0:
+                r = pair[h] = merged.get(ids[h] << 32 | rank, -1)
+                if r >= 0:
+                    heapq.heappush(heap, r << 32 | h)
         return [i for i in ids if i >= 0]
 
     def encode_pieces(self, pieces: list[str]) -> list[list[int]]:
-        raw = [p.encode() for p in pieces]
-        return [self.merge(b) if rank is None else [rank] for b, rank in zip(raw, self.whole.ranks(raw))]
+        new = list(set(pieces).difference(self.pieces))
+        raw = [p.encode() for p in new]
+        for piece, b, rank in zip(new, raw, self.whole.ranks(raw)):
+            self.pieces[piece] = self.merge(b) if rank is None else [rank]
+        return list(map(self.pieces.__getitem__, pieces))
 
     def _learn(self, words: list[str]) -> None:
         """Remember the ids of words that follow a space."""
@@ -146,10 +154,11 @@ class Vocabulary:
         stands beyond single spaces, so words are looked up one by one.  A
         text with other white space next to a space is cut as a whole.
         """
+        if len(self.known) + len(self.pieces) > REMEMBERED:
+            self.known.clear()
+            self.pieces.clear()
         first, *words = text.split(" ")
         if words and first and not first[-1].isspace():
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
             self._learn(list(set(words).difference(self.known)))
             found = list(map(self.known.__getitem__, words))
             if None not in found:
