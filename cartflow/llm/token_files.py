@@ -27,7 +27,7 @@ BLOCK = 4096
 #: smallest id, number of ids, number of exceptions, bit width
 HEAD = struct.Struct("<IHHB")
 FITTING = 0.9
-REMEMBERED = 600_000
+REMEMBERED = 1_000_000
 IDS_PER_BATCH = 2_000_000
 
 
@@ -123,14 +123,27 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {"": b""}
+        self.stems: dict[str, bytes] = {}
+
+    def _learn(self, words: list[str]) -> None:
+        """The tokenizer lower-cases and cuts before a mark that follows a
+        letter, so words that differ in these share a stem."""
+        parts = []
+        for word in words:
+            mark = word[-1] if word[-1] in ".,;:!?" and word[-2:-1].isalnum() else ""
+            stem = word[:-1] if mark else word
+            parts.append((word, stem.lower() if stem.isascii() else stem, mark))
+        new = list({part for _, *pair in parts for part in pair if part}.difference(self.stems))
+        for stem, tokens in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.stems[stem] = np.array(tokens.ids, dtype=np.uint32).tobytes()
+        for word, stem, mark in parts:
+            self.known[word] = self.stems[stem] + (self.stems[mark] if mark else b"")
 
     def encode(self, text: str, end: int) -> np.ndarray:
         words = text.replace("\n", " ").split(" ")
-        if len(self.known) > REMEMBERED:
-            self.known = {"": b""}
-        new = list(set(words).difference(self.known))
-        for word, tokens in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(tokens.ids, dtype=np.uint32).tobytes()
+        if len(self.known) + len(self.stems) > REMEMBERED:
+            self.known, self.stems = {"": b""}, {}
+        self._learn(list(set(words).difference(self.known)))
         return np.frombuffer(b"".join(map(self.known.__getitem__, words)) + struct.pack("<I", end), dtype=np.uint32)
 
 
