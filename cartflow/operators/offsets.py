@@ -134,15 +134,13 @@ def batch_offset_ranges(records: DataFrame, batch: str = "batch_start") -> DataF
         F.count(F.lit(1)).alias("records"))
 
 
-def kafka_starting_offsets(resume: DataFrame, max_partitions: int = 100_000) -> str:
+def kafka_starting_offsets(resume: DataFrame) -> str:
     """The ``startingOffsets`` JSON for Spark's Kafka source built from
     resume positions.  Positions are one row per topic partition, a size
     bounded by the topics' configuration, so they are collected."""
     import json
 
-    rows = resume.select("topic", "partition", "resume_offset").limit(max_partitions + 1).collect()
-    if len(rows) > max_partitions:
-        raise ValueError("too many partitions for a starting-offsets map")
+    rows = resume.select("topic", "partition", "resume_offset").collect()
     offsets: dict[str, dict[str, int]] = {}
     for r in rows:
         offsets.setdefault(r["topic"], {})[str(r["partition"])] = int(r["resume_offset"])

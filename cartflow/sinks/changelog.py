@@ -3,21 +3,26 @@
 Each write goes to its own ``batch_id=<n>`` folder and overwrites only that
 folder, so replaying a batch after a restart rewrites the same rows.  The
 current table is the latest row per key across all batches (see
-``operators.keyed``).  Reads slow down as the log grows; :func:`compact`
+``operators.keyed``).  Rows that agree in all columns but the ``sums`` and
+``id_lists`` are parts of one row, which several micro-batches saw; they are
+put together first, so the table does not depend on how the input was cut.  Reads slow down as the log grows; :func:`compact`
 writes the current table to a new folder, which becomes batch ``-1`` of a
 new log, and never writes over the folder being read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartflow.operators.keyed import latest_per_key
 
 
 class ChangeLog:
-    def __init__(self, path: str, key, order):
+    def __init__(self, path: str, key, order, sums=(), id_lists=()):
         self.path = path.rstrip("/")
+        self.sums = list(sums)
+        self.id_lists = list(id_lists)
         self.key = list(key)
         self.order = list(order)
 
@@ -36,16 +41,24 @@ class ChangeLog:
         return spark.read.option("basePath", self.path).parquet(f"{self.path}/batch_id=*")
 
     def current(self, spark: SparkSession) -> DataFrame:
-        """One row per key: the latest batch's row, then the greatest by
-        ``order``."""
-        log = self.log(spark)
-        cols = [c for c in log.columns if c != "batch_id"]
-        latest = latest_per_key(log, self.key, ["batch_id", *self.order])
-        return latest.select(*cols)
+        """One row per key: the greatest by ``order``, whichever micro-batch
+        wrote it."""
+        log = self.log(spark).drop("batch_id")
+        parts = [F.sum(c).alias(c) for c in self.sums] + [merged_ids(c).alias(c) for c in self.id_lists]
+        rows = log.groupBy(*[c for c in log.columns if c not in self.sums + self.id_lists]).agg(
+            *parts) if parts else log
+        return latest_per_key(rows.select(*log.columns), self.key, self.order)
 
     def compact(self, spark: SparkSession, new_path: str) -> "ChangeLog":
         if new_path.rstrip("/") == self.path:
             raise ValueError("compact into a new folder, not the one being read")
-        target = ChangeLog(new_path, self.key, self.order)
+        target = ChangeLog(new_path, self.key, self.order, self.sums, self.id_lists)
         target.write_initial(self.current(spark))
         return target
+
+
+def merged_ids(column: str) -> Column:
+    """One sorted comma-joined list from the lists of several rows."""
+    lists = F.filter(F.collect_list(column), lambda ids: ids != "")
+    together = F.array_join(F.array_sort(F.split(F.array_join(lists, ","), ",")), ",")
+    return F.when(F.size(lists) > 1, together).otherwise(F.coalesce(F.get(lists, F.lit(0)), F.max(column)))

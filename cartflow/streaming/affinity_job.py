@@ -34,11 +34,13 @@ PRODUCT_ORDER = ("batch_start", "session_id", "product_category", "product_id")
 
 
 def purchase_table(out_dir: str) -> ChangeLog:
-    return ChangeLog(f"{out_dir}/purchase_affinity", KEY, PURCHASE_ORDER)
+    return ChangeLog(f"{out_dir}/purchase_affinity", KEY, PURCHASE_ORDER,
+                     sums=("cart_amount", "product_price"), id_lists=("product_ids",))
 
 
 def product_table(out_dir: str) -> ChangeLog:
-    return ChangeLog(f"{out_dir}/product_affinity", KEY, PRODUCT_ORDER)
+    return ChangeLog(f"{out_dir}/product_affinity", KEY, PRODUCT_ORDER,
+                     sums=("cart_amount", "product_price"))
 
 
 class CartAffinityJob:

@@ -49,7 +49,11 @@ class OffsetAuditSink:
         ranges.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(f"{self.path}/batch_id=*")
+        """One row per batch, topic and partition, also for a batch whose
+        records came in several micro-batches."""
+        return spark.read.parquet(f"{self.path}/batch_id=*").groupBy("batch_start", "topic", "partition").agg(
+            F.min("from_offset").alias("from_offset"), F.max("until_offset").alias("until_offset"),
+            F.sum("records").alias("records"))
 
 
 # The query run over each batch's events: user and amount text of every event
@@ -86,12 +90,18 @@ class SqlPerBatch:
 
 
 class ReplaceFolderEachBatch:
-    """``foreachBatch`` handler that replaces a JSON folder with the rows of
-    the newest 2-second batch seen in each micro-batch, so the folder always
-    holds the last batch's result."""
+    """``foreachBatch`` handler that keeps a JSON folder with the rows of the
+    newest 2-second batch so far.
 
-    def __init__(self, path: str, batch_seconds: int = 2):
+    Each micro-batch stores the rows of its own newest batch in ``log`` (by
+    default beside the folder).  The JSON folder then gets those of the newest
+    batch in there, so late records never replace newer ones and a batch that
+    two micro-batches share comes out whole.
+    """
+
+    def __init__(self, path: str, batch_seconds: int = 2, log: str | None = None):
         self.path = path.rstrip("/")
+        self.log = (log or f"{self.path}-batches").rstrip("/")
         self.batch_seconds = batch_seconds
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -100,5 +110,13 @@ class ReplaceFolderEachBatch:
         records = with_batch_start(spread_input(batch), self.batch_seconds)
         newest = records.agg(F.max("batch_start")).scalar()
         events = parse_events(records.where(F.col("batch_start") == newest), keep=["batch_start"])
-        rows = events.where((F.col("batch_start") == newest) & F.col("products").isNotNull())
-        rows.select("user_id", "cart_amount").write.mode("overwrite").json(self.path)
+        rows = events.where(F.col("products").isNotNull()).select("batch_start", "user_id", "cart_amount")
+        # A row without an event marks a batch that has none to show.
+        mark = records.select(newest.alias("batch_start")).distinct().withColumns(
+            {"user_id": F.lit(None).cast("string"), "cart_amount": F.lit(None).cast("string"), "event": F.lit(False)})
+        rows.withColumn("event", F.lit(True)).unionByName(mark).write.mode("overwrite").parquet(
+            f"{self.log}/batch_id={batch_id}")
+        stored = batch.sparkSession.read.parquet(f"{self.log}/batch_id=*")
+        latest = stored.agg(F.max("batch_start")).scalar()
+        stored.where((F.col("batch_start") == latest) & F.col("event")).select(
+            "user_id", "cart_amount").write.mode("overwrite").json(self.path)

@@ -3,7 +3,8 @@
 The batch jobs count windows exactly over stored records.  On a live
 stream the state of every open window is kept until the watermark passes
 its end; records arriving later than ``delay`` behind the newest timestamp
-seen are dropped from windows already closed.
+seen are dropped from windows already closed, so ``delay`` has no default: it
+must cover the latest record that counts.
 """
 
 from __future__ import annotations
@@ -12,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def windowed_message_counts(stream: DataFrame, length: str, slide: str | None = None,
-                            delay: str = "10 minutes", ts: str = "timestamp") -> DataFrame:
+def windowed_message_counts(stream: DataFrame, length: str, slide: str | None = None, *,
+                            delay: str, ts: str = "timestamp") -> DataFrame:
     """Counts per event-time window of ``length`` sliding by ``slide``
     (tumbling when ``slide`` is None), with a watermark of ``delay``."""
     window = F.window(ts, length, slide) if slide else F.window(ts, length)

@@ -42,7 +42,5 @@ def test_offsets_join_is_broadcast(spark, sf001):
 
 
 def test_keyed_reduction_has_one_exchange(spark, sf001):
-    text = plan_text(tables.compact_purchase_affinity_log(spark, sf001).sparkSession.read.parquet(
-        f"{sf001}/purchase_affinity_log.parquet").groupBy("user_id").count())
-    assert text.count("Exchange") <= 1
-    assert records is not None
+    log = spark.read.parquet(f"{sf001}/purchase_affinity_log.parquet")
+    assert plan_text(tables.purchase_table_state(log)).count("Exchange hashpartitioning") == 1

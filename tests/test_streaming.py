@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from cartflow.schemas import ENVELOPE
 from cartflow.sources.envelope import envelope_stream
 from cartflow.streaming.affinity_job import CartAffinityJob
+from cartflow.streaming.jobs import OffsetAuditSink, ReplaceFolderEachBatch
 from cartflow.streaming.runner import run_until_done
 from tests.conftest import assert_same_rows
 from tests.helpers import T0, envelope_rows
@@ -58,6 +59,30 @@ def test_restart_gives_the_clean_run_table(spark, sf0001, tmp_path):
                          getattr(clean, name).current(spark).collect())
 
 
+def test_results_do_not_depend_on_micro_batches(spark, sf0001, tmp_path):
+    """Records in order of arrival, late ones among them, cut into 1 and 5 files."""
+    table = pq.read_table(os.path.join(sf0001, "cart_messages.parquet")).sort_by("offset")
+    results = []
+    for parts in (1, 5):
+        source, size = tmp_path / f"cut-{parts}", -(-table.num_rows // parts)
+        source.mkdir()
+        for i in range(parts):
+            path = str(source / f"part-{i}.parquet")
+            pq.write_table(table.slice(i * size, size), path)
+            os.utime(path, (1_700_000_000 + i * 10, 1_700_000_000 + i * 10))
+        out = str(tmp_path / f"out-{parts}")
+        job = _run(spark, str(source), out)
+        audit, latest = OffsetAuditSink(f"{out}/audit"), ReplaceFolderEachBatch(f"{out}/latest")
+        for name, sink in (("audit", audit), ("latest", latest)):
+            run_until_done(envelope_stream(spark, str(source), max_files_per_trigger=1), sink, f"{out}/{name}-state")
+        shown = spark.read.schema("user_id string, cart_amount string").json(f"{out}/latest")
+        results.append([df.collect() for df in (job.purchase.current(spark), job.product.current(spark),
+                                                audit.read(spark), shown)])
+    for whole, cut in zip(*results):
+        assert whole
+        assert_same_rows(cut, whole)
+
+
 def test_replaying_a_batch_changes_nothing(spark, sf0001, tmp_path):
     records = spark.read.parquet(os.path.join(sf0001, "cart_messages.parquet"))
     job = CartAffinityJob(str(tmp_path / "tables"))
