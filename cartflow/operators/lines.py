@@ -58,14 +58,18 @@ def sale_lines(events: DataFrame, keep=(), raw: bool = False) -> DataFrame:
     """
     keep = list(keep)
     products = product_rows(kept_events(events), keep)
+    parsed = products.schema["product"].dataType.names
+
+    def field(name: str):
+        return F.col(f"product.{name}") if name in parsed else F.lit(None).cast("string")
     lines = products.select(
         *keep, "user_id", "session_id", "cart_amount", "cart_amount_text",
         F.explode("product.category").alias("product_category"),
         F.col("product.id").alias("product_id"),
-        F.col("product.imgUrl").alias("imgurl"),
-        F.col("product.name").alias("product_name"),
+        field("imgUrl").alias("imgurl"),
+        field("name").alias("product_name"),
         F.col("product.price").alias("price_text"),
-        F.col("product.url").alias("product_url"))
+        field("url").alias("product_url"))
     lines = lines.withColumn("price", parse_number("price_text"))
     columns = [*keep, "user_id", "session_id", "cart_amount", "product_category",
                "product_id", "imgurl", "product_name", "price", "product_url"]

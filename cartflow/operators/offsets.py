@@ -83,6 +83,16 @@ def consumer_lag(commits: DataFrame, records: DataFrame) -> DataFrame:
                     F.coalesce("_at_or_above", F.lit(0)).alias("pending")))
 
 
+def start_positions(topics: DataFrame, commits: DataFrame, records: DataFrame) -> DataFrame:
+    """Where a group starts in each partition of its ``topics`` (``group_id``,
+    ``topic``): at its stored offset, or at the end if it has none.  Also gives
+    the partition's ``end_offset`` and the time of the stored commit."""
+    ends = records.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
+    return (ends.join(topics, "topic").join(stored_commits(commits), list(GROUP_PARTITION), "left")
+            .select(*GROUP_PARTITION, F.coalesce("committed_offset", "end_offset").alias("from_offset"),
+                    "end_offset", F.col("committed_at").alias("stored_at")))
+
+
 def resume_filter(records: DataFrame, resume: DataFrame) -> DataFrame:
     """Records at or after the resume offset of their (topic, partition);
     partitions without a resume offset yield nothing (start at latest)."""

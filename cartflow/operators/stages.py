@@ -16,7 +16,7 @@ def stage_counts(records: DataFrame) -> DataFrame:
     """Stage row counts per ``batch_start`` of the given records: product
     rows of kept events, sale lines, purchase rows and product-affinity
     rows.  A batch with records but no products counts zeros."""
-    events = parse_events(records, keep=[BATCH])
+    events = parse_events(records, keep=[BATCH], core=True)
     return stage_counts_of(stage_groups(events), records.select(BATCH).distinct())
 
 

@@ -8,6 +8,7 @@ and stamp each row with its batch's time parts, as the live job does.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartflow.functions.timeparts import stamp_parts
 from cartflow.operators import affinity as aff
@@ -22,31 +23,38 @@ STAMP = ("year", "month", "day", "hour", "min")
 def purchase_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user and session: summed amount and price over all sale lines,
     and the sorted product ids.  The flagship aggregate."""
-    return aff.purchase_affinity(cart_lines(spark, data_dir)).select(*PURCHASE_AFFINITY_COLUMNS)
+    return aff.purchase_affinity(cart_lines(spark, data_dir, core=True)).select(*PURCHASE_AFFINITY_COLUMNS)
 
 
 def product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, session, category and product: summed amount and price."""
-    return aff.product_affinity(cart_lines(spark, data_dir)).select(*PRODUCT_AFFINITY_COLUMNS)
+    return aff.product_affinity(cart_lines(spark, data_dir, core=True)).select(*PRODUCT_AFFINITY_COLUMNS)
+
+
+def purchase_affinity_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product ids of purchase affinity as rows with their line counts, for
+    sessions whose joined text would grow too large."""
+    lines = cart_lines(spark, data_dir, core=True).where(F.col("product_id").isNotNull())
+    return lines.groupBy("user_id", "session_id", "product_id").agg(F.count(F.lit(1)).alias("lines"))
 
 
 def category_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchase-affinity measures per user, session and category."""
-    return aff.category_affinity(cart_lines(spark, data_dir)).select(
+    return aff.category_affinity(cart_lines(spark, data_dir, core=True)).select(
         "user_id", "session_id", "product_category", "cart_amount", "product_price", "product_ids")
 
 
 def user_cart_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user: the event amount summed over product rows (before the
     category split), as the sale-lines job places it beside each line."""
-    products = ln.product_rows(ln.kept_events(cart_events(spark, data_dir, keep=["offset"])))
+    products = ln.product_rows(ln.kept_events(cart_events(spark, data_dir, keep=["offset"], core=True)))
     return aff.user_cart_total(products)
 
 
 def purchase_affinity_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchase affinity inside each 2-second micro-batch, with the stamp of
     the batch start; a session spanning two batches gives two rows."""
-    lines = cart_lines(spark, data_dir, keep=["batch_start"], batches=True)
+    lines = cart_lines(spark, data_dir, keep=["batch_start"], batches=True, core=True)
     return (aff.purchase_affinity(lines, keys=["batch_start"])
             .withColumns(stamp_parts("batch_start"))
             .select("batch_start", *PURCHASE_AFFINITY_COLUMNS, *STAMP))
@@ -54,7 +62,7 @@ def purchase_affinity_per_batch(spark: SparkSession, data_dir: str) -> DataFrame
 
 def product_affinity_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product affinity inside each 2-second micro-batch, stamped."""
-    lines = cart_lines(spark, data_dir, keep=["batch_start"], batches=True)
+    lines = cart_lines(spark, data_dir, keep=["batch_start"], batches=True, core=True)
     return (aff.product_affinity(lines, keys=["batch_start"])
             .withColumns(stamp_parts("batch_start"))
             .select("batch_start", *PRODUCT_AFFINITY_COLUMNS, *STAMP))
@@ -63,26 +71,26 @@ def product_affinity_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def purchase_affinity_count_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchase affinity with each amount counted once per event and each
     price once per product rather than once per category line."""
-    events = cart_events(spark, data_dir, keep=["offset"])
+    events = cart_events(spark, data_dir, keep=["offset"], core=True)
     return aff.purchase_affinity_count_once(events).select(*PURCHASE_AFFINITY_COLUMNS)
 
 
 def purchase_affinity_deduped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchase affinity after removing redelivered copies of records."""
-    lines = cart_lines(spark, data_dir, dedup=True)
+    lines = cart_lines(spark, data_dir, dedup=True, core=True)
     return aff.purchase_affinity(lines).select(*PURCHASE_AFFINITY_COLUMNS)
 
 
 def monthly_purchase_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lossless purchase totals per user and calendar month of the record."""
-    lines = cart_lines(spark, data_dir, keep=["timestamp"])
+    lines = cart_lines(spark, data_dir, keep=["timestamp"], core=True)
     return aff.monthly_purchase_affinity(lines).select(
         "user_id", "year", "month", "cart_amount", "product_price", "sessions", "lines")
 
 
 def category_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per normalised category: users, sessions, lines and price total."""
-    return aff.category_popularity(cart_lines(spark, data_dir)).select(
+    return aff.category_popularity(cart_lines(spark, data_dir, core=True)).select(
         "category", "users", "sessions", "lines", "product_price")
 
 
@@ -99,6 +107,10 @@ SELECT user_id, session_id, sum(cart_amount) AS cart_amount, sum(price) AS produ
        coalesce(string_agg(product_id, ',' ORDER BY product_id), '') AS product_ids
 FROM lines GROUP BY user_id, session_id""")
 
+PURCHASE_AFFINITY_PRODUCTS_SQL = with_lines("""
+SELECT user_id, session_id, product_id, count(*) AS lines
+FROM lines WHERE product_id IS NOT NULL GROUP BY ALL""")
+
 PRODUCT_AFFINITY_SQL = with_lines("""
 SELECT user_id, session_id, product_category, product_id,
        sum(cart_amount) AS cart_amount, sum(price) AS product_price

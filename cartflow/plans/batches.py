@@ -15,7 +15,7 @@ from cartflow.functions.timeparts import stamp_parts
 from cartflow.operators import affinity as aff
 from cartflow.operators import profiles, stages, windows
 from cartflow.plans.inputs import BATCH_SECONDS, cart_lines, cart_records
-from cartflow.plans.reference_sql import with_events, with_lines
+from cartflow.plans.reference_sql import stamp, with_events, with_lines
 from cartflow.session import fresh_dir
 from cartflow.sources.envelope import topic_list
 from cartflow.sources.tables import read_table
@@ -74,7 +74,7 @@ def batch_write_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions whose lines fall into two or more batches, which therefore
     give several partial affinity rows."""
-    lines = cart_lines(spark, data_dir, keep=["batch_start"], batches=True)
+    lines = cart_lines(spark, data_dir, keep=["batch_start"], batches=True, core=True)
     per_batch = (lines.where(F.col("user_id").isNotNull() & F.col("session_id").isNotNull())
                  .groupBy("user_id", "session_id", "batch_start")
                  .agg(F.count(F.lit(1)).alias("_n")))
@@ -88,7 +88,7 @@ def null_user_set_aside(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch: lines whose user is null and the purchase rows they form,
     which a sink keyed by user must set aside.  The set-aside rows are
     written to a side table."""
-    lines = cart_lines(spark, data_dir, keep=["batch_start"], batches=True).where(
+    lines = cart_lines(spark, data_dir, keep=["batch_start"], batches=True, core=True).where(
         F.col("user_id").isNull())
     aff.purchase_affinity(lines, keys=["batch_start"]).write.mode("overwrite").parquet(
         fresh_dir(spark, "null_user_rows"))
@@ -97,6 +97,17 @@ def null_user_set_aside(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("_n").alias("lines"), F.count(F.lit(1)).alias("purchase_rows"))
 
 
+def null_user_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stamped purchase-affinity rows without a user, per batch, as the side
+    table of a keyed sink holds them."""
+    lines = cart_lines(spark, data_dir, keep=["batch_start"], batches=True, core=True).where(
+        F.col("user_id").isNull())
+    path = fresh_dir(spark, "null_user_rows")
+    aff.purchase_affinity(lines, keys=["batch_start"]).withColumns(stamp_parts("batch_start")).select(
+        "batch_start", "session_id", "cart_amount", "product_price", "product_ids", *STAMP).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch: rows after each stage of the affinity job (products, lines,
     purchase rows, product-affinity rows), appended to a metrics table."""
@@ -153,6 +164,11 @@ SELECT to_timestamp(slot - k * slide) AS window_start,
 FROM recs, generate_series(0, CAST(len / slide AS BIGINT) - 1) AS g(k)
 GROUP BY 1, 2"""
 
+NULL_USER_ROWS_SQL = with_lines("""
+SELECT batch_start, session_id, sum(cart_amount) AS cart_amount, sum(price) AS product_price,
+       coalesce(string_agg(product_id, ',' ORDER BY product_id), '') AS product_ids, """ + stamp("batch_start") + """
+FROM lines WHERE user_id IS NULL GROUP BY batch_start, session_id""")
+
 SPLIT_SESSIONS_SQL = with_lines("""
 SELECT user_id, session_id, count(DISTINCT batch_start) AS batches,
        min(batch_start) AS first_batch, max(batch_start) AS last_batch, count(*) AS lines

@@ -65,6 +65,13 @@ lines AS (
 )"""
 
 
+def amounts_as_written(sql: str) -> str:
+    """The query reading amounts and prices as text, so JSON numbers keep their
+    digits and their form."""
+    quoted = r"""regexp_replace(decode(value), '"(cart_amount|price)"(\s*:\s*)(-?[0-9][0-9.eE+-]*)', '"\1"\2"\3"', 'g')"""
+    return sql.replace("CAST(decode(value) AS JSON)", f"CAST({quoted} AS JSON)")
+
+
 def with_lines(select: str) -> str:
     """A full query: the cart CTEs followed by ``select``."""
     return "WITH " + CART_LINES_CTE + "\n" + select

@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartflow.operators.offsets import resume_filter, stored_commits
-from cartflow.plans.reference_sql import CART_LINES_CTE, NUMBER, stamp, with_events, with_lines
+from cartflow.operators.offsets import resume_filter, start_positions, stored_commits
+from cartflow.plans.reference_sql import CART_LINES_CTE, NUMBER, amounts_as_written, stamp, with_events, with_lines
 from cartflow.plans.tables import purchase_table_state
 from cartflow.schemas import CART_EVENT, PRODUCT_AFFINITY_COLUMNS, PURCHASE_AFFINITY_COLUMNS
 from cartflow.session import fresh_dir
 from cartflow.sources.envelope import envelope_stream, topic_list
 from cartflow.sources.tables import read_table, table_path
 from cartflow.streaming.affinity_job import CartAffinityJob
+from cartflow.streaming.commits import CommitAfterWrites
 from cartflow.streaming.jobs import ReplaceFolderEachBatch, SqlPerBatch
 from cartflow.streaming.runner import run_until_done
 
@@ -50,11 +51,39 @@ def compact_stream_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return compacted.current(spark).select(*PURCHASE_AFFINITY_COLUMNS, *STAMP)
 
 
+def _job_topics(spark: SparkSession, data_dir: str, job_name: str) -> DataFrame:
+    config = read_table(spark, data_dir, "consumer_jobs").where(F.col("job_name") == job_name)
+    return config.select("group_id", F.explode(topic_list("topics")).alias("topic"))
+
+
+def cart_affinity_commits(spark: SparkSession, data_dir: str, job_name: str = "cart-affinity") -> DataFrame:
+    """Restart the affinity job where its group stopped and record the group's
+    new position after both tables are written: its last commit per partition."""
+    records = read_table(spark, data_dir, "cart_messages", ["topic", "partition", "offset"])
+    start = start_positions(_job_topics(spark, data_dir, job_name),
+                            read_table(spark, data_dir, "offset_commits"), records)
+    out = fresh_dir(spark, "cart_affinity_commits")
+    start.write.parquet(f"{out}/start")
+    start = spark.read.parquet(f"{out}/start")
+
+    job = CommitAfterWrites(CartAffinityJob(f"{out}/tables"), start, f"{out}/offset_commits")
+    stream = resume_filter(envelope_stream(spark, table_path(data_dir, "cart_messages")),
+                           start.withColumnRenamed("from_offset", "resume_offset"))
+    run_until_done(stream, job, f"{out}/checkpoint")
+    job.commit_all(spark)
+    read = resume_filter(records, start.withColumnRenamed("from_offset", "resume_offset")).groupBy(
+        "topic", "partition").agg(F.count(F.lit(1)).alias("records"))
+    return (stored_commits(job.commits(spark))
+            .join(start.select("topic", "partition", "from_offset"), ["topic", "partition"])
+            .join(read, ["topic", "partition"], "left")
+            .select("group_id", "topic", "partition", "from_offset", "committed_offset",
+                    F.coalesce("records", F.lit(0)).alias("records"), "committed_at"))
+
+
 def resume_cart_affinity(spark: SparkSession, data_dir: str, job_name: str = "cart-affinity") -> DataFrame:
     """Restart the affinity job from its group's stored offsets onto the
     purchase_affinity table as previously written."""
-    config = read_table(spark, data_dir, "consumer_jobs").where(F.col("job_name") == job_name)
-    topics = config.select("group_id", F.explode(topic_list("topics")).alias("topic"))
+    topics = _job_topics(spark, data_dir, job_name)
     stored = stored_commits(read_table(spark, data_dir, "offset_commits"))
     resume = (stored.join(F.broadcast(topics), ["group_id", "topic"], "inner")
               .select("topic", "partition", F.col("committed_offset").alias("resume_offset")))
@@ -152,13 +181,13 @@ FROM (SELECT 0 AS gen, NULL::TIMESTAMPTZ AS batch_start, * FROM init
              year, month, day, hour, min FROM new_rows)
 ORDER BY user_id, month, gen DESC, batch_start DESC, session_id DESC NULLS LAST"""
 
-SQL_CARTS_WITH_PRODUCTS_SQL = with_events("""
+SQL_CARTS_WITH_PRODUCTS_SQL = amounts_as_written(with_events("""
 SELECT batch_start, user_id, cart_amount_text AS cart_amount
-FROM ev WHERE json_type(doc, '$.products') IS NOT NULL AND json_type(doc, '$.products') <> 'NULL'""")
+FROM ev WHERE json_type(doc, '$.products') IS NOT NULL AND json_type(doc, '$.products') <> 'NULL'"""))
 
-SINK_JSON_OVERWRITE_SQL = with_events("""
+SINK_JSON_OVERWRITE_SQL = amounts_as_written(with_events("""
 SELECT user_id, cart_amount_text AS cart_amount
 FROM ev WHERE json_type(doc, '$.products') IS NOT NULL AND json_type(doc, '$.products') <> 'NULL'
-  AND batch_start = (SELECT max(batch_start) FROM recs)""")
+  AND batch_start = (SELECT max(batch_start) FROM recs)"""))
 
 COMPACT_STREAM_TABLES_SQL = CART_AFFINITY_STREAM_SQL

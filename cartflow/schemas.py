@@ -24,6 +24,10 @@ PRODUCT = T.StructType([
     T.StructField("url", T.StringType()),
 ])
 
+# The product fields that affinity needs.  Names and links can be kilobytes
+# long; a parse without them skips their text.
+PRODUCT_CORE = T.StructType([PRODUCT[name] for name in ("id", "price", "category")])
+
 # One cart event.  Field names match exactly (``User_Id`` is not ``user_id``).
 CART_EVENT = T.StructType([
     T.StructField("user_id", T.StringType()),
@@ -32,9 +36,6 @@ CART_EVENT = T.StructType([
     T.StructField("products", T.ArrayType(PRODUCT)),
 ])
 
-# A message holds one event or a JSON array of events.
-CART_MESSAGE = T.ArrayType(CART_EVENT)
-
 # Fields every cart event is expected to carry.
 KNOWN_FIELDS = ("user_id", "session_id", "cart_amount", "products")
 

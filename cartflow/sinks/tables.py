@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+#: The ASCII record separator, which texts hardly ever hold.
+MARK = "\x1e"
+
+
 def write_table(df: DataFrame, path: str | None, fmt: str = "parquet", mode: str = "append",
                 options: dict[str, str] | None = None, partition_by=None) -> None:
     """Write ``df`` to ``path`` (or to the table the connector options name)."""
@@ -43,8 +47,20 @@ def preview(df: DataFrame, keys, n: int = 20, show: bool = False) -> DataFrame:
 
 
 def write_text_lines(lines: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """One text line per row of a single string column."""
-    lines.write.mode(mode).text(path)
+    """One text line per row of a single string column.
+
+    A line feed inside a text is written as ``MARK`` and ``n``, and ``MARK``
+    itself as ``MARK`` and ``s``, so every row stays one line.
+    """
+    text = F.col(f"`{lines.columns[0]}`")
+    text = F.replace(F.replace(text, F.lit(MARK), F.lit(f"{MARK}s")), F.lit("\n"), F.lit(f"{MARK}n"))
+    lines.select(text.alias("value")).write.mode(mode).text(path)
+
+
+def read_text_lines(spark: SparkSession, path: str, name: str = "value") -> DataFrame:
+    """The texts that :func:`write_text_lines` wrote."""
+    text = F.replace(F.replace("value", F.lit(f"{MARK}n"), F.lit("\n")), F.lit(f"{MARK}s"), F.lit(MARK))
+    return spark.read.option("lineSep", "\n").text(path).select(text.alias(name))
 
 
 def write_user_month_layout(rows: DataFrame, path: str, user: str = "user_id",

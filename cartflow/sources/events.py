@@ -15,17 +15,36 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cartflow.functions.text import utf8_text
-from cartflow.schemas import CART_EVENT, CART_MESSAGE
+from cartflow.schemas import CART_EVENT, PRODUCT, PRODUCT_CORE
 
 EVENT_COLUMNS = tuple(f.name for f in CART_EVENT.fields)
 
+STRICT = {"allowSingleQuotes": "false"}
+
+
+# A number after one of these keys.  Inside a text the key's closing quote
+# would be escaped, so texts never match.
+_BARE_AMOUNT = r'"(cart_amount|price)"(\s*:\s*)(-?[0-9][0-9.eE+-]*)'
+
 
 def valid_json_container(text: Column) -> Column:
-    """True when ``text`` is well-formed JSON whose top level is an object or
-    an array.  Both checks only tokenize the text; nothing is built."""
-    return F.json_object_keys(text).isNotNull() | F.json_array_length(text).isNotNull()
+    """True when ``text`` is one whole JSON object or array.
+
+    The text is only tokenized.  As an element of an array it must leave that
+    array with exactly two elements, which rules out text after its end.
+    """
+    whole = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    return text.rlike(r"^\s*[\[{]") & F.coalesce(whole, F.lit(False))
+
+
+def amounts_as_written(text: Column) -> Column:
+    """The message with quotes around amounts and prices that are JSON
+    numbers.  A parsed number would lose its form (``188.30``, ``1e3``) and
+    its digits beyond those of a double."""
+    return F.regexp_replace(text, _BARE_AMOUNT, '"$1"$2"$3"')
 
 
 def _object_elements(text: Column) -> Column:
@@ -35,43 +54,77 @@ def _object_elements(text: Column) -> Column:
                     lambda e: F.try_variant_get(e, "$", "map<string,variant>").isNotNull())
 
 
-def _parsed(value: str = "value", text: Column | None = None) -> Column:
+def event_schema(core: bool = False) -> T.StructType:
+    """The cart event; ``core`` leaves out product names and links."""
+    products = T.StructField("products", T.ArrayType(PRODUCT_CORE if core else PRODUCT))
+    return T.StructType([products if f.name == "products" else f for f in CART_EVENT])
+
+
+def _product_by_product(text: Column, event: T.StructType) -> Column:
+    # from_json drops a whole list when one element is not an object.  Here
+    # each element is parsed alone, and one that is no object becomes null.
+    loose = T.StructType([T.StructField(f.name, T.ArrayType(T.StringType())) if f.name == "products" else f
+                          for f in event])
+    product = event["products"].dataType.elementType
+
+    def parse(e: Column) -> Column:
+        products = F.transform(e["products"], lambda p: F.when(
+            p.startswith("{"), F.from_json(p, product, STRICT)))
+        return F.when(e.isNotNull(), F.struct(*[
+            (products if f.name == "products" else e[f.name]).alias(f.name) for f in event]))
+    return F.transform(F.from_json(text, T.ArrayType(loose), STRICT), parse)
+
+
+def _parsed(text: Column, core: bool = False) -> Column:
     # An object parses as a one-element array and an array of objects as
     # its elements; a JSON scalar gives null, i.e. no event.  Malformed text
     # is ruled out first: given a truncated message, from_json would return
     # the readable prefix as an event.  from_json rejects a whole array when
     # one element is not an object; only then are the object elements cast
     # one by one from VARIANT.
-    text = utf8_text(value) if text is None else text
+    event = event_schema(core)
     mixed = F.transform(_object_elements(text),
-                        lambda e: F.try_variant_get(e, "$", CART_EVENT.simpleString()))
-    parsed = F.coalesce(F.from_json(text, CART_MESSAGE),
+                        lambda e: F.try_variant_get(e, "$", event.simpleString()))
+    parsed = F.coalesce(F.from_json(text, T.ArrayType(event), STRICT),
                         F.when(F.json_array_length(text) > 0, mixed))
+    unread = text.rlike(r'"products"\s*:\s*\[') & F.exists(parsed, lambda e: e["products"].isNull())
+    parsed = F.when(unread, F.coalesce(_product_by_product(text, event), parsed)).otherwise(parsed)
     # A JSON null inside an array parses as a null element, not an event.
     return F.when(valid_json_container(text), F.filter(parsed, lambda e: e.isNotNull()))
 
 
+def _texts(records: DataFrame, keep: list[str], value: str, as_written: bool) -> DataFrame:
+    # The text is projected once, so the decode is not repeated for the
+    # validity check and the parse.
+    text = utf8_text(value)
+    return records.select(*keep, text.alias("_text"),
+                          (amounts_as_written(text) if as_written else text).alias("_message"))
+
+
 def parse_events(records: DataFrame, keep=("topic", "partition", "offset", "timestamp"),
-                 value: str = "value") -> DataFrame:
+                 value: str = "value", core: bool = False, as_written: bool = False) -> DataFrame:
     """One row per cart event: the ``keep`` columns, ``event_index`` (position
-    among the message's events, 0 for a lone object) and the event's fields."""
+    among the message's events, 0 for a lone object) and the event's fields.
+
+    ``core`` skips product names and links.  ``as_written`` keeps the digits of
+    amounts and prices that are JSON numbers; callers that only read them as
+    doubles do without.
+    """
     keep = list(keep)
-    # The text is projected once, so the decode is not repeated for the
-    # validity check and the parse.
-    texts = records.select(*keep, utf8_text(value).alias("_text"))
-    exploded = texts.select(
-        *keep, F.posexplode(_parsed(text=F.col("_text"))).alias("event_index", "event"))
+    exploded = _texts(records, keep, value, as_written).select(
+        *keep, F.posexplode(_parsed(F.col("_message"), core)).alias("event_index", "event"))
     return exploded.select(*keep, "event_index", *[f"event.{c}" for c in EVENT_COLUMNS])
 
 
 def parse_events_with_corrupt(records: DataFrame,
                               keep=("topic", "partition", "offset", "timestamp"),
                               value: str = "value") -> DataFrame:
-    """As :func:`parse_events`, plus one row per record that yields no event,
-    whose fields are null and whose ``corrupt_record`` is the value text."""
+    """As :func:`parse_events` with amounts as written, plus one row per record
+    that yields no event, whose fields are null and whose ``corrupt_record``
+    is the value text."""
     keep = list(keep)
-    texts = records.select(*keep, utf8_text(value).alias("_text"))
-    parsed = texts.select(*keep, "_text", _parsed(text=F.col("_text")).alias("_events"))
+    parsed = _texts(records, keep, value, True).select(
+        *keep, "_text", _parsed(F.col("_message")).alias("_events"))
     events = F.when(F.size("_events") > 0, F.col("_events"))
     exploded = parsed.select(
         *keep, "_text", F.posexplode_outer(events).alias("event_index", "event"))
@@ -110,7 +163,9 @@ def event_maps(records: DataFrame, keep=("topic", "partition", "offset", "timest
     null is present with a variant null."""
     keep = list(keep)
     # The message is parsed once into a column; the generator reads it.
-    parsed = records.select(*keep, F.try_parse_json(utf8_text(value)).alias("_v"))
+    texts = records.select(*keep, utf8_text(value).alias("_text"))
+    parsed = texts.select(*keep, F.when(
+        valid_json_container(F.col("_text")), F.try_parse_json("_text")).alias("_v"))
     events = parsed.select(*keep, F.posexplode(_variant_events(F.col("_v"))).alias("event_index", "ev"))
     return events.select(*keep, "event_index",
                          F.try_variant_get("ev", "$", "map<string,variant>").alias("fields"))
@@ -139,4 +194,4 @@ def event_key_names(value: str = "value", text: Column | None = None) -> Column:
     array_keys = F.flatten(F.transform(
         _object_elements(text),
         lambda e: F.map_keys(F.try_variant_get(e, "$", "map<string,variant>"))))
-    return F.coalesce(object_keys, array_keys)
+    return F.when(valid_json_container(text), F.coalesce(object_keys, array_keys))

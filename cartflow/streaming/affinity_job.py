@@ -64,7 +64,7 @@ class CartAffinityJob:
         try:
             if records.isEmpty():
                 return
-            events = slim_events(parse_events(records, keep=["batch_start"]))
+            events = parse_events(records, keep=["batch_start"], core=True)
             # One aggregate feeds both affinity tables and the stage counts.
             groups = stage_groups(events).persist(StorageLevel.MEMORY_AND_DISK)
             try:
@@ -100,14 +100,3 @@ class CartAffinityJob:
             "overwrite").parquet(self._path("stage_counts", batch_id))
         batch_offset_ranges(records).write.mode("overwrite").parquet(
             self._path("offset_ranges", batch_id))
-
-
-def slim_events(events: DataFrame) -> DataFrame:
-    """Events with only the product fields affinity needs.  Names and links
-    can be kilobytes long; dropping them keeps the shuffled lines small."""
-    products = F.transform("products", lambda p: F.struct(
-        p["id"].alias("id"), F.lit(None).cast("string").alias("name"), p["price"].alias("price"),
-        p["category"].alias("category"), F.lit(None).cast("string").alias("imgUrl"),
-        F.lit(None).cast("string").alias("url")))
-    return events.select("batch_start", "user_id", "session_id", "cart_amount",
-                         products.alias("products"))

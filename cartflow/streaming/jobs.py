@@ -76,7 +76,7 @@ class SqlPerBatch:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         events = parse_events(with_batch_start(spread_input(batch), self.batch_seconds),
-                              keep=["batch_start"])
+                              keep=["batch_start"], as_written=True)
         spark = events.sparkSession
         events.createOrReplaceTempView(self.view)
         try:
@@ -109,7 +109,7 @@ class ReplaceFolderEachBatch:
             return
         records = with_batch_start(spread_input(batch), self.batch_seconds)
         newest = records.agg(F.max("batch_start")).scalar()
-        events = parse_events(records.where(F.col("batch_start") == newest), keep=["batch_start"])
+        events = parse_events(records.where(F.col("batch_start") == newest), keep=["batch_start"], as_written=True)
         rows = events.where(F.col("products").isNotNull()).select("batch_start", "user_id", "cart_amount")
         # A row without an event marks a batch that has none to show.
         mark = records.select(newest.alias("batch_start")).distinct().withColumns(
