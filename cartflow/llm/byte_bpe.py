@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -93,6 +94,7 @@ class Vocabulary:
         # (left id, right id) as one number -> id of the two merged
         self.merged = {rank[t[:i]] << 32 | rank[t[i:]]: r for t, r in rank.items()
                        for i in range(1, len(t)) if t[:i] in rank and t[i:] in rank}
+        self.merged_bytes = [[self.merged.get(a << 32 | b, -1) for b in self.byte] for a in self.byte]
         self.cut = regex.compile(PATTERN)
         self.known: dict[str, bytes | None] = {}
         self.pieces: dict[str, list[int]] = {}
@@ -104,16 +106,20 @@ class Vocabulary:
         so a merge only touches its neighbours; pairs that have changed since
         they were put on the heap are passed over.
         """
-        merged, ids = self.merged, [self.byte[b] for b in piece]
+        merged, of_bytes, ids = self.merged.get, self.merged_bytes, [self.byte[b] for b in piece]
         end = len(ids)
         after, before = list(range(1, end + 1)), list(range(-1, end - 1))
         # What the pair that starts at each place merges to; -1 for nothing.
-        pair = [merged.get(a << 32 | b, -1) for a, b in zip(ids, ids[1:])] + [-1]
-        heap = [rank << 32 | i for i, rank in enumerate(pair) if rank >= 0]
+        pair = [of_bytes[a][b] for a, b in zip(piece, piece[1:])]
+        pair.append(-1)
+        # A heap entry is a rank and a place in one number.
+        bits = end.bit_length()
+        places = (1 << bits) - 1
+        heap = [rank << bits | i for i, rank in enumerate(pair) if rank >= 0]
         heapq.heapify(heap)
         while heap:
             item = heapq.heappop(heap)
-            rank, i = item >> 32, item & 0xFFFFFFFF
+            rank, i = item >> bits, item & places
             if pair[i] != rank:
                 continue
             j = after[i]
@@ -121,14 +127,14 @@ class Vocabulary:
             ids[i], ids[j], pair[i], pair[j] = rank, -1, -1, -1
             if k < end:
                 before[k] = i
-                r = pair[i] = merged.get(rank << 32 | ids[k], -1)
+                r = pair[i] = merged(rank << 32 | ids[k], -1)
                 if r >= 0:
-                    heapq.heappush(heap, r << 32 | i)
+                    heapq.heappush(heap, r << bits | i)
             h = before[i]
             if h >= 0:
-                r = pair[h] = merged.get(ids[h] << 32 | rank, -1)
+                r = pair[h] = merged(ids[h] << 32 | rank, -1)
                 if r >= 0:
-                    heapq.heappush(heap, r << 32 | h)
+                    heapq.heappush(heap, r << bits | h)
         return [i for i in ids if i >= 0]
 
     def encode_pieces(self, pieces: list[str]) -> list[list[int]]:
@@ -142,10 +148,12 @@ class Vocabulary:
         """Remember the ids of words that follow a space."""
         plain = [w for w in words if w and not (w[0].isspace() or w[-1].isspace())]
         self.known.update(dict.fromkeys(words))
-        cut = [self.cut.findall(" " + w) for w in plain]
+        # Letters alone are one piece, which needs no pattern.
+        cut = [[" " + w] if w.isalpha() else [" " + w[:-1], w[-1]] if w[-1] in ".,;:!?" and w[:-1].isalpha()
+               else self.cut.findall(" " + w) for w in plain]
         ids = iter(self.encode_pieces([p for pieces in cut for p in pieces]))
         for word, pieces in zip(plain, cut):
-            self.known[word] = np.array([i for _ in pieces for i in next(ids)], dtype=np.int32).tobytes()
+            self.known[word] = array("i", [i for _ in pieces for i in next(ids)]).tobytes()
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as 32-bit integers.
