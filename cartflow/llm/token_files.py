@@ -232,7 +232,9 @@ def read_tokens(spark: SparkSession, folder: str, id_type: str = "bigint") -> Da
                     if rows:
                         yield batch(rows)
 
-    return files.select("file", "first").repartition(F.col("file")).mapInArrow(read, schema)
+    # A task for each file.  The number is stated because adaptive execution
+    # would otherwise put the few bytes of file names into one task.
+    return files.select("file", "first").repartition(max(1, files.count())).mapInArrow(read, schema)
 
 
 def ids_crc32(ids: Column) -> Column:
