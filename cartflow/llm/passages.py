@@ -117,16 +117,36 @@ def chains(matches: list[tuple[int, int, int]]) -> list[list[int]]:
     return found
 
 
+def dense_parts(chain: list[int], own: list[tuple[int, int, int]], least: int) -> Iterator[tuple[int, int, int, int]]:
+    """Stretches (start, end, matched words, other start) of a chain in which
+    enough words match.
+
+    A chain through two texts that differ in most places may still hold a long
+    equal passage, so a chain with too few matched words is cut at its wide gaps
+    and its parts are looked at on their own.  Parts need ``least`` matched words.
+    """
+    waiting = [chain]
+    while waiting:
+        part = waiting.pop()
+        first, last = own[part[0]], own[part[-1]]
+        words, end = sum(own[i][2] for i in part), last[0] + last[2]
+        if words >= ALIKE * max(end - first[0], last[1] + last[2] - first[1]):
+            if part is chain or words >= least:
+                yield first[0], end, words, first[1]
+        elif len(part) > 1:
+            gaps = [max(own[b][0] - own[a][0], own[b][1] - own[a][1]) - own[a][2] for a, b in zip(part, part[1:])]
+            cuts = [i + 1 for i, gap in enumerate(gaps) if 2 * gap >= max(gaps)]
+            waiting += [part[a:b] for a, b in zip([0, *cuts], [*cuts, len(part)])]
+
+
 def _passages(least: int):
     def spans(links: Iterator[tuple]) -> Iterator[tuple]:
         """Stretches of one document that chains with other documents cover."""
         for other, group in groupby(links, key=lambda link: link[1]):
-            own = [(p, q, aligned(a, b), len(a) // 2, len(b) // 2) for _, _, p, q, a, b in group]
-            for chain in chains([m[:3] for m in own]):
-                first, last = own[chain[0]], own[chain[-1]]
-                words, end = sum(own[i][2] for i in chain), last[0] + min(last[2], last[3])
-                if words >= ALIKE * max(end - first[0], last[1] + min(last[2], last[4]) - first[1]):
-                    yield first[0], end, words, other, first[1]
+            own = [(p, q, aligned(a, b)) for _, _, p, q, a, b in group]
+            for chain in chains(own):
+                for start, end, words, place in dense_parts(chain, own, least):
+                    yield start, end, words, other, place
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))

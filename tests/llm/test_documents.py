@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cartflow.llm.components import connected_components
 from cartflow.llm.language import identify, train_filters
 from cartflow.llm.near import drop_near_duplicates, near_duplicates
-from cartflow.llm.passages import repeated_passages
+from cartflow.llm.passages import dense_parts, repeated_passages
 
 SCHEMA = "doc_id long, text string, size string"
 
@@ -105,3 +105,9 @@ def test_pipeline_keeps_clean_documents(spark, sf0001):
         assert docs.columns == columns
         sizes.append(docs.count())
     assert sizes == sorted(sizes, reverse=True) and sizes[-1] > 0.6 * sizes[0]
+
+
+def test_passage_in_a_text_edited_everywhere_else():
+    # Matches of 3 words every 10 places, and 60 equal words among them.
+    own = [(p, p + 5, 3) for p in range(0, 1000, 10)] + [(1000, 1005, 60)] + [(p, p + 5, 3) for p in range(1070, 2000, 10)]
+    assert list(dense_parts(list(range(len(own))), own, 35)) == [(1000, 1060, 60, 1005)]
