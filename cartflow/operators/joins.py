@@ -6,11 +6,13 @@ Null keys match nothing.
 A user or session with very many lines is a hot join key.  Adaptive
 skew-join splitting does not apply here, because the totals side has an
 aggregate between its shuffle and the join, so hot keys are salted
-explicitly: keys holding more than ``HOT_SHARE`` of all lines are found from
-the totals' own line counts (at most ``1 / HOT_SHARE`` keys, so they are
-broadcast), each hot line gets one of ``SALTS`` salts from a hash of the
-line, and each hot total is repeated once per salt.  Other keys keep salt 0.
-The hash is deterministic, so a retried task salts its lines the same way.
+explicitly.  All lines are thought of as even pieces, ``PIECES`` for each
+shuffle partition.  A key with more lines than one piece gets as many salts as
+it fills pieces, by the totals' own line counts; fewer keys than pieces can be
+that large, so they are broadcast.  Each hot line gets one of its key's salts
+from a hash of the line and its record's position, and each hot total is
+repeated once per salt.  Other keys keep salt 0.  The hash is deterministic, so
+a retried task salts its lines the same way.
 """
 
 from __future__ import annotations
@@ -20,10 +22,11 @@ from pyspark.sql import functions as F
 
 LINE_COLUMNS = ("user_id", "session_id", "product_category", "product_id", "cart_amount", "price")
 
-# Keys holding more than this share of all lines are salted; there can be
-# at most 1 / HOT_SHARE of them.
-HOT_SHARE = 0.001
-SALTS = 32
+POSITION = ("topic", "partition", "offset")
+
+# Salted keys are cut into pieces of this fraction of a task's even share, so
+# that chance puts about equally many lines into every task.
+PIECES = 8
 
 
 def bounded_broadcast(small: DataFrame, max_rows: int) -> DataFrame:
@@ -39,6 +42,12 @@ def line_frame(lines: DataFrame) -> DataFrame:
     return lines.select(*LINE_COLUMNS)
 
 
+def placed_lines(lines: DataFrame) -> DataFrame:
+    """The line columns and, where ``lines`` has it, the position of the record,
+    which tells identical lines apart when they are salted."""
+    return lines.select(*LINE_COLUMNS, *(c for c in POSITION if c in lines.columns))
+
+
 def totals(lines: DataFrame, keys, required=None) -> DataFrame:
     """Summed line amounts and prices per ``keys``.  Rows where a key named
     in ``required`` (default: all keys) is null are left out, as they can
@@ -53,13 +62,14 @@ def totals(lines: DataFrame, keys, required=None) -> DataFrame:
                  F.count(F.lit(1)).alias("_lines")))
 
 
-def hot_keys(totals_with_lines: DataFrame, keys, share: float = HOT_SHARE) -> DataFrame:
-    """Values of ``keys`` whose groups hold more than ``share`` of all lines,
-    from totals carrying per-group line counts.  At most ``1 / share`` rows."""
+def hot_keys(totals_with_lines: DataFrame, keys, pieces: int) -> DataFrame:
+    """Values of ``keys`` with more lines than one of ``pieces`` even pieces of
+    all lines, and ``_salts``, the number of pieces they fill.  Fewer than
+    ``pieces`` rows."""
     keys = list(keys)
     per_key = totals_with_lines.groupBy(*keys).agg(F.sum("_lines").alias("_n"))
-    total = totals_with_lines.agg(F.sum("_lines")).scalar()
-    return per_key.where(F.col("_n") > total * F.lit(share)).select(*keys)
+    filled = F.col("_n") * F.lit(pieces) / totals_with_lines.agg(F.sum("_lines")).scalar()
+    return per_key.select(*keys, F.ceil(filled).cast("int").alias("_salts")).where("_salts > 1")
 
 
 def materialized(df: DataFrame) -> DataFrame:
@@ -72,21 +82,20 @@ def materialized(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def salted_join(lines: DataFrame, totals_with_lines: DataFrame, keys,
-                salts: int = SALTS, share: float = HOT_SHARE) -> DataFrame:
-    """Inner join of lines and totals on ``keys`` with hot keys salted.
+def salted_join(lines: DataFrame, totals_with_lines: DataFrame, keys, tasks: int | None = None) -> DataFrame:
+    """Inner join of lines and totals on ``keys`` with hot keys salted for
+    ``tasks`` tasks (default: the session's shuffle partitions).
     The totals are materialized first (see :func:`materialized`)."""
     keys = list(keys)
+    tasks = tasks or int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     totals_with_lines = materialized(totals_with_lines)
-    hot = F.broadcast(hot_keys(totals_with_lines, keys, share).withColumn("_hot", F.lit(True)))
+    hot = F.broadcast(hot_keys(totals_with_lines, keys, tasks * PIECES))
+    salts = F.coalesce("_salts", F.lit(1))
     salted_lines = (lines.join(hot, keys, "left")
-                    .withColumn("_salt", F.when(F.col("_hot"),
-                                                F.pmod(F.xxhash64(*LINE_COLUMNS), F.lit(salts)))
-                                .otherwise(F.lit(0)).cast("int"))
-                    .drop("_hot"))
-    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+                    .withColumn("_salt", F.pmod(F.xxhash64(*lines.columns), salts).cast("int"))
+                    .drop("_salts"))
     salted_totals = (totals_with_lines.drop("_lines").join(hot, keys, "left")
-                     .withColumn("_salt", F.explode(copies)).drop("_hot"))
+                     .withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts"))
     return salted_lines.join(salted_totals, keys + ["_salt"], "inner").drop("_salt")
 
 
@@ -94,21 +103,21 @@ def join_on_user(lines: DataFrame) -> DataFrame:
     """Each line paired with every session total of its user."""
     t = (totals(lines, ["user_id", "session_id"], required=["user_id"])
          .withColumnRenamed("session_id", "total_session_id"))
-    return salted_join(line_frame(lines), t, ["user_id"]).select(
+    return salted_join(placed_lines(lines), t, ["user_id"]).select(
         *LINE_COLUMNS, "total_session_id", "total_cart_amount", "total_product_price")
 
 
 def join_on_session(lines: DataFrame) -> DataFrame:
     """Each line with its own session's totals."""
     t = totals(lines, ["user_id", "session_id"])
-    return salted_join(line_frame(lines), t, ["user_id", "session_id"]).select(
+    return salted_join(placed_lines(lines), t, ["user_id", "session_id"]).select(
         *LINE_COLUMNS, "total_cart_amount", "total_product_price")
 
 
 def join_on_product(lines: DataFrame) -> DataFrame:
     """Each line with the totals of its product within its session."""
     t = totals(lines, ["user_id", "session_id", "product_id"])
-    return salted_join(line_frame(lines), t, ["user_id", "session_id", "product_id"]).select(
+    return salted_join(placed_lines(lines), t, ["user_id", "session_id", "product_id"]).select(
         *LINE_COLUMNS, "total_cart_amount", "total_product_price")
 
 

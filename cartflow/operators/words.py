@@ -25,15 +25,23 @@ def big_endian_long(col) -> F.Column:
     return F.unhex(F.lpad(F.hex(col), 16, "0"))
 
 
-def word_count_changes(lines: DataFrame, batch: str = "batch_start", text: str = "value") -> DataFrame:
+def word_count_changes(lines: DataFrame, batch: str = "batch_start", text: str = "value",
+                       block_seconds: int = 86_400) -> DataFrame:
     """Per batch and word occurring in it: the word's running count after
     the batch, as a record with the word as key and an 8-byte count value.
 
-    Counts are reduced per (batch, word) before the running sum, so the
-    window per word holds one row per batch the word occurs in."""
+    Counts are reduced per (batch, word) before the running sum.  That sum is
+    taken in blocks of ``block_seconds``: within each block, and over the
+    blocks' totals, so a word of every batch does not fill one task."""
     per_batch = (lines.select(batch, F.explode(word_tokens(text)).alias("word"))
-                 .groupBy(batch, "word").agg(F.count(F.lit(1)).alias("_n")))
-    running = Window.partitionBy("word").orderBy(batch).rowsBetween(Window.unboundedPreceding, 0)
-    return per_batch.select(
+                 .groupBy(batch, "word").agg(F.count(F.lit(1)).alias("_n"))
+                 # Records without a time come before all others.
+                 .withColumn("_block", F.coalesce(F.floor(F.unix_seconds(batch) / block_seconds), F.lit(-1 << 62))))
+    block = ["word", "_block"]
+    inside = Window.partitionBy(*block).orderBy(batch).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy("word").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = per_batch.groupBy(*block).agg(F.sum("_n").alias("_total")).select(
+        *block, F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_before"))
+    return per_batch.withColumn("_within", F.sum("_n").over(inside)).join(blocks, block).select(
         batch, F.encode("word", "UTF-8").alias("key"),
-        big_endian_long(F.sum("_n").over(running)).alias("value"))
+        big_endian_long(F.col("_before") + F.col("_within")).alias("value"))

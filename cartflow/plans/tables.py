@@ -15,6 +15,7 @@ from cartflow.functions.numbers import parse_number
 from cartflow.functions.timeparts import stamp_parts
 from cartflow.operators import affinity as aff
 from cartflow.operators import lines as ln
+from cartflow.operators.joins import salted_join
 from cartflow.operators.keyed import latest_per_key, upsert
 from cartflow.plans.inputs import cart_events, cart_lines
 from cartflow.plans.reference_sql import NUMBER, stamp, with_lines
@@ -119,9 +120,10 @@ def sink_sale_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     (the event amount summed once per product), appended to a table."""
     events = cart_events(spark, data_dir, keep=["batch_start", "offset"], batches=True)
     products = ln.product_rows(ln.kept_events(events), keep=["batch_start"])
-    per_user = Window.partitionBy("batch_start", "user_id")
-    with_total = products.withColumn("user_total", F.sum("cart_amount").over(per_user))
-    lines = with_total.select(
+    # As one struct, a missing user matches itself.
+    products = products.withColumn("buyer", F.struct("batch_start", "user_id"))
+    totals = products.groupBy("buyer").agg(F.sum("cart_amount").alias("user_total"), F.count("*").alias("_lines"))
+    lines = salted_join(products, totals, ["buyer"]).select(
         "batch_start", "user_id", F.col("user_total").alias("cart_amount"),
         F.explode("product.category").alias("product_category"),
         F.col("product.id").alias("product_id"), F.col("product.imgUrl").alias("imgurl"),

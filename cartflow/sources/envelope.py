@@ -20,6 +20,9 @@ from cartflow.session import is_local_file, local_path
 
 POSITION = ("topic", "partition", "offset")
 
+# Input of one micro-batch when a stream works through stored files.
+BYTES_PER_BATCH = 64 << 30
+
 
 def topic_list(spec) -> Column:
     """A comma-separated topic list as a set: items trimmed of spaces, empty
@@ -94,12 +97,13 @@ def envelope_stream(spark: SparkSession, path: str, schema: T.StructType = ENVEL
     """Stream envelope rows from Parquet files under ``path``.
 
     ``path`` may be a folder that files are added to, or a single file,
-    which is then read through a glob matching just that file.
+    which is then read through a glob matching just that file.  A micro-batch
+    takes at most ``max_files_per_trigger`` files or, without that, about
+    ``BYTES_PER_BATCH`` bytes; the rest follows in the next ones.
     """
     if is_local_file(path):
         folder, name = os.path.split(local_path(path).rstrip("/"))
         path = f"{folder}/[{name[0]}]{name[1:]}"
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    limit = ({"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger
+             else {"maxBytesPerTrigger": BYTES_PER_BATCH})
+    return spark.readStream.schema(schema).options(**limit).parquet(path)

@@ -12,7 +12,9 @@ offset ranges are written as metrics.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,7 +64,8 @@ class CartAffinityJob:
         records = with_batch_start(spread_input(batch), self.batch_seconds).persist(
             StorageLevel.MEMORY_AND_DISK)
         try:
-            if records.isEmpty():
+            # The first micro-batch makes the tables even if it is empty.
+            if batch_id and records.isEmpty():
                 return
             events = parse_events(records, keep=["batch_start"], core=True)
             # One aggregate feeds both affinity tables and the stage counts.
@@ -83,20 +86,24 @@ class CartAffinityJob:
         # A keyed row comes from an event with a user_id field, so its batch
         # always passes the guard (skip batches whose events name no user
         # field); only the set-aside rows need the guard checked.
-        self.product.write_batch(
-            keyed.withColumns(stamp).select("batch_start", *PRODUCT_AFFINITY_COLUMNS, *STAMP), batch_id)
-        self.purchase.write_batch(
-            aff.purchase_from_product(keyed, keys=["batch_start"]).withColumns(stamp)
-            .select("batch_start", *PURCHASE_AFFINITY_COLUMNS, *STAMP), batch_id)
+        product = keyed.withColumns(stamp).select("batch_start", *PRODUCT_AFFINITY_COLUMNS, *STAMP)
+        purchase = aff.purchase_from_product(keyed, keys=["batch_start"]).withColumns(stamp).select(
+            "batch_start", *PURCHASE_AFFINITY_COLUMNS, *STAMP)
 
         set_aside = aff.purchase_from_product(unkeyed, keys=["batch_start"])
         candidates = records.join(set_aside.select("batch_start").distinct(), "batch_start", "left_semi")
         present = user_field_presence(candidates).where(F.col("has_user_id")).select("batch_start")
-        (set_aside.join(present, "batch_start", "left_semi").withColumns(stamp)
-         .select("batch_start", *PURCHASE_AFFINITY_COLUMNS, *STAMP)
-         .write.mode("overwrite").parquet(self._path("null_user_rows", batch_id)))
-
-        stage_counts_of(groups, records.select("batch_start").distinct()).write.mode(
-            "overwrite").parquet(self._path("stage_counts", batch_id))
-        batch_offset_ranges(records).write.mode("overwrite").parquet(
-            self._path("offset_ranges", batch_id))
+        reports = {
+            "null_user_rows": set_aside.join(present, "batch_start", "left_semi").withColumns(stamp).select(
+                "batch_start", *PURCHASE_AFFINITY_COLUMNS, *STAMP),
+            "stage_counts": stage_counts_of(groups, records.select("batch_start").distinct()),
+            "offset_ranges": batch_offset_ranges(records)}
+
+        # None of the writes needs another, so they run at the same time.
+        writes = [lambda: self.product.write_batch(product, batch_id),
+                  lambda: self.purchase.write_batch(purchase, batch_id)]
+        writes += [lambda name=name, rows=rows: rows.write.mode("overwrite").parquet(self._path(name, batch_id))
+                   for name, rows in reports.items()]
+        with ThreadPoolExecutor(len(writes)) as pool:
+            for done in [pool.submit(inheritable_thread_target(records.sparkSession)(write)) for write in writes]:
+                done.result()

@@ -105,7 +105,8 @@ class ReplaceFolderEachBatch:
         self.batch_seconds = batch_seconds
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
+        # The first micro-batch makes the folder even if it is empty.
+        if batch_id and batch.isEmpty():
             return
         records = with_batch_start(spread_input(batch), self.batch_seconds)
         newest = records.agg(F.max("batch_start")).scalar()

@@ -56,8 +56,32 @@ def test_hot_user_join_is_split(spark):
 def test_salting_spreads_hot_keys(spark):
     lines = _skewed_lines(spark)
     totals = joins.totals(lines, ["user_id", "session_id"])
-    hot = {tuple(r) for r in joins.hot_keys(totals, ["user_id", "session_id"]).collect()}
-    assert hot == {("u0", "s0"), ("u0", "s1"), ("u0", "s2")}
+    hot = {tuple(r) for r in joins.hot_keys(totals, ["user_id", "session_id"], 32).collect()}
+    # Each session has a ninth of all lines, so it fills 3.6 of 32 pieces.
+    assert hot == {("u0", "s0", 4), ("u0", "s1", 4), ("u0", "s2", 4)}
     joined = joins.salted_join(joins.line_frame(lines), totals, ["user_id", "session_id"])
     plain = joins.line_frame(lines).join(totals.drop("_lines"), ["user_id", "session_id"])
     assert sorted(map(tuple, joined.collect())) == sorted(map(tuple, plain.select(*joined.columns).collect()))
+
+
+def test_identical_lines_of_a_hot_user_fill_no_task(spark):
+    # Made up for the test: a third of all lines are one user's and identical.
+    ids = spark.range(60_000)
+    user = F.when(F.col("id") % 3 == 0, "bot").otherwise(F.concat(F.lit("u"), F.col("id") % 5000))
+    lines = ids.select(user.alias("user_id"), F.lit("s").alias("session_id"), F.lit("c").alias("product_category"),
+                       F.lit("p").alias("product_id"), F.lit(1.0).alias("cart_amount"), F.lit(1.0).alias("price"),
+                       F.lit("carts").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "16",
+                "spark.sql.adaptive.enabled": "false"}
+    previous = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled")}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        per_task = [r["count"] for r in joins.join_on_session(lines).groupBy(
+            F.spark_partition_id().alias("task")).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        for key, value in previous.items():
+            spark.conf.set(key, value)
+    assert sum(per_task) == 60_000
+    assert max(per_task) <= 2 * 60_000 / 16

@@ -9,13 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cartflow.plans import streams
 from cartflow.schemas import ENVELOPE
 from cartflow.sources.envelope import envelope_stream
 from cartflow.streaming.affinity_job import CartAffinityJob
 from cartflow.streaming.jobs import OffsetAuditSink, ReplaceFolderEachBatch
 from cartflow.streaming.runner import run_until_done
 from tests.conftest import assert_same_rows
-from tests.helpers import T0, envelope_rows
+from tests.helpers import T0, envelope_rows, write_cart_folder
 
 
 def _split_source(sf_dir: str, folder: str, parts: int = 3) -> list[str]:
@@ -143,3 +144,10 @@ def test_compaction_keeps_the_table(spark, sf0001, tmp_path):
     assert_same_rows(compacted.current(spark).collect(), job.purchase.current(spark).collect())
     with pytest.raises(ValueError):
         job.purchase.compact(spark, job.purchase.path)
+
+
+def test_streams_over_an_empty_table_give_no_rows(spark, tmp_path):
+    folder = write_cart_folder(spark, str(tmp_path), [])
+    for job in (streams.cart_affinity_stream, streams.product_affinity_stream, streams.sink_json_overwrite,
+                streams.sql_carts_with_products):
+        assert job(spark, folder).collect() == []
