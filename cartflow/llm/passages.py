@@ -190,7 +190,8 @@ def repeated_passages(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
     id) is not reported itself, so cutting all passages leaves one copy.  Some
     words may differ, be missing or added.  A passage is measured from its
     first seed, up to 15 words behind its true start, and the bound is lowered
-    by as much: no passage of ``min_words`` equal words is missed.
+    by as much, so passages of fewer equal words are reported too.  One whose
+    seeds first stand in several other texts can come out shorter or be missed.
 
     Ids are whole numbers.  Rows without an id or a text have no passages;
     rows that repeat an id are one document.
