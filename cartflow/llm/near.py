@@ -78,11 +78,11 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
 
     Documents with equal sets are merged first.  Then those that share a
     table's key are candidates.  A table's bucket may hold any number of them,
-    so not all pairs are tried: each document is compared with a few leaders
-    of the bucket, taken by lot among the documents with the most company in
-    all tables, as the original of many edited copies has.  Documents of a
-    bucket that are not in one class yet meet new leaders in the next round,
-    until a round finds no link.  Every link is confirmed on the full sets.
+    so each document is first compared with a few leaders of the bucket: the one
+    with the most company in all tables, as the original of many edited copies
+    has, and others by lot.  Documents of a bucket that are not in one class yet
+    meet new leaders in a second round.  Those still apart are then joined on their rarest shingles, which misses no pair that is
+    similar enough.  Every link is confirmed on the full sets.
     """
     return _classes(docs, text, doc_id, words, percent, leaders).select(
         F.col("row.id").alias("doc_id"), F.col("size").alias("n_shingles"),
@@ -103,6 +103,54 @@ def _row(doc_id: str, text: str) -> Column:
                     F.xxhash64(text_or_empty(F.col(text))).alias("text"))
 
 
+def _runs(length: int):
+    """Rows of (row, run) for every shingle of a text."""
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, batch.num_rows, 500):
+                part = batch.slice(first, 500)
+                found = [shingle_set(body.as_buffer().to_pybytes(), length) for body in part.column(1)]
+                rows = pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found]))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0).take(rows), pa.array(np.concatenate(found).view(np.int64))], ["row", "run"])
+    return split
+
+
+def _close_pairs(apart: DataFrame, texts: DataFrame, words: int, percent: int, stored) -> DataFrame:
+    """All pairs (a, b) of different classes in ``apart`` that can be similar enough.
+
+    With shingles ordered from rare to common, two sets that overlap enough
+    share one among the first of each: those that remain if as many are left out
+    as they must have in common, less one.  The smaller set must share more of
+    its own, so fewer of its shingles count.
+    """
+    runs = texts.join(apart.select("row"), "row", "left_semi").select("row", "body").mapInArrow(
+        _runs(words), StructType([texts.schema["row"], StructField("run", LongType())]))
+    common = stored(runs.groupBy("run").agg(F.count("*").alias("others")).where("others > 1"), "common")
+    ordered = runs.join(common, "run").groupBy("row").agg(
+        F.array_sort(F.collect_list(F.struct("others", "run"))).alias("runs")).join(apart, "row")
+    # Shingles that no other set has come first, and are not in `runs`.
+    own = F.col("size") - F.size("runs")
+    count = lambda part, whole: F.col("size") - F.ceil(F.col("size") * part / whole - 1e-9) + 1
+    firsts = stored(ordered.select(
+        "row", "class", "size", (count(2 * percent, 100 + percent) - own).alias("few"),
+        F.posexplode(F.slice("runs", F.lit(1), F.greatest(count(percent, 100) - own, F.lit(0)).cast("int")))).select(
+        "row", "class", "size", (F.col("pos") < F.col("few")).alias("early"), F.col("col.run").alias("run")), "firsts")
+    # Sets of a run's largest class need not meet each other.  A run that many
+    # sets have is dealt out in parts.
+    largest = stored(firsts.groupBy("run", "class").agg(F.count("*").alias("members")).groupBy("run").agg(
+        F.max(F.struct("members", "class"))["class"].alias("largest"), F.count("*").alias("kinds"),
+        F.ceil(F.sum("members") / 1000).cast("int").alias("parts")).where("kinds > 1").drop("kinds"), "largest")
+    met = stored(firsts.join(largest, "run"), "met")
+    side = lambda x: [F.struct("row", "class", "size", "early").alias(x), "run"]
+    a = met.where("class != largest").select(*side("x"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    b = met.select(*side("y"), F.pmod(F.xxhash64("row"), "parts").cast("int").alias("part"))
+    return a.join(b, ["run", "part"]).where("x.class != y.class").where(
+        100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size")).where(
+        "(x.early and x.size <= y.size) or (y.early and y.size <= x.size)").select(
+        F.least("x.row", "y.row").alias("a"), F.greatest("x.row", "y.row").alias("b")).distinct()
+
+
 def _classes(docs: DataFrame, text: str, doc_id: str, words: int, percent: int, leaders: int) -> DataFrame:
     """``row``, ``size`` of its set and ``class``, the first row that links lead to."""
     spark, work = docs.sparkSession, fresh_dir(docs.sparkSession, "near-dedup")
@@ -133,31 +181,50 @@ def _classes(docs: DataFrame, text: str, doc_id: str, words: int, percent: int,
     texts = stored(bodies.join(buckets.select("row").distinct(), "row", "left_semi").dropDuplicates(["row"]), "texts")
 
     size = sets.select("row", "size")
+
+    def confirmed(pairs: DataFrame, name: str) -> DataFrame:
+        pairs = stored(pairs, f"pairs-{name}")
+        held = pairs.join(texts.select(F.col("row").alias("a"), F.col("body").alias("own")), "a").join(
+            texts.select(F.col("row").alias("b"), F.col("body").alias("other")), "b").select("a", "b", "own", "other")
+        return stored(held.mapInArrow(_confirm(words, percent), pairs.schema), f"links-{name}")
+
     links = classes = None
-    turn = 0
-    while True:
-        turn += 1
-        lot = [F.max(F.struct("company", F.xxhash64("row", F.lit(turn * leaders + k)), "row"))["row"].alias(f"l{k}")
-               for k in range(leaders)]
-        chosen = stored(buckets.groupBy("key").agg(*lot).select(
+    untried = buckets.withColumn("class", F.col("row"))
+    # Leaders join most of a large class at little cost; what they miss is
+    # found by shingles below.
+    for turn in (1, 2):
+        lots = [F.struct(F.xxhash64("row", F.lit(turn * leaders + k)), "row") for k in range(leaders)]
+        lots[0] = F.struct("company", F.xxhash64("row"), "row")
+        chosen = stored(untried.groupBy("key").agg(*(F.max(lot)["row"].alias(f"l{k}") for k, lot in enumerate(lots))).select(
             "key", F.explode(F.array_distinct(F.array(*(f"l{k}" for k in range(leaders))))).alias("b")), f"leaders-{turn}")
-        pairs = buckets.select("key", F.col("row").alias("a")).join(chosen, "key").where("a != b").select("a", "b").distinct()
-        if classes is not None:
-            of = lambda x: classes.select(F.col("node").alias(x), F.col("component").alias(f"{x}_class"))
-            pairs = pairs.join(of("a"), "a", "left").join(of("b"), "b", "left").where(
-                "coalesce(a_class, a) != coalesce(b_class, b)").select("a", "b")
+        place = untried.select("key", F.col("row").alias("a"), F.col("class").alias("a_class"))
+        leading = chosen.join(untried.select("key", F.col("row").alias("b"), F.col("class").alias("b_class")), ["key", "b"])
+        pairs = place.join(leading, "key").where("a_class != b_class").select("a", "b").distinct()
         # Sets whose sizes differ too much cannot be similar enough.
         pairs = pairs.join(size.select(F.col("row").alias("a"), F.col("size").alias("m")), "a").join(
             size.select(F.col("row").alias("b"), F.col("size").alias("n")), "b").where(
             100 * F.least("m", "n") >= percent * F.greatest("m", "n")).select("a", "b")
-        pairs = stored(pairs, f"pairs-{turn}")
-        held = pairs.join(texts.select(F.col("row").alias("a"), F.col("body").alias("own")), "a").join(
-            texts.select(F.col("row").alias("b"), F.col("body").alias("other")), "b").select("a", "b", "own", "other")
-        found = stored(held.mapInArrow(_confirm(words, percent), pairs.schema), f"links-{turn}")
-        if found.isEmpty():
+        found = confirmed(pairs, str(turn))
+        linked = not found.isEmpty()
+        if linked:
+            links = found if links is None else links.unionByName(found)
+            classes = connected_components(links)
+        # A leader has met its whole bucket.  What is left matters where it is
+        # of more than one class.
+        left = untried.drop("class").join(chosen.withColumnRenamed("b", "row"), ["key", "row"], "left_anti")
+        left = left.withColumn("class", F.col("row")) if classes is None else left.join(
+            classes.withColumnRenamed("node", "row"), "row", "left").select(
+            "key", "row", "company", F.coalesce("component", "row").alias("class"))
+        left = stored(left, f"left-{turn}")
+        untried = left.join(left.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where(
+            "low < high").select("key"), "key")
+        if not linked:
             break
-        links = found if links is None else links.unionByName(found)
-        classes = connected_components(links)
+    apart = stored(untried.select("row", "class").distinct().join(size, "row"), "apart")
+    if not apart.isEmpty():
+        found = confirmed(_close_pairs(apart, texts, words, percent, stored), "rest")
+        if not found.isEmpty():
+            classes = connected_components(found if links is None else links.unionByName(found))
 
     first = sets.select("digest", F.col("row").alias("node"))
     if classes is not None:

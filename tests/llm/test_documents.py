@@ -57,6 +57,23 @@ def test_near_duplicate_classes_match_all_pairs(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_copies_without_a_common_original(spark):
+    # Pairs of close copies, all cut from one text that none of them is close to.
+    rng = random.Random(3)
+    base, texts = prose(rng, 400), []
+    for i in range(60):
+        one = list(base)
+        for place in rng.sample(range(400), 14):
+            one[place] = f"own{i}"
+        texts += [one, edited(rng, one, 8)]
+    docs = spark.createDataFrame([(i, " ".join(t), "s") for i, t in enumerate(texts)], SCHEMA)
+    found = near_duplicates(docs, words=3, percent=85).collect()
+    sets = [runs(t, 3) for t in texts]
+    close = [(i, j) for i in range(120) for j in range(i) if 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j])]
+    assert len(close) >= 50 and all(i == j + 1 for i, j in close)
+    assert {r.doc_id: r.component_id for r in found} == {i: i for i in range(120)} | dict(close)
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.range(300).select((F.col("id") + 1).alias("a"), F.col("id").alias("b")).union(
         spark.createDataFrame([(900, 905), (905, 901)], "a long, b long"))
