@@ -44,10 +44,10 @@ def source_targets(sizes: DataFrame, weight: Column, most: int = 3) -> DataFrame
         F.least(ceiling.cast("double"), F.col("weight") * F.col("shared")).alias("target"))
 
 
-def _drawn(step: Column, place: Column) -> Column:
-    """True for places up to the source's last one; false if it draws none."""
-    return F.coalesce((step < F.col("last_bin"))
-                      | ((step == F.col("last_bin")) & (place <= F.col("last_place"))), F.lit(False))
+def _drawn(place: Column, size: Column) -> Column:
+    """True for documents that one of their source's ``cuts`` takes."""
+    return F.coalesce(F.exists("cuts", lambda cut: (place > cut["after"]) & (place <= cut["last"]) & (size <= cut["gap"])),
+                      F.lit(False))
 
 
 def mix_sources(docs: DataFrame, weight: Column, text: str = "text", source: str = "source",
@@ -60,8 +60,9 @@ def mix_sources(docs: DataFrame, weight: Column, text: str = "text", source: str
 
     A source whose target is 2.3 times its size gives every document twice.
     The other 0.3 are drawn by Pareto order sampling: documents are ranked by
-    random odds divided by inclusion odds, and the first ones are taken while
-    they fit into the missing words; one more, chosen by size, fills the gap.  ``odds`` (default 1)
+    random odds divided by inclusion odds, and taken in this order if they fit
+    into the words still missing; longer ones are passed over.  One more, chosen
+    by size, fills the gap.  ``odds`` (default 1)
     raises or lowers a document's own inclusion odds; those of its source are
     the same for all of its documents and leave their order as it is.
 
@@ -89,34 +90,53 @@ def mix_sources(docs: DataFrame, weight: Column, text: str = "text", source: str
     wanted = _stored(wanted.withColumn("whole", F.floor(rate).cast("int")).withColumn(
         "missing", F.col("target") - F.col("whole") * F.col("source_size")), f"{work}/targets")
 
-    # The step in which the missing words are reached, then the last place in it
-    # that does not pass them.
+    # Documents are taken in order up to the first that does not fit into the
+    # gap; then again behind it, among those that fit into what is left.
     along = Window.partitionBy("source").orderBy("bin").rowsBetween(Window.unboundedPreceding, 0)
-    reached = bins.withColumn("upto", F.sum("words").over(along)).alias("b").join(
-        wanted.alias("w"), F.col("b.source").eqNullSafe(F.col("w.source"))
-    ).where("missing > upto - words and missing <= upto").select(
-        "w.source", "bin", (F.col("missing") - F.col("upto") + F.col("words")).alias("left"))
     inside = Window.partitionBy("source").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
-    fits = F.col("sum") <= F.col("left")
-    last = places.alias("p").join(
-        reached.alias("r"), F.col("p.source").eqNullSafe(F.col("r.source"))
-        & (F.col("p.bin") == F.col("r.bin"))
-    ).select("r.source", "r.bin", "left", "place", "size").withColumn(
-        "sum", F.sum("size").over(inside)).groupBy("source", "bin", "left").agg(
-        F.max(F.when(fits, F.col("place"))).alias("last_place"),
-        F.coalesce(F.max(F.when(fits, F.col("sum"))), F.lit(0)).alias("sum")).select(
-        "source", F.col("bin").alias("last_bin"), "last_place", (F.col("left") - F.col("sum")).alias("gap"))
-    last = _stored(last, f"{work}/last")
-    # One later document, whose size is closest to the gap, fills it.
-    later = places.alias("p").join(last.alias("l"), F.col("p.source").eqNullSafe(F.col("l.source"))).where(
-        ~_drawn(F.col("bin"), F.col("place")) & (F.abs(F.col("size") - F.col("gap")) < F.col("gap")))
-    filling = later.groupBy("l.source").agg(
-        F.min(F.struct(F.abs(F.col("size") - F.col("gap")), "place"))["place"].alias("filling"))
-    cuts = _stored(wanted.alias("w").join(last.alias("l"), F.col("w.source").eqNullSafe(F.col("l.source")), "left")
-                   .join(filling.alias("f"), F.col("w.source").eqNullSafe(F.col("f.source")), "left")
-                   .select("w.*", "last_bin", "last_place", "filling"), f"{work}/cuts")
-
-    drawn = _drawn(step, F.col("place")) | F.coalesce(F.col("place") == F.col("filling"), F.lit(False))
+    spot = lambda rank, tie: F.struct(F.lit(rank).cast("double").alias("rank"), F.lit(tie).cast("long").alias("tie"))
+    left = wanted.select("source", F.col("missing").alias("gap"), spot(-1, 0).alias("after"))
+    cuts, turn = None, 0
+    while True:
+        turn += 1
+        fitting = places.alias("p").join(F.broadcast(left.alias("l")), F.col("p.source").eqNullSafe(F.col("l.source"))).where(
+            "size > 0 and size <= gap and place > after").select("p.*", "gap", "after")
+        counted = _stored(fitting.groupBy("source", "bin", "gap", "after").agg(F.sum("size").alias("words")).withColumn(
+            "upto", F.sum("words").over(along)), f"{work}/counted-{turn}")
+        if counted.isEmpty():
+            break
+        # The step in which the gap is filled (none if all fit), then the last place in it that fits.
+        full = counted.groupBy("source", "gap", "after").agg(
+            F.min(F.when(F.col("upto") > F.col("gap"), F.struct("bin", (F.col("upto") - F.col("words")).alias("sum")))).alias("full"),
+            F.sum("words").alias("all"))
+        within = fitting.select("source", "bin", "place", "size").alias("p").join(
+            F.broadcast(full.where("full is not null").alias("f")),
+            F.col("p.source").eqNullSafe(F.col("f.source")) & (F.col("p.bin") == F.col("f.full.bin"))).select(
+            "p.*", "gap", F.col("full.sum").alias("before")).withColumn(
+            "sum", F.col("before") + F.sum("size").over(inside)).where("sum <= gap").groupBy("source").agg(
+            F.max("place").alias("last"), F.max("sum").alias("sum"))
+        cut = full.alias("f").join(within.alias("w"), F.col("f.source").eqNullSafe(F.col("w.source")), "left").select(
+            "f.source", "gap", "after",
+            F.when(F.col("full").isNull(), spot(2, 0)).otherwise(
+                F.coalesce("last", F.struct((F.col("full.bin") / BINS).alias("rank"), F.lit(-(1 << 63)).alias("tie")))).alias("last"),
+            F.when(F.col("full").isNull(), F.col("all")).otherwise(F.coalesce("sum", "full.sum")).alias("sum"))
+        cut = _stored(cut, f"{work}/cut-{turn}")
+        cuts = cut if cuts is None else cuts.unionByName(cut)
+        left = cut.select("source", (F.col("gap") - F.col("sum")).alias("gap"), F.col("last").alias("after"))
+    if cuts is None:
+        cuts = left.select("source", "gap", "after", F.col("after").alias("last"), F.lit(0).alias("sum"))
+    # What is still missing in the end; one more document, of the closest size, fills it.
+    taken = cuts.groupBy("source").agg(F.collect_list(F.struct("gap", "after", "last")).alias("cuts"), F.sum("sum").alias("sum"))
+    taken = _stored(wanted.alias("w").join(taken.alias("t"), F.col("w.source").eqNullSafe(F.col("t.source")), "left").select(
+        "w.*", "cuts", (F.col("missing") - F.coalesce("sum", F.lit(0))).alias("rest")), f"{work}/taken")
+    later = places.alias("p").join(taken.alias("t"), F.col("p.source").eqNullSafe(F.col("t.source"))).where(
+        ~_drawn(F.col("place"), F.col("size")) & (F.abs(F.col("size") - F.col("rest")) < F.col("rest")))
+    filling = later.groupBy("t.source").agg(
+        F.min(F.struct(F.abs(F.col("size") - F.col("rest")), "place"))["place"].alias("filling"))
+    cuts = _stored(taken.alias("w").join(filling.alias("f"), F.col("w.source").eqNullSafe(F.col("f.source")), "left")
+                   .select("w.*", "filling"), f"{work}/cuts")
+
+    drawn = _drawn(F.col("place"), F.col("size")) | F.coalesce(F.col("place") == F.col("filling"), F.lit(False))
     return ranked.alias("d").join(cuts.alias("c"), F.col("d.source").eqNullSafe(F.col("c.source"))).select(
         "doc", "size", "source_size", "target", (F.col("whole") + drawn.cast("int")).alias("copies"))
 

@@ -69,6 +69,16 @@ def test_higher_odds_are_drawn_more_often(spark):
     assert sum(drawn.values()) == 2000 and drawn[5.0] > 1.5 * drawn[1.0]
 
 
+def test_long_documents_are_passed_over(spark):
+    # Half of the words are in long documents; short ones reach the target closely.
+    rows = [(i, "s", "w " * (4000 if i % 100 == 0 else 40)) for i in range(1000)] + [(5000, "t", "w " * 50_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    for seed in (1, 2, 3):
+        mix = mix_sources(docs, F.when(F.col("source") == "s", 2).otherwise(3), seed=seed).where("doc.source = 's'")
+        target, taken = mix.agg(F.first("target"), F.sum(F.col("size") * F.col("copies"))).first()
+        assert abs(taken - target) <= 20
+
+
 def test_odd_tables(spark):
     schema = "doc_id long, source string, text string"
     assert mix_sources(spark.createDataFrame([], schema), in_turn()).count() == 0
