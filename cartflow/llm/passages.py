@@ -139,13 +139,32 @@ def dense_parts(chain: list[int], own: list[tuple[int, int, int]], least: int) -
             waiting += [part[a:b] for a, b in zip([0, *cuts], [*cuts, len(part)])]
 
 
+def dense_runs(pieces: list[tuple]) -> Iterator[list[tuple]]:
+    """Joined stretches (start, end, matched words, ...), cut at wide gaps until
+    enough words match; with each part its matched words and end."""
+    waiting = [pieces]
+    while waiting:
+        part = waiting.pop()
+        words, end, gaps = part[0][2], part[0][1], []
+        for piece in part[1:]:
+            gaps.append(piece[0] - end)
+            words += max(0, min(piece[2], piece[1] - end))
+            end = max(end, piece[1])
+        widest = max(gaps, default=0)
+        if widest <= 0 or words >= ALIKE * (end - part[0][0]):
+            yield words, end, part
+        else:
+            cuts = [i + 1 for i, gap in enumerate(gaps) if 2 * gap >= widest]
+            waiting += [part[a:b] for a, b in zip([0, *cuts], [*cuts, len(part)])]
+
+
 def _passages(least: int):
     def spans(links: Iterator[tuple]) -> Iterator[tuple]:
         """Stretches of one document that chains with other documents cover."""
         for other, group in groupby(links, key=lambda link: link[1]):
             own = [(p, q, aligned(a, b)) for _, _, p, q, a, b in group]
             for chain in chains(own):
-                for start, end, words, place in dense_parts(chain, own, least):
+                for start, end, words, place in dense_parts(chain, own, 1):
                     yield start, end, words, other, place
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,17 +177,20 @@ def _passages(least: int):
         for doc, links in groupby(rows, key=lambda row: row[0]):
             # Stretches without room for a seed between them are one passage,
             # also if each was first seen in a document of its own.
-            joined: list[list] = []
-            for start, end, words, other, place in sorted(spans(links)):
-                if joined and start < joined[-1][1] + SPREAD:
-                    run = joined[-1]
-                    run[2] += max(0, min(words, end - run[1]))
-                    run[1] = max(run[1], end)
-                    if words > run[3]:
-                        run[3:] = [words, other, place]
+            # Only then must they be long enough.
+            joined: list[list[tuple]] = []
+            reached = 0
+            for piece in sorted(spans(links)):
+                if joined and piece[0] < reached + SPREAD:
+                    joined[-1].append(piece)
+                    reached = max(reached, piece[1])
                 else:
-                    joined.append([start, end, words, words, other, place])
-            out += [(doc, start, end, words, other, place) for start, end, words, _, other, place in joined if words >= least]
+                    joined.append([piece])
+                    reached = piece[1]
+            for words, end, part in (run for pieces in joined for run in dense_runs(pieces)):
+                if words >= least:
+                    most = max(part, key=lambda piece: piece[2])
+                    out.append((doc, part[0][0], end, words, most[3], most[4]))
             if len(out) >= 10_000:
                 yield batch()
                 out.clear()
@@ -190,8 +212,8 @@ def repeated_passages(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
     id) is not reported itself, so cutting all passages leaves one copy.  Some
     words may differ, be missing or added.  A passage is measured from its
     first seed, up to 15 words behind its true start, and the bound is lowered
-    by as much, so passages of fewer equal words are reported too.  One whose
-    seeds first stand in several other texts can come out shorter or be missed.
+    by as much, so passages of fewer equal words are reported too.  Its parts may
+    first stand in different texts.
 
     Ids are whole numbers.  Rows without an id or a text have no passages;
     rows that repeat an id are one document.

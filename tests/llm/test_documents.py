@@ -98,6 +98,18 @@ def test_passages_are_found_where_they_stand(spark):
     assert repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_passage_whose_parts_are_first_seen_in_several_texts(spark):
+    rng = random.Random(8)
+    rows = []
+    for i in range(0, 60, 3):
+        start, middle, end = prose(rng, 25), prose(rng, 20), prose(rng, 25)
+        rows += [(i, " ".join(start + prose(rng, 80) + end), "s"),
+                 *((i + k, " ".join(prose(rng, 60) + start + middle + end + prose(rng, 60)), "s") for k in (1, 2))]
+    found = repeated_passages(spark.createDataFrame(rows, SCHEMA)).where("doc_id % 3 = 2").collect()
+    assert sorted(r.doc_id for r in found) == list(range(2, 60, 3))
+    assert all(60 <= r.first_word < 76 and r.end_word >= 130 for r in found)
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(6)
     parts = {"xa": ["sch", "ung", "ein", "der", "ß"], "xb": ["tion", "eau", "que", "les", "é"], "xc": ["한", "국", "말", "글", "은"]}
