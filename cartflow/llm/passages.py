@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from cartflow.llm.shingles import mixed, windows, word_hashes
+from cartflow.llm.shingles import windows, word_hashes
 from cartflow.session import fresh_dir
 
 #: A seed is a run of SEED words; of every SPREAD runs in a row at least one is
@@ -34,36 +34,37 @@ def seeds(words: np.ndarray) -> np.ndarray:
 
 
 def numbered(runs: np.ndarray) -> np.ndarray:
-    """Hashes in which the second, third, ... of equal runs differ, so that
-    texts that repeat themselves match in order."""
+    """How many equal runs come before each, so that texts that repeat
+    themselves match in order."""
     order = np.argsort(runs, kind="stable")
     first = np.flatnonzero(np.diff(runs[order], prepend=runs[order][:1] + np.uint64(1)))
-    number = np.zeros(len(runs), dtype=np.uint64)
+    number = np.zeros(len(runs), dtype=np.int32)
     number[order] = np.arange(len(runs)) - np.repeat(first, np.diff(first, append=len(runs)))
-    return mixed(runs + number)
+    return number
 
 
 def _find_seeds(with_words: bool):
-    """Rows of (seed, document[, place, the words up to the next seed])."""
+    """Rows of (seed, document[, number, place, the words up to the next seed])."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 part = batch.slice(first, 500)
-                found, places, follow, counts = [], [], [], []
+                found, numbers, places, follow, counts = [], [], [], [], []
                 for body in part.column(1):
                     words = word_hashes(body.as_buffer().to_pybytes()) if body.is_valid else np.array([], np.uint64)
                     at = seeds(words)
                     counts.append(len(at))
-                    found.append(numbered(windows(words, SEED)[at]))
+                    found.append(windows(words, SEED)[at])
                     if with_words:
+                        numbers.append(numbered(found[-1]))
                         places.append(at)
                         short, ends = (words >> np.uint64(48)).astype(np.uint16), [*at[1:].tolist(), len(words)]
                         follow += [short[a:b].tobytes() for a, b in zip(at.tolist(), ends)]
                 columns = [pa.array(np.concatenate(found).view(np.int64)),
                            part.column(0).take(pa.array(np.repeat(np.arange(part.num_rows), counts)))]
                 if with_words:
-                    columns += [pa.array(np.concatenate(places).astype(np.int32)), pa.array(follow, pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, ["seed", "doc", "place", "follow"][:len(columns)])
+                    columns += [pa.array(np.concatenate(numbers)), pa.array(np.concatenate(places).astype(np.int32)), pa.array(follow, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["seed", "doc", "number", "place", "follow"][:len(columns)])
     return find
 
 
@@ -218,8 +219,8 @@ def repeated_passages(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
     Ids are whole numbers.  Rows without an id or a text have no passages;
     rows that repeat an id are one document.
 
-    Every occurrence of a seed is joined with the seed's first occurrence
-    only, so a passage that a third of all documents share costs one row for
+    Every occurrence of a seed is joined with one occurrence in the first
+    document that has it, so a passage that a third of all documents share costs one row for
     each of them.  The words behind each seed travel along as 16-bit hashes,
     so chains are aligned without fetching the texts again.
     """
@@ -232,14 +233,20 @@ def repeated_passages(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
     bodies = docs.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).cast("string").alias("body")).where(
         "doc is not null")
     shared = stored(bodies.mapInArrow(_find_seeds(False), "seed long, doc long").groupBy("seed").agg(
-        F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high").select("seed"), "shared")
-    hits = stored(bodies.mapInArrow(_find_seeds(True), "seed long, doc long, place int, follow binary").join(
+        F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high").select("seed", "low"), "shared")
+    hits = stored(bodies.mapInArrow(_find_seeds(True), "seed long, doc long, number int, place int, follow binary").join(
         shared, "seed"), "hits")
-    first = stored(hits.groupBy("seed").agg(F.min(F.struct("doc", "place", "follow")).alias("first")).select(
-        "seed", F.col("first.doc").alias("other"), F.col("first.place").alias("other_place"),
-        F.col("first.follow").alias("other_follow")), "first")
-    links = hits.join(first, "seed").where("doc != other").select(
-        "doc", "other", "place", "other_place", "follow", "other_follow")
+    first = stored(hits.where("doc = low").groupBy("seed", "number").agg(
+        F.min(F.struct("place", "follow")).alias("first")).select(
+        "seed", "number", F.col("first.place").alias("other_place"), F.col("first.follow").alias("other_follow")), "first")
+    # Occurrences beyond those of the first document match its last one.  Stored,
+    # so that the join can split a seed that very many occurrences have.
+    last = stored(first.groupBy("seed").agg(F.max("number").alias("last")), "last")
+    later = hits.where("doc != low")
+    later = later.where("number = 0").unionByName(later.where("number > 0").join(last, "seed").withColumn(
+        "number", F.least("number", "last")).drop("last"))
+    links = later.join(first, ["seed", "number"]).select(
+        "doc", F.col("low").alias("other"), "place", "other_place", "follow", "other_follow")
     return links.repartition("doc").sortWithinPartitions("doc", "other", "place").mapInArrow(
         _passages(min_words - SPREAD + 1), "doc_id long, first_word long, end_word long, matched_words long, "
         "other_id long, other_first_word long")

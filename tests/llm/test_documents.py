@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cartflow.llm.components import connected_components
 from cartflow.llm.language import identify, train_filters
 from cartflow.llm.near import drop_near_duplicates, near_duplicates
-from cartflow.llm.passages import dense_parts, repeated_passages
+from cartflow.llm.passages import SEED, SPREAD, dense_parts, repeated_passages
 
 SCHEMA = "doc_id long, text string, size string"
 
@@ -107,7 +107,20 @@ def test_passage_whose_parts_are_first_seen_in_several_texts(spark):
                  *((i + k, " ".join(prose(rng, 60) + start + middle + end + prose(rng, 60)), "s") for k in (1, 2))]
     found = repeated_passages(spark.createDataFrame(rows, SCHEMA)).where("doc_id % 3 = 2").collect()
     assert sorted(r.doc_id for r in found) == list(range(2, 60, 3))
-    assert all(60 <= r.first_word < 76 and r.end_word >= 130 for r in found)
+    # Matches end at a seed, which can stand a seed and a spread before the true end.
+    assert all(60 <= r.first_word < 76 and 130 - SEED - SPREAD < r.end_word <= 130 for r in found)
+
+
+def test_every_copy_within_a_document_is_found(spark):
+    rng = random.Random(9)
+    shared = prose(rng, 80)
+    docs = spark.createDataFrame([
+        (1, " ".join(prose(rng, 50) + shared), "s"),
+        (2, " ".join(shared + prose(rng, 100) + shared + prose(rng, 100) + shared), "s")], SCHEMA)
+    found = sorted((r.first_word, r.end_word) for r in repeated_passages(docs).where("doc_id = 2").collect())
+    assert len(found) == 3
+    assert all(180 * i <= start < 180 * i + 16 and 180 * i + 80 - SEED - SPREAD < end <= 180 * i + 80
+               for i, (start, end) in enumerate(found))
 
 
 def test_languages_of_held_out_texts(spark):
