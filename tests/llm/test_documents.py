@@ -102,13 +102,13 @@ def test_passage_whose_parts_are_first_seen_in_several_texts(spark):
     rng = random.Random(8)
     rows = []
     for i in range(0, 60, 3):
-        start, middle, end = prose(rng, 25), prose(rng, 20), prose(rng, 25)
-        rows += [(i, " ".join(start + prose(rng, 80) + end), "s"),
+        start, middle, end = prose(rng, 32), prose(rng, 12), prose(rng, 32)
+        rows += [(i, " ".join(start + prose(rng, 70) + end), "s"),
                  *((i + k, " ".join(prose(rng, 60) + start + middle + end + prose(rng, 60)), "s") for k in (1, 2))]
     found = repeated_passages(spark.createDataFrame(rows, SCHEMA)).where("doc_id % 3 = 2").collect()
     assert sorted(r.doc_id for r in found) == list(range(2, 60, 3))
     # Matches end at a seed, which can stand a seed and a spread before the true end.
-    assert all(60 <= r.first_word < 76 and 130 - SEED - SPREAD < r.end_word <= 130 for r in found)
+    assert all(60 <= r.first_word < 76 and 136 - SEED - SPREAD < r.end_word <= 136 for r in found)
 
 
 def test_every_copy_within_a_document_is_found(spark):
