@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from cartflow.llm import (boilerplate, byte_bpe, chat, exact, language, mixing, near, passages, quality,
-                          token_files)
+from cartflow.llm import (boilerplate, byte_bpe, chat, exact, filter_audit, language, mixing, near, passages, quality,
+                          token_files, whitening)
 from cartflow.session import fresh_dir
 
 
@@ -99,3 +99,24 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 words or more that documents have from earlier ones."""
     return passages.repeated_passages(table(spark, data_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from every source, in all orders of the five."""
+    docs = table(spark, data_dir, "documents").select("doc_id", F.coalesce("source", F.lit("")).alias("part"), "text")
+    labels = table(spark, data_dir, "labels").groupBy("doc_id").agg(
+        *(F.max(F.when(F.col(c) == 1, 1).otherwise(0)).alias(name) for c, name in (("quality", "good"), ("toxic", "toxic"))))
+    judged = filter_audit.text_masks(docs).select("doc.*", "digest", "mask").join(labels, "doc_id", "left")
+    masks = filter_audit.with_repeats(judged, "doc_id", "digest", "mask", 16, ["good", "toxic"], ["part"])
+    return filter_audit.audit_filters(masks, "ABCDE", of_interest=["good", "toxic"])
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings in 32 uncorrelated components of equal variance, a row for each component."""
+    vectors = table(spark, data_dir, "embeddings").select("vec_id", whitening.on_grid(F.col("embedding")).alias("vector"))
+    model = whitening.fit_whitening(vectors)
+    error = whitening.identity_error(whitening.whiten(vectors, model))
+    return whitening.whiten(vectors, model).select(
+        "doc.vec_id", F.expr("try_cast(deviation AS bigint)").alias("deviation"), F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"), "deviation", "whitened",
+        F.element_at(F.lit(list(model.explained)), F.col("place") + 1).alias("explained"), F.lit(error).alias("identity_error"))
