@@ -21,7 +21,7 @@ from cartflow.plans.inputs import cart_events, cart_lines
 from cartflow.plans.reference_sql import NUMBER, stamp, with_lines
 from cartflow.schemas import PURCHASE_AFFINITY_COLUMNS
 from cartflow.session import fresh_dir
-from cartflow.sinks.tables import preview, read_back, write_table, write_user_month_layout
+from cartflow.sinks.tables import preview, read_back, save_by_user, write_table
 from cartflow.sources.tables import read_table
 
 KEY = ("user_id", "month")
@@ -56,9 +56,9 @@ def user_month_order(spark: SparkSession, data_dir: str) -> DataFrame:
     current = latest_per_key(log, KEY, PURCHASE_LOG_ORDER).select(
         "user_id", "month", "year", "session_id")
     path = fresh_dir(spark, "purchase_affinity_by_user")
-    write_user_month_layout(current, path)
+    stored = save_by_user(current, path.rsplit("/", 1)[-1].replace("-", "_"), path)
     by_month = Window.partitionBy("user_id").orderBy(F.col("month").desc())
-    return spark.read.parquet(path).withColumn("rank", F.row_number().over(by_month))
+    return stored.withColumn("rank", F.row_number().over(by_month))
 
 
 def purchase_table_state(log: DataFrame) -> DataFrame:

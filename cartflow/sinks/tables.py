@@ -63,11 +63,17 @@ def read_text_lines(spark: SparkSession, path: str, name: str = "value") -> Data
     return spark.read.option("lineSep", "\n").text(path).select(text.alias(name))
 
 
-def write_user_month_layout(rows: DataFrame, path: str, user: str = "user_id",
-                            month: str = "month") -> None:
-    """Store rows so each user's rows sit together, highest month first:
-    hash-partitioned by user, sorted by user and month descending within
-    each file."""
-    (rows.repartition(user)
-     .sortWithinPartitions(F.col(user).asc_nulls_first(), F.col(month).desc())
-     .write.mode("overwrite").parquet(path))
+def save_by_user(rows: DataFrame, table: str, path: str, user: str = "user_id", month: str = "month",
+                 buckets: int | None = None) -> DataFrame:
+    """Store rows as a catalog table in which each user's rows sit together, highest month first.
+
+    Rows are hashed by user into ``buckets`` files (by default as many as shuffles
+    have partitions) and sorted in each.  The catalog remembers this, so grouping,
+    windows and joins by user read the table without a shuffle.  Returns the table.
+    """
+    spark = rows.sparkSession
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = F.negative(month).alias("_from_last_month")
+    rows.select("*", order).repartition(buckets, user).write.bucketBy(buckets, user).sortBy(
+        user, "_from_last_month").option("path", path).saveAsTable(table)
+    return spark.table(table).drop("_from_last_month")

@@ -62,20 +62,25 @@ def event_schema(core: bool = False) -> T.StructType:
 
 def _product_by_product(text: Column, event: T.StructType) -> Column:
     # from_json drops a whole list when one element is not an object.  Here
-    # each element is parsed alone, and one that is no object becomes null.
-    loose = T.StructType([T.StructField(f.name, T.ArrayType(T.StringType())) if f.name == "products" else f
-                          for f in event])
+    # each element is parsed alone, and one that is no object becomes null.  A
+    # text that holds an object is told from one by its type.
+    loose = lambda element: T.ArrayType(T.StructType([
+        T.StructField(f.name, T.ArrayType(element)) if f.name == "products" else f for f in event]))
     product = event["products"].dataType.elementType
+    typed = F.from_json(text, loose(T.VariantType()), STRICT)
 
-    def parse(e: Column) -> Column:
-        products = F.transform(e["products"], lambda p: F.when(
-            p.startswith("{"), F.from_json(p, product, STRICT)))
+    def parse(e: Column, place: Column) -> Column:
+        is_object = lambda i: F.try_variant_get(
+            F.get(F.get(typed, place)["products"], i), "$", "map<string,variant>").isNotNull()
+        products = F.transform(e["products"], lambda p, i: F.when(is_object(i), F.from_json(p, product, STRICT)))
         return F.when(e.isNotNull(), F.struct(*[
             (products if f.name == "products" else e[f.name]).alias(f.name) for f in event]))
-    return F.transform(F.from_json(text, T.ArrayType(loose), STRICT), parse)
+    return F.transform(F.from_json(text, loose(T.StringType()), STRICT), parse)
 
 
-def _parsed(text: Column, core: bool = False) -> Column:
+def _parsed(text: Column, core: bool = False, sent: Column | None = None) -> Column:
+    # `sent` is the message before its numbers were put in quotes, which would
+    # hide that one is no JSON number.
     # An object parses as a one-element array and an array of objects as
     # its elements; a JSON scalar gives null, i.e. no event.  Malformed text
     # is ruled out first: given a truncated message, from_json would return
@@ -90,7 +95,7 @@ def _parsed(text: Column, core: bool = False) -> Column:
     unread = text.rlike(r'"products"\s*:\s*\[') & F.exists(parsed, lambda e: e["products"].isNull())
     parsed = F.when(unread, F.coalesce(_product_by_product(text, event), parsed)).otherwise(parsed)
     # A JSON null inside an array parses as a null element, not an event.
-    return F.when(valid_json_container(text), F.filter(parsed, lambda e: e.isNotNull()))
+    return F.when(valid_json_container(text if sent is None else sent), F.filter(parsed, lambda e: e.isNotNull()))
 
 
 def _texts(records: DataFrame, keep: list[str], value: str, as_written: bool) -> DataFrame:
@@ -112,7 +117,7 @@ def parse_events(records: DataFrame, keep=("topic", "partition", "offset", "time
     """
     keep = list(keep)
     exploded = _texts(records, keep, value, as_written).select(
-        *keep, F.posexplode(_parsed(F.col("_message"), core)).alias("event_index", "event"))
+        *keep, F.posexplode(_parsed(F.col("_message"), core, F.col("_text"))).alias("event_index", "event"))
     return exploded.select(*keep, "event_index", *[f"event.{c}" for c in EVENT_COLUMNS])
 
 
@@ -124,7 +129,7 @@ def parse_events_with_corrupt(records: DataFrame,
     is the value text."""
     keep = list(keep)
     parsed = _texts(records, keep, value, True).select(
-        *keep, "_text", _parsed(F.col("_message")).alias("_events"))
+        *keep, "_text", _parsed(F.col("_message"), sent=F.col("_text")).alias("_events"))
     events = F.when(F.size("_events") > 0, F.col("_events"))
     exploded = parsed.select(
         *keep, "_text", F.posexplode_outer(events).alias("event_index", "event"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cartflow.functions.words import word_tokens
 from cartflow.operators.offsets import batch_offset_ranges
+from cartflow.sinks.folders import finished
 from cartflow.sources.envelope import with_batch_start
 from cartflow.sources.events import parse_events
 from cartflow.sources.tables import spread_input
@@ -94,9 +95,10 @@ class ReplaceFolderEachBatch:
     newest 2-second batch so far.
 
     Each micro-batch stores the rows of its own newest batch in ``log`` (by
-    default beside the folder).  The JSON folder then gets those of the newest
-    batch in there, so late records never replace newer ones and a batch that
-    two micro-batches share comes out whole.
+    default beside the folder), and a manifest: which batch is the newest of all
+    and which micro-batches saw parts of it.  Only those are read for the JSON
+    folder, so late records never replace newer ones, a batch that several
+    micro-batches share comes out whole, and the work does not grow with history.
     """
 
     def __init__(self, path: str, batch_seconds: int = 2, log: str | None = None):
@@ -104,20 +106,28 @@ class ReplaceFolderEachBatch:
         self.log = (log or f"{self.path}-batches").rstrip("/")
         self.batch_seconds = batch_seconds
 
+    def _manifest(self, spark: SparkSession, before: int):
+        """What the last micro-batch before this one left; None at the start."""
+        known = [n for n, in finished(spark, f"{self.log}/manifests/batch_id=*") if n < before]
+        return spark.read.parquet(f"{self.log}/manifests/batch_id={known[-1]}").first() if known else None
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         # The first micro-batch makes the folder even if it is empty.
         if batch_id and batch.isEmpty():
             return
+        spark = batch.sparkSession
         records = with_batch_start(spread_input(batch), self.batch_seconds)
-        newest = records.agg(F.max("batch_start")).scalar()
-        events = parse_events(records.where(F.col("batch_start") == newest), keep=["batch_start"], as_written=True)
-        rows = events.where(F.col("products").isNotNull()).select("batch_start", "user_id", "cart_amount")
-        # A row without an event marks a batch that has none to show.
-        mark = records.select(newest.alias("batch_start")).distinct().withColumns(
-            {"user_id": F.lit(None).cast("string"), "cart_amount": F.lit(None).cast("string"), "event": F.lit(False)})
-        rows.withColumn("event", F.lit(True)).unionByName(mark).write.mode("overwrite").parquet(
-            f"{self.log}/batch_id={batch_id}")
-        stored = batch.sparkSession.read.parquet(f"{self.log}/batch_id=*")
-        latest = stored.agg(F.max("batch_start")).scalar()
-        stored.where((F.col("batch_start") == latest) & F.col("event")).select(
-            "user_id", "cart_amount").write.mode("overwrite").json(self.path)
+        own = records.agg(F.max("batch_start").alias("newest")).first().newest
+        before = self._manifest(spark, batch_id)
+        if before and before.newest and (own is None or own < before.newest):
+            newest, parts = before.newest, before.parts
+        else:
+            newest, parts = own, [*(before.parts if before and before.newest == own else []), batch_id]
+        if batch_id in parts:
+            events = parse_events(records.where(F.col("batch_start") == F.lit(own)), keep=["batch_start"], as_written=True)
+            events.where(F.col("products").isNotNull()).select("user_id", "cart_amount").write.mode(
+                "overwrite").parquet(f"{self.log}/rows/batch_id={batch_id}")
+            spark.read.parquet(*(f"{self.log}/rows/batch_id={n}" for n in parts)).select(
+                "user_id", "cart_amount").write.mode("overwrite").json(self.path)
+        spark.createDataFrame([(newest, parts)], "newest timestamp, parts array<long>").coalesce(1).write.mode(
+            "overwrite").parquet(f"{self.log}/manifests/batch_id={batch_id}")

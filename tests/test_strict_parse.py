@@ -30,6 +30,22 @@ def test_text_that_is_not_json_gives_no_event(spark):
     assert event_fields(df, ["offset"]).isEmpty()
 
 
+def test_numbers_that_are_not_json_give_no_event(spark):
+    broken = [f'{{"cart_amount":{n},"products":[{{"price":1}}]}}' for n in ("12-3", "1.2.3", "007", "1e", "5.", "-", "1e+")]
+    df = records(spark, [*broken, '{"cart_amount":-0.5e-3}'])
+    for as_written in (True, False):
+        assert [r.offset for r in parse_events(df, ["offset"], as_written=as_written).collect()] == [len(broken)]
+    corrupt = parse_events_with_corrupt(df, ["offset"]).where("corrupt_record is not null").orderBy("offset")
+    assert [r.corrupt_record for r in corrupt.collect()] == broken
+
+
+def test_a_text_that_holds_an_object_is_no_product(spark):
+    messages = ['{"products":["{\\"id\\":\\"px\\"}",{"id":"q"}]}', '[{"products":[{"id":"r"},"{}"]},{"user_id":"u","products":null}]']
+    for as_written in (True, False):
+        rows = parse_events(records(spark, messages), ["offset"], as_written=as_written).orderBy("offset", "event_index").collect()
+        assert [[p and p.id for p in r.products or []] for r in rows] == [[None, "q"], ["r", None], []]
+
+
 def test_a_stray_product_loses_no_others(spark):
     message = '{"cart_amount":2,"products":[{"id":"p","category":["x"]},5,"s",null,{"id":"q","category":"y"}]}'
     for core in (False, True):
