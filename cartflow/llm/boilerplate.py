@@ -49,12 +49,15 @@ def drop_site_lines(pages: DataFrame, host: str = "host", text: str = "text",
         plain = F.trim(single_spaced(line))
         return F.when(plain != "", F.xxhash64(plain))
 
-    split = pages.select(F.struct(*(F.col(f"`{c}`") for c in pages.columns)).alias("page")).select(
-        "page", F.col("page")[host].alias("host"), lines.alias("lines"))
+    # Lines and their marks are stored, as both counting and removal need them.
+    pages.select(F.struct(*(F.col(f"`{c}`") for c in pages.columns)).alias("page")).select(
+        F.col("page").dropFields(text).alias("page") if len(pages.columns) > 1 else F.struct().alias("page"),
+        F.col("page")[host].alias("host"), lines.alias("lines")).withColumn(
+        "marks", F.transform("lines", mark)).write.parquet(f"{work}/lines")
+    split = spark.read.parquet(f"{work}/lines")
     # The null mark stands once in every page and so counts the pages.
-    marks = F.array_append(F.array_compact(F.array_distinct(F.transform("lines", mark))),
-                           F.lit(None).cast("long"))
-    split.select("host", F.explode(marks).alias("mark")).groupBy("host", "mark").agg(
+    once = F.array_append(F.array_compact(F.array_distinct("marks")), F.lit(None).cast("long"))
+    split.select("host", F.explode(once).alias("mark")).groupBy("host", "mark").agg(
         F.count("*").alias("pages")).write.parquet(f"{work}/counts")
     counts = spark.read.parquet(f"{work}/counts")
     totals = counts.where("mark is null").select("host", F.col("pages").alias("total"))
@@ -63,8 +66,8 @@ def drop_site_lines(pages: DataFrame, host: str = "host", text: str = "text",
     ).where(F.col("pages") > max_share * F.col("total")).groupBy("c.host").agg(
         F.collect_list("mark").alias("common")).write.parquet(f"{work}/common")
     common = spark.read.parquet(f"{work}/common")
-    stays = F.filter("lines", lambda line: ~F.coalesce(
-        F.array_contains("common", mark(line)), F.lit(False)))
+    stays = F.filter("lines", lambda line, place: ~F.coalesce(
+        F.array_contains("common", F.get("marks", place)), F.lit(False)))
     return split.alias("s").join(
         common.alias("c"), F.col("s.host").eqNullSafe(F.col("c.host")), "left"
     ).select("page", "lines", stays.alias("stays")).select(

@@ -15,13 +15,16 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
+from cartflow.llm.text import texts_together
+from cartflow.llm.workers import SharedFile, share_file
+
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: A text is cut into matches of this pattern; merges never cross a cut.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words and pieces whose ids a worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
-#: Ids gathered before rows are handed back to Spark.
-IDS_PER_BATCH = 2_000_000
+#: Bytes of words, pieces and ids that a worker remembers before it starts
+#: afresh, and what an entry takes besides.
+REMEMBERED = 120_000_000
+ENTRY = 150
 
 
 class PerfectHash:
@@ -79,17 +82,20 @@ class PerfectHash:
                 for k, s in zip(keys, self.slots(keys))]
 
 
+def tokens_by_rank(ranks: bytes) -> list[bytes]:
+    by_rank = sorted((int(rank), base64.b64decode(token)) for token, rank in map(bytes.split, ranks.splitlines()))
+    if [rank for rank, _ in by_rank] != list(range(len(by_rank))):
+        raise ValueError("ranks must be 0, 1, 2, ... without gaps")
+    return [token for _, token in by_rank]
+
+
 class Vocabulary:
-    """Token bytes by rank, and the two tiers that turn a piece into ids."""
+    """The two tiers that turn a piece of text into ids."""
 
     def __init__(self, ranks: bytes) -> None:
-        by_rank = sorted((int(rank), base64.b64decode(token))
-                         for token, rank in map(bytes.split, ranks.splitlines()))
-        self.tokens = [token for _, token in by_rank]
-        if [rank for rank, _ in by_rank] != list(range(len(by_rank))):
-            raise ValueError("ranks must be 0, 1, 2, ... without gaps")
-        self.whole = PerfectHash(self.tokens)
-        rank = {token: i for i, token in enumerate(self.tokens)}
+        tokens = tokens_by_rank(ranks)
+        self.whole = PerfectHash(tokens)
+        rank = {token: i for i, token in enumerate(tokens)}
         self.byte = [rank[bytes([b])] for b in range(256)]
         # (left id, right id) as one number -> id of the two merged
         self.merged = {rank[t[:i]] << 32 | rank[t[i:]]: r for t, r in rank.items()
@@ -97,7 +103,8 @@ class Vocabulary:
         self.merged_bytes = [[self.merged.get(a << 32 | b, -1) for b in self.byte] for a in self.byte]
         self.cut = regex.compile(PATTERN)
         self.known: dict[str, bytes | None] = {}
-        self.pieces: dict[str, list[int]] = {}
+        self.pieces: dict[str, bytes] = {}
+        self.held = 0
 
     def merge(self, piece: bytes) -> list[int]:
         """Merge a piece's bytes, lowest rank first and leftmost among equals.
@@ -137,11 +144,13 @@ class Vocabulary:
                     heapq.heappush(heap, r << bits | h)
         return [i for i in ids if i >= 0]
 
-    def encode_pieces(self, pieces: list[str]) -> list[list[int]]:
+    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """The ids of each piece as 32-bit integers."""
         new = list(set(pieces).difference(self.pieces))
         raw = [p.encode() for p in new]
         for piece, b, rank in zip(new, raw, self.whole.ranks(raw)):
-            self.pieces[piece] = self.merge(b) if rank is None else [rank]
+            self.pieces[piece] = array("i", self.merge(b) if rank is None else (rank,)).tobytes()
+        self.held += sum(map(len, raw)) + ENTRY * len(new)
         return list(map(self.pieces.__getitem__, pieces))
 
     def _learn(self, words: list[str]) -> None:
@@ -153,45 +162,32 @@ class Vocabulary:
                else self.cut.findall(" " + w) for w in plain]
         ids = iter(self.encode_pieces([p for pieces in cut for p in pieces]))
         for word, pieces in zip(plain, cut):
-            self.known[word] = array("i", [i for _ in pieces for i in next(ids)]).tobytes()
+            self.known[word] = next(ids) if len(pieces) == 1 else b"".join([next(ids) for _ in pieces])
+        self.held += sum(map(len, words)) + ENTRY * len(words)
 
-    def encode(self, text: str) -> bytes:
-        """The ids of a text as 32-bit integers.
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as 32-bit integers.
 
         The pattern never cuts differently inside a word because of what
         stands beyond single spaces, so words are looked up one by one.  A
         text with other white space next to a space is cut as a whole.
         """
-        if len(self.known) + len(self.pieces) > REMEMBERED:
-            self.known.clear()
-            self.pieces.clear()
-        first, *words = text.split(" ")
+        if self.held > REMEMBERED:
+            self.known, self.pieces, self.held = {}, {}, 0
+        split = [text.split(" ") for text in texts]
+        self._learn(list({word for _, *words in split for word in words}.difference(self.known)))
+        return [self._joined(text, *words) for text, words in zip(texts, split)]
+
+    def _joined(self, text: str, first: str, *words: str) -> bytes:
         if words and first and not first[-1].isspace():
-            self._learn(list(set(words).difference(self.known)))
             found = list(map(self.known.__getitem__, words))
             if None not in found:
-                start = self.encode_pieces(self.cut.findall(first))
-                return np.array([i for ids in start for i in ids], dtype=np.int32).tobytes() + b"".join(found)
-        pieces = self.cut.findall(text)
-        once = list(dict.fromkeys(pieces))
-        ids = dict(zip(once, (np.array(i, dtype=np.int32).tobytes() for i in self.encode_pieces(once))))
-        return b"".join(map(ids.__getitem__, pieces))
-
-
-_built: dict[int, Vocabulary] = {}
-
-
-def _vocabulary(ranks) -> Vocabulary:
-    """The vocabulary of a broadcast rank file, built once in each worker."""
-    if ranks.__hash__() not in _built:
-        _built[ranks.__hash__()] = Vocabulary(ranks.value)
-    return _built[ranks.__hash__()]
+                return b"".join(self.encode_pieces(self.cut.findall(first)) + found)
+        return b"".join(self.encode_pieces(self.cut.findall(text)))
 
 
-def _broadcast(docs: DataFrame, ranks_file: str | None):
-    path = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
-    with open(path, "rb") as file:
-        return docs.sparkSession.sparkContext.broadcast(file.read())
+def _shared(docs: DataFrame, ranks_file: str | None) -> SharedFile:
+    return share_file(docs.sparkSession, ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
 
 
 def encode_texts(docs: DataFrame, text: str = "text", ranks_file: str | None = None) -> DataFrame:
@@ -202,22 +198,18 @@ def encode_texts(docs: DataFrame, text: str = "text", ranks_file: str | None = N
     reads it.  Null and empty texts have no ids.  Strings of special tokens
     are ordinary text.  Rows are encoded where they are, without a shuffle.
     """
-    ranks = _broadcast(docs, ranks_file)
+    ranks = _shared(docs, ranks_file)
     whole = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"))
     schema = StructType([*whole.schema, StructField("ids", ArrayType(IntegerType(), False), False)])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = _vocabulary(ranks)
+        vocabulary = ranks.built(Vocabulary)
         for batch in batches:
-            column, done, parts, ends = batch.column(0).field(text), 0, [], [0]
-            for row in range(batch.num_rows):
-                parts.append(vocabulary.encode(column[row].as_py() or ""))
-                ends.append(ends[-1] + len(parts[-1]) // 4)
-                if ends[-1] >= IDS_PER_BATCH or row == batch.num_rows - 1:
-                    ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
-                                                   pa.array(np.frombuffer(b"".join(parts), np.int32)))
-                    yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, len(parts)), ids], ["doc", "ids"])
-                    done, parts, ends = row + 1, [], [0]
+            for first, texts in texts_together(batch.column(0).field(text)):
+                found = vocabulary.encode(texts)
+                ends = np.cumsum([0, *(len(ids) // 4 for ids in found)], dtype=np.int32)
+                ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), np.int32)))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(texts)), ids], ["doc", "ids"])
 
     return whole.mapInArrow(encode, schema)
 
@@ -227,12 +219,12 @@ def decode_ids(encoded: DataFrame, ids: str = "ids", ranks_file: str | None = No
 
     Null ids are no bytes; an id outside the vocabulary is an error.
     """
-    ranks = _broadcast(encoded, ranks_file)
+    ranks = _shared(encoded, ranks_file)
     schema = StructType([*encoded.schema, StructField("decoded", BinaryType(), False)])
     place = encoded.columns.index(ids)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = _vocabulary(ranks).tokens
+        tokens = ranks.built(tokens_by_rank)
         for batch in batches:
             for row in range(0, batch.num_rows, 256):
                 part = batch.slice(row, 256)

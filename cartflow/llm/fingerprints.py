@@ -41,7 +41,7 @@ def fingerprints(docs: DataFrame, texts: Sequence[str] = ("text",), words: int =
         def smallest(text: bytes) -> np.ndarray:
             return (shingle_set(text, words)[:size] >> np.uint64(1)).view(np.int64)
 
-        for batch in batches:
+        for batch in (whole.slice(i, 1000) for whole in batches for i in range(0, whole.num_rows, 1000)):
             columns = []
             for column in batch.columns[1:]:
                 found = [smallest(text.as_py()) for text in column]

@@ -8,7 +8,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
-from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType, LongType, StructField, StructType
 
 from cartflow.llm.components import connected_components
 from cartflow.llm.shingles import factors, shingle_set
@@ -81,8 +81,9 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     so each document is first compared with a few leaders of the bucket: the one
     with the most company in all tables, as the original of many edited copies
     has, and others by lot.  Documents of a bucket that are not in one class yet
-    meet new leaders in a second round.  Those still apart are then joined on their rarest shingles, which misses no pair that is
-    similar enough.  Every link is confirmed on the full sets.
+    meet new leaders in a second round.  Those still apart are then joined on the
+    rarest of what sets them apart from one of them, which misses no pair of the
+    bucket that is similar enough.  Every link is confirmed on the full sets.
     """
     return _classes(docs, text, doc_id, words, percent, leaders).select(
         F.col("row.id").alias("doc_id"), F.col("size").alias("n_shingles"),
@@ -103,52 +104,74 @@ def _row(doc_id: str, text: str) -> Column:
                     F.xxhash64(text_or_empty(F.col(text))).alias("text"))
 
 
-def _runs(length: int):
-    """Rows of (row, run) for every shingle of a text."""
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first in range(0, batch.num_rows, 500):
-                part = batch.slice(first, 500)
-                found = [shingle_set(body.as_buffer().to_pybytes(), length) for body in part.column(1)]
-                rows = pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found]))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(rows), pa.array(np.concatenate(found).view(np.int64))], ["row", "run"])
-    return split
-
-
-def _close_pairs(apart: DataFrame, texts: DataFrame, words: int, percent: int, stored) -> DataFrame:
-    """All pairs (a, b) of different classes in ``apart`` that can be similar enough.
-
-    With shingles ordered from rare to common, two sets that overlap enough
-    share one among the first of each: those that remain if as many are left out
-    as they must have in common, less one.  The smaller set must share more of
-    its own, so fewer of its shingles count.
+def _deviations(length: int, percent: int):
+    """How each text's shingle set differs from that of its pivot."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, other = None, np.array([], np.uint64)
+        for batch in (whole.slice(i, 500) for whole in batches for i in range(0, whole.num_rows, 500)):
+            sizes, differing = [], []
+            for pivot, own, text in zip(batch.column(1).to_pylist(), batch.column(2), batch.column(3)):
+                if pivot != last:
+                    last, other = pivot, shingle_set(text.as_buffer().to_pybytes(), length)
+                mine = shingle_set(own.as_buffer().to_pybytes(), length)
+                apart = np.setxor1d(mine, other, assume_unique=True)
+                common = (len(mine) + len(other) - len(apart)) // 2
+                sizes.append((len(mine), len(other), 100 * common < percent * (common + len(apart))))
+                differing.append(apart)
+            ends = np.cumsum([0, *map(len, differing)], dtype=np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), *(pa.array([s[i] for s in sizes], kind) for i, kind in enumerate(
+                    (pa.int64(), pa.int64(), pa.bool_()))),
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.uint64), *differing]).view(np.int64)))],
+                ["row", "pivot", "size", "pivot_size", "far", "differing"])
+    return compare
+
+
+def _close_pairs(untried: DataFrame, texts: DataFrame, words: int, percent: int, stored) -> DataFrame:
+    """All pairs (a, b) of rows that share a key, are of different classes and can be similar enough.
+
+    Sets of one key are compared by how they differ from a pivot, the member with
+    the most company.  Let b be the share of two sets' summed sizes that similar
+    ones may differ by.  Of two similar sets that are not one class, one is far
+    from the pivot, so it differs from it by more than its share.  The other then
+    has over half of its differences in common with it: what an edited copy has of
+    its own cannot bring the two together.  With differences ordered from rare to
+    common, two sets with k in common share one among all but the last k - 1 of
+    each.  Most of those are a text's own, so few pairs remain even in a large group.
     """
-    runs = texts.join(apart.select("row"), "row", "left_semi").select("row", "body").mapInArrow(
-        _runs(words), StructType([texts.schema["row"], StructField("run", LongType())]))
-    common = stored(runs.groupBy("run").agg(F.count("*").alias("others")).where("others > 1"), "common")
-    ordered = runs.join(common, "run").groupBy("row").agg(
-        F.array_sort(F.collect_list(F.struct("others", "run"))).alias("runs")).join(apart, "row")
-    # Shingles that no other set has come first, and are not in `runs`.
-    own = F.col("size") - F.size("runs")
-    count = lambda part, whole: F.col("size") - F.ceil(F.col("size") * part / whole - 1e-9) + 1
-    firsts = stored(ordered.select(
-        "row", "class", "size", (count(2 * percent, 100 + percent) - own).alias("few"),
-        F.posexplode(F.slice("runs", F.lit(1), F.greatest(count(percent, 100) - own, F.lit(0)).cast("int")))).select(
-        "row", "class", "size", (F.col("pos") < F.col("few")).alias("early"), F.col("col.run").alias("run")), "firsts")
-    # Sets of a run's largest class need not meet each other.  A run that many
-    # sets have is dealt out in parts.
-    largest = stored(firsts.groupBy("run", "class").agg(F.count("*").alias("members")).groupBy("run").agg(
-        F.max(F.struct("members", "class"))["class"].alias("largest"), F.count("*").alias("kinds"),
-        F.ceil(F.sum("members") / 1000).cast("int").alias("parts")).where("kinds > 1").drop("kinds"), "largest")
-    met = stored(firsts.join(largest, "run"), "met")
-    side = lambda x: [F.struct("row", "class", "size", "early").alias(x), "run"]
-    a = met.where("class != largest").select(*side("x"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-    b = met.select(*side("y"), F.pmod(F.xxhash64("row"), "parts").cast("int").alias("part"))
-    return a.join(b, ["run", "part"]).where("x.class != y.class").where(
-        100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size")).where(
-        "(x.early and x.size <= y.size) or (y.early and y.size <= x.size)").select(
-        F.least("x.row", "y.row").alias("a"), F.greatest("x.row", "y.row").alias("b")).distinct()
+    chosen = untried.groupBy("key").agg(F.max(F.struct("company", F.xxhash64("row"), "row"))["row"].alias("pivot"))
+    members = stored(untried.join(chosen, "key").select("row", "pivot", "class").distinct(), "members")
+    held = members.join(texts.select("row", F.col("body").alias("own")), "row").join(
+        texts.select(F.col("row").alias("pivot"), F.col("body").alias("other")), "pivot")
+    kind = texts.schema["row"].dataType
+    compared = stored(held.select("row", "pivot", "own", "other").mapInArrow(_deviations(words, percent), StructType([
+        StructField("row", kind), StructField("pivot", kind), StructField("size", LongType()), StructField("pivot_size", LongType()),
+        StructField("far", BooleanType()), StructField("differing", ArrayType(LongType()))])), "compared")
+
+    single = compared.select("row", "pivot", F.explode("differing").alias("difference"))
+    common = stored(single.groupBy("pivot", "difference").agg(F.count("*").alias("others")).where("others > 1"), "common")
+    ordered = single.join(common, ["pivot", "difference"]).groupBy("row", "pivot").agg(
+        F.array_sort(F.collect_list(F.struct("others", "difference"))).alias("shared"))
+    # Differences that no other set has come first, and are not in `shared`.
+    many, share = F.size("differing"), (100 - percent) / (100 + percent)
+    own = many - F.size("shared")
+    early = many - F.floor((many + share * (F.col("pivot_size") - F.col("size"))) / 2 - 1e-9) - own
+    late = F.when(F.col("far"), many - F.greatest(
+        F.lit(1), F.ceil(many - share * F.col("size") * (1 + 100 / percent) - 1e-9)) + 1 - own).otherwise(0)
+    firsts = stored(ordered.join(compared, ["row", "pivot"]).join(members, ["row", "pivot"]).select(
+        "row", "pivot", "class", "size", many.alias("many"), own.alias("own"), early.alias("early"), late.alias("late"),
+        F.posexplode(F.slice("shared", F.lit(1), F.greatest(early, late, F.lit(0)).cast("int"))).alias("place", "at")).select(
+        "pivot", F.col("at.difference").alias("difference"),
+        F.struct("row", "class", "size", "many", (F.col("many") - F.col("own") - F.col("place")).alias("left")).alias("set"),
+        (F.col("place") < F.col("early")).alias("early"), (F.col("place") < F.col("late")).alias("late")), "firsts")
+    # The rarest difference in common leaves enough behind it for all that must be.
+    needed = (F.col("x.many") + F.col("y.many") - share * (F.col("x.size") + F.col("y.size"))) / 2 - 1e-9
+    pairs = firsts.where("early").withColumnRenamed("set", "x").drop("early", "late").join(
+        firsts.where("late").withColumnRenamed("set", "y").drop("early", "late"), ["pivot", "difference"]).where(
+        "x.class != y.class").where(F.least("x.left", "y.left") >= needed).select(
+        F.least("x.row", "y.row").alias("a"), F.greatest("x.row", "y.row").alias("b"))
+    near_pivot = compared.where("not far and row != pivot").select(F.least("row", "pivot").alias("a"), F.greatest("row", "pivot").alias("b"))
+    return pairs.union(near_pivot).distinct()
 
 
 def _classes(docs: DataFrame, text: str, doc_id: str, words: int, percent: int, leaders: int) -> DataFrame:
@@ -191,7 +214,7 @@ def _classes(docs: DataFrame, text: str, doc_id: str, words: int, percent: int,
     links = classes = None
     untried = buckets.withColumn("class", F.col("row"))
     # Leaders join most of a large class at little cost; what they miss is
-    # found by shingles below.
+    # found by differences below.
     for turn in (1, 2):
         lots = [F.struct(F.xxhash64("row", F.lit(turn * leaders + k)), "row") for k in range(leaders)]
         lots[0] = F.struct("company", F.xxhash64("row"), "row")
@@ -220,9 +243,9 @@ def _classes(docs: DataFrame, text: str, doc_id: str, words: int, percent: int,
             "low < high").select("key"), "key")
         if not linked:
             break
-    apart = stored(untried.select("row", "class").distinct().join(size, "row"), "apart")
-    if not apart.isEmpty():
-        found = confirmed(_close_pairs(apart, texts, words, percent, stored), "rest")
+    untried = stored(untried, "untried")
+    if not untried.isEmpty():
+        found = confirmed(_close_pairs(untried, texts, words, percent, stored), "rest")
         if not found.isEmpty():
             classes = connected_components(found if links is None else links.unionByName(found))
 

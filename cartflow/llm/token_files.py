@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import io
 import os
+import string
 import struct
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,12 +24,21 @@ import pyarrow.fs as pafs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
+from cartflow.llm.text import texts_together
+from cartflow.llm.workers import share_file
+
 TOKENIZER_FILE = "word_bpe_49k.json"
 BLOCK = 4096
 #: smallest id, number of ids, number of exceptions, bit width
 HEAD = struct.Struct("<IHHB")
 FITTING = 0.9
-REMEMBERED = 1_000_000
+#: Marks that are a token of their own behind these characters.
+MARKS = frozenset(".,;:!?")
+PLAIN = frozenset(string.ascii_letters + string.digits)
+#: Bytes of words and ids that a worker remembers before it starts afresh, and
+#: what an entry takes besides.
+REMEMBERED = 120_000_000
+ENTRY = 200
 IDS_PER_BATCH = 2_000_000
 
 
@@ -116,38 +127,39 @@ def read_token_file(file) -> Iterator[tuple[object, int, np.ndarray]]:
 class WordEncoder:
     """Ids of texts by a ``tokenizers`` file whose tokens never span a space."""
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: bytes) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer = Tokenizer.from_buffer(definition)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {"": b""}
-        self.stems: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}
+        self.held = 0
+
+    def _ids(self, words: list[str]) -> dict[str, bytes]:
+        """A call costs more than many words, so they go to the tokenizer together."""
+        encoded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return {word: array("I", tokens.ids).tobytes() for word, tokens in zip(words, encoded)}
 
     def _learn(self, words: list[str]) -> None:
-        """The tokenizer lower-cases and cuts before a mark that follows a
-        letter, so words that differ in these share a stem."""
-        parts = []
-        for word in words:
-            mark = word[-1] if word[-1] in ".,;:!?" and word[-2:-1].isalnum() else ""
-            stem = word[:-1] if mark else word
-            parts.append((word, stem.lower() if stem.isascii() else stem, mark))
-        new = list({part for _, *pair in parts for part in pair if part}.difference(self.stems))
-        for stem, tokens in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.stems[stem] = np.array(tokens.ids, dtype=np.uint32).tobytes()
-        for word, stem, mark in parts:
-            self.known[word] = self.stems[stem] + (self.stems[mark] if mark else b"")
-
-    def encode(self, text: str, end: int) -> np.ndarray:
-        words = text.replace("\n", " ").split(" ")
-        if len(self.known) + len(self.stems) > REMEMBERED:
-            self.known, self.stems = {"": b""}, {}
-        self._learn(list(set(words).difference(self.known)))
-        return np.frombuffer(b"".join(map(self.known.__getitem__, words)) + struct.pack("<I", end), dtype=np.uint32)
-
-
-_built: dict[int, WordEncoder] = {}
+        """The tokenizer lower-cases and cuts before a mark that follows a plain
+        letter or digit, so words that differ in these share a stem.  Other
+        letters can change when lower-cased in a way that takes in the mark."""
+        cut = [word[:-1] if word[-1:] in MARKS and word[-2:-1] in PLAIN else word for word in words]
+        stems = [stem.lower() if stem.isascii() else stem for stem in cut]
+        ids, marks = self._ids(list(set(stems))), self._ids(list(MARKS))
+        for word, own, stem in zip(words, cut, stems):
+            self.known[word] = ids[stem] if own is word else ids[stem] + marks[word[-1]]
+        self.held += sum(map(len, words)) + ENTRY * len(words)
+
+    def encode(self, texts: list[str], end: int) -> list[np.ndarray]:
+        """The ids of each text, ``end`` last."""
+        split = [text.replace("\n", " ").split(" ") for text in texts]
+        if self.held > REMEMBERED:
+            self.known, self.held = {}, 0
+        self._learn(list(set().union(*split).difference(self.known)))
+        last = struct.pack("<I", end)
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)) + last, dtype=np.uint32) for words in split]
 
 
 def write_tokens(docs: DataFrame, folder: str, text: str = "text", doc_id: str = "doc_id",
@@ -166,27 +178,25 @@ def write_tokens(docs: DataFrame, folder: str, text: str = "text", doc_id: str =
     complete file.  ``folder`` must be reachable from all executors.
     """
     spark = docs.sparkSession
-    with open(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as file:
-        definition = spark.sparkContext.broadcast(file.read())
+    definition = share_file(spark, tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
     sorted_docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).repartitionByRange(
         F.col("doc_id").asc_nulls_first()).sortWithinPartitions(F.col("doc_id").asc_nulls_first(), "text")
     schema = "part int, file string, n_ids long, n_docs long"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if hash(definition) not in _built:
-            _built[hash(definition)] = WordEncoder(definition.value)
-        encoder, task = _built[hash(definition)], TaskContext.get()
+        encoder, task = definition.built(WordEncoder), TaskContext.get()
         store, base = pafs.FileSystem.from_uri(folder if ":" in folder else f"file://{folder}")
         name = f"part-{task.partitionId():06d}.ids"
         own = f"{base}/_writing-{name}-{task.taskAttemptId()}"
         writer = None
         for batch in batches:
-            for row in range(batch.num_rows):
+            for first, texts in texts_together(batch.column(1)):
                 if writer is None:
                     store.create_dir(base, recursive=True)
                     out = store.open_output_stream(own)
                     writer = TokenWriter(out)
-                writer.add(batch.column(0)[row].as_py(), encoder.encode(batch.column(1)[row].as_py() or "", end_id))
+                for row, ids in enumerate(encoder.encode(texts, end_id), first):
+                    writer.add(batch.column(0)[row].as_py(), ids)
         if writer is not None:
             writer.close(batch.schema.field(0).type)
             out.close()

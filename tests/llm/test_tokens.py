@@ -7,13 +7,15 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cartflow.llm.byte_bpe import PATTERN, RANKS_FILE, PerfectHash, decode_ids, encode_texts
 from cartflow.llm.token_files import TOKENIZER_FILE, pack_block, read_tokens, unpack_block, write_tokens
 
 PIECES = ["a", "the", "The", "'s", "'T", " ", "  ", "\n", "\t", "\r\n", "\xa0", "\x1c", "\x85", " ", "1", "23", "é",
-          "Éa", "ΟΔΟΣ", "한국", "\U0001f600", "...", ",", "!", "-", "<|endoftext|>", "ß", "́", "unseenword"]
+          "Éa", "ΟΔΟΣ", "한국", "\U0001f600", "...", ",", "!", "-", "<|endoftext|>", "ß", "́", "unseenword", "İ", "ŉ",
+          ".", ";", ":", "?"]
 
 
 @pytest.fixture(scope="module")
@@ -42,6 +44,19 @@ def test_byte_ids_are_those_of_the_library(docs, texts):
     assert decode_ids(encode_texts(docs.limit(0))).count() == 0
 
 
+def test_workers_keep_one_vocabulary(spark, docs):
+    """Ten jobs in one session do not add up in a worker."""
+    from cartflow.llm import workers
+
+    def kept(batches):
+        list(batches)
+        yield pa.RecordBatch.from_arrays([pa.array([len(workers._built)])], ["kept"])
+
+    for _ in range(10):
+        encode_texts(docs.limit(5)).count()
+    assert spark.range(4).select("id").mapInArrow(kept, "kept long").agg({"kept": "max"}).first()[0] <= 3
+
+
 def test_perfect_hash_is_minimal():
     keys = [b"key%d" % i for i in range(5000)]
     table = PerfectHash(keys)
