@@ -56,9 +56,15 @@ def positions(found: np.ndarray, size: int) -> Iterator[np.ndarray]:
         yield (mixed ^ mixed >> np.uint64(31)) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - size.bit_length() + 1)
 
 
+def holders(slots: np.ndarray, language: int) -> int:
+    """How many slots have the bit of a language."""
+    return np.count_nonzero(slots[:, language // 64] & np.uint64(1 << language % 64))
+
+
 class Filters(NamedTuple):
     """One Bloom filter for each language, stored by slot: bit l of a slot is
-    that of language l, so one look-up answers for all."""
+    that of language l, so one look-up answers for all.  A slot has a 64-bit
+    number for every 64 languages."""
 
     languages: tuple[str, ...]
     slots: np.ndarray
@@ -72,10 +78,10 @@ class Filters(NamedTuple):
         for piece in pieces(text):
             found = grams(piece)
             total += len(found)
-            masks = np.full(len(found), ~np.uint64(0))
+            masks = np.full((len(found), self.slots.shape[1]), ~np.uint64(0))
             for place in positions(found, len(self.slots)):
                 masks &= self.slots[place.astype(np.int64)]
-            yes += [np.count_nonzero(masks & np.uint64(1 << i)) for i in range(len(self.languages))]
+            yes += [holders(masks, i) for i in range(len(self.languages))]
         return np.clip((yes / max(total, 1) - self.false_yes) / (1 - self.false_yes), 0, 1)
 
 
@@ -85,15 +91,13 @@ def train_filters(docs: DataFrame, text: str = "text", language: str = "lang",
 
     Of each language about ``docs_per_language`` documents are read, chosen by
     a hash of ``key``, or all if there are fewer.  Rows without a text or a
-    language teach nothing.  At most 64 languages fit into a filter's slots.
+    language teach nothing.
     """
     labelled = docs.select(F.col(language).alias("lang"), F.col(text).alias("text"), F.col(key).alias("key")).where(
         "lang is not null and text is not null")
-    counts = {r.lang: r["count"] for r in labelled.groupBy("lang").count().orderBy("lang").limit(65).collect()}
-    if len(counts) > 64:
-        raise ValueError("more than 64 languages")
+    counts = {r.lang: r["count"] for r in labelled.groupBy("lang").count().orderBy("lang").collect()}
     if not counts:
-        return Filters((), np.zeros(1, np.uint64), np.zeros(0))
+        return Filters((), np.zeros((1, 1), np.uint64), np.zeros(0))
     share = F.lit(0.0)
     for name, count in counts.items():
         share = F.when(F.col("lang") == name, F.lit(docs_per_language / count)).otherwise(share)
@@ -119,15 +123,15 @@ def _build(every: DataFrame, languages: tuple[str, ...]) -> Filters:
     every.write.parquet(folder)
     every = every.sparkSession.read.parquet(folder)
     total = every.groupBy("lang").agg(F.sum("often").alias("total"))
-    # At most 1 / RARE rows for each of at most 64 languages.
+    # At most 1 / RARE rows for each language.
     kept = every.join(total, "lang").where(F.col("often") >= RARE * F.col("total")).select("lang", "gram").toPandas()
     size = 1 << max(10, int(8 * max(1, kept.groupby("lang").size().max() if len(kept) else 1)).bit_length())
-    slots = np.zeros(size, dtype=np.uint64)
+    slots = np.zeros((size, -(-len(languages) // 64)), dtype=np.uint64)
     for i, name in enumerate(languages):
         own = kept.gram[kept.lang == name].to_numpy(dtype=np.int64).view(np.uint64)
         for place in positions(own, size):
-            slots[place.astype(np.int64)] |= np.uint64(1 << i)
-    full = np.array([np.count_nonzero(slots & np.uint64(1 << i)) / size for i in range(len(languages))])
+            slots[place.astype(np.int64), i // 64] |= np.uint64(1 << i % 64)
+    full = np.array([holders(slots, i) / size for i in range(len(languages))])
     return Filters(languages, slots, full ** HASHES)
 
 

@@ -138,6 +138,17 @@ def test_languages_of_held_out_texts(spark):
     assert {r.language for r in identify(odd, train_filters(docs.limit(0))).collect()} == {"und"}
 
 
+def test_more_languages_than_bits_in_a_number(spark):
+    # Made-up languages, each with six syllables of its own.
+    rng = random.Random(12)
+    syllables = {f"l{k:02}": ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=4)) for _ in range(6)] for k in range(70)}
+    rows = [(i, " ".join("".join(rng.choices(syllables[name], k=2)) for _ in range(40)), name)
+            for i, name in enumerate([*syllables] * 12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = identify(docs.where("doc_id >= 700"), train_filters(docs.where("doc_id < 700"))).collect()
+    assert len(found) == 140 and all(r.language == r.doc["lang"] for r in found)
+
+
 def test_pipeline_keeps_clean_documents(spark, sf0001):
     pipeline = pytest.importorskip("corpus_pipeline")
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
