@@ -6,18 +6,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartflow.functions.text import utf8_text
+from cartflow.functions.timeparts import utc_date
 
 
 def cohorts(events: DataFrame) -> DataFrame:
     """Users by the week of their first event, and how many are seen in each later week.
 
-    ``events`` has ``user_id`` and ``timestamp``; weeks start on Monday in the
-    session's time zone.  Every cohort has a row for each week up to the last one
+    ``events`` has ``user_id`` and ``timestamp``; weeks start on Monday,
+    00:00 UTC.  Every cohort has a row for each week up to the last one
     with an event, also those in which none of its users came back.  Events are
     reduced to one row for each user and week before anything else.
     """
     weeks = events.where(F.col("user_id").isNotNull()).select(
-        "user_id", F.date_trunc("week", "timestamp").cast("date").alias("week")).distinct()
+        "user_id", F.trunc(utc_date("timestamp"), "week").alias("week")).distinct()
     first = F.min("week").over(Window.partitionBy("user_id"))
     seen = weeks.withColumn("cohort_week", first).groupBy("cohort_week", "week").agg(F.count(F.lit(1)).alias("active_users"))
     # From here on there is a row for two weeks at most.

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from cartflow.functions.timeparts import utc_date
 from cartflow.operators import baskets, visits
 from cartflow.plans.inputs import cart_events, cart_records
 from cartflow.plans.reference_sql import with_events
@@ -29,7 +29,7 @@ def weekly_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 def rising_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day the ten products whose carts rose most above the week before."""
     events = cart_events(spark, data_dir, keep=["timestamp"], dedup=True, core=True)
-    carts = baskets.carts(events.withColumn("user_id", F.to_date("timestamp"))).withColumnRenamed("user_id", "day")
+    carts = baskets.carts(events.withColumn("user_id", utc_date("timestamp"))).withColumnRenamed("user_id", "day")
     return visits.rising(_stored(carts, "daily-carts"))
 
 
