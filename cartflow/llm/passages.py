@@ -16,10 +16,16 @@ from cartflow.session import fresh_dir
 #: chosen, by smallest hash and so alike in all documents.
 SEED = 8
 SPREAD = 16
+#: Words around a seed that travel with it.  With one word changed, the part of
+#: a passage without a shared seed is no longer than this.
+REACH = 2 * (SEED + SPREAD)
+#: Where texts differ, at most this many words are skipped, up to the next EQUAL
+#: words that they share.
+SKIP = 8
+EQUAL = 3
 #: What a word skipped in either text costs, in matched words.
 GAP = 0.25
-#: Matched words make up this share of a passage at least.  One changed word
-#: hides up to SEED + SPREAD others, as no seed covers it.
+#: Matched words make up this share of a passage at least.
 ALIKE = 0.5
 
 
@@ -43,42 +49,83 @@ def numbered(runs: np.ndarray) -> np.ndarray:
     return number
 
 
-def _find_seeds(with_words: bool):
-    """Rows of (seed, document[, number, place, the words up to the next seed])."""
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first in range(0, batch.num_rows, 500):
-                part = batch.slice(first, 500)
-                found, numbers, places, follow, counts = [], [], [], [], []
-                for body in part.column(1):
-                    words = word_hashes(body.as_buffer().to_pybytes()) if body.is_valid else np.array([], np.uint64)
-                    at = seeds(words)
-                    counts.append(len(at))
-                    found.append(windows(words, SEED)[at])
-                    if with_words:
-                        numbers.append(numbered(found[-1]))
-                        places.append(at)
-                        short, ends = (words >> np.uint64(48)).astype(np.uint16), [*at[1:].tolist(), len(words)]
-                        follow += [short[a:b].tobytes() for a, b in zip(at.tolist(), ends)]
-                columns = [pa.array(np.concatenate(found).view(np.int64)),
-                           part.column(0).take(pa.array(np.repeat(np.arange(part.num_rows), counts)))]
-                if with_words:
-                    columns += [pa.array(np.concatenate(numbers)), pa.array(np.concatenate(places).astype(np.int32)), pa.array(follow, pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, ["seed", "doc", "number", "place", "follow"][:len(columns)])
-    return find
-
-
-def aligned(a: bytes, b: bytes) -> int:
-    """Words that two short runs have in common in the same order."""
-    if a == b:
-        return len(a) // 2
-    x, y = np.frombuffer(a, np.uint16).tolist(), np.frombuffer(b, np.uint16).tolist()
-    row = [0] * (len(y) + 1)
-    for word in x:
-        corner = 0
-        for j, other in enumerate(y, 1):
-            corner, row[j] = row[j], corner + 1 if word == other else max(row[j], row[j - 1])
-    return row[-1]
+def _find_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of (doc, version, seed, number, place) from rows of (doc, version, body)."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, 500):
+            part = batch.slice(first, 500)
+            found, numbers, places = [], [], []
+            for body in part.column(2):
+                words = word_hashes(body.as_buffer().to_pybytes())
+                places.append(seeds(words))
+                found.append(windows(words, SEED)[places[-1]])
+                numbers.append(numbered(found[-1]))
+            row = pa.array(np.repeat(np.arange(part.num_rows), [len(at) for at in places]))
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0).take(row), part.column(1).take(row), pa.array(np.concatenate(found).view(np.int64)),
+                 pa.array(np.concatenate(numbers)), pa.array(np.concatenate(places).astype(np.int32))],
+                ["doc", "version", "seed", "number", "place"])
+
+
+HITS = pa.schema([("doc", pa.int64()), ("low", pa.int64()), ("seed", pa.int64()), ("number", pa.int32()),
+                  ("place", pa.int32()), ("before", pa.binary()), ("follow", pa.binary())])
+
+
+def _words_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give shared seeds the words around them, as 16-bit hashes.
+
+    ``follow`` starts with the seed; ``before`` starts with the word next to it
+    and goes backwards.  The first document with a seed keeps all words within
+    reach.  Others keep those up to the next seed that they share with the same
+    document, and nothing before a seed that follows such a one.
+    """
+    out: list[tuple] = []
+
+    def rows() -> pa.RecordBatch:
+        made = pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), HITS)], schema=HITS)
+        out.clear()
+        return made
+
+    for batch in batches:
+        for doc, body, hits in zip(batch.column(0), batch.column(1), batch.column(2)):
+            doc, short = doc.as_py(), (word_hashes(body.as_buffer().to_pybytes()) >> np.uint64(48)).astype(np.uint16)
+            ahead, behind = short.tobytes(), short[::-1].tobytes()
+            places, found, numbers, lows = (hits.values.field(i).to_pylist() for i in range(4))
+            ends, following = [0] * len(places), {}
+            for i in range(len(places) - 1, -1, -1):
+                ends[i] = min(following.get(lows[i], len(short)), places[i] + SEED + REACH)
+                following[lows[i]] = places[i]
+            passed: dict[int, int] = {}
+            for place, seed, number, low, end in zip(places, found, numbers, lows, ends):
+                if low == doc:
+                    end = place + SEED + REACH
+                reach = REACH if low == doc or place - passed.get(low, -REACH - 1) > REACH else 0
+                passed[low] = place
+                back = 2 * (len(short) - place)
+                out.append((doc, low, seed, number, place, behind[back:back + 2 * reach], ahead[2 * place:2 * end]))
+                if len(out) >= 50_000:
+                    yield rows()
+    if out:
+        yield rows()
+
+
+def common_start(a: bytes, b: bytes) -> tuple[int, int, int]:
+    """Words that two runs share from their starts on, and how far they reach in each."""
+    if b.startswith(a):
+        return (len(a) // 2,) * 3
+    x, y = memoryview(a).cast("H").tolist(), memoryview(b).cast("H").tolist()
+    i = j = words = 0
+    while True:
+        while i < len(x) and j < len(y) and x[i] == y[j]:
+            i, j, words = i + 1, j + 1, words + 1
+        for skipped in range(1, SKIP + 1):
+            again = next((k for k in range(skipped + 1) if i + k + EQUAL <= len(x)
+                          and x[i + k:i + k + EQUAL] == y[j + skipped - k:j + skipped - k + EQUAL]), None)
+            if again is not None:
+                i, j = i + again, j + skipped - again
+                break
+        else:
+            return words, i, j
 
 
 def chains(matches: list[tuple[int, int, int]]) -> list[list[int]]:
@@ -163,10 +210,14 @@ def _passages(least: int):
     def spans(links: Iterator[tuple]) -> Iterator[tuple]:
         """Stretches of one document that chains with other documents cover."""
         for other, group in groupby(links, key=lambda link: link[1]):
-            own = [(p, q, aligned(a, b)) for _, _, p, q, a, b in group]
+            own, before = [], {}
+            for _, _, p, q, follow, other_follow, *sides in group:
+                own.append((p, q, common_start(follow, other_follow)[0]))
+                before[p, q] = sides
             for chain in chains(own):
                 for start, end, words, place in dense_parts(chain, own, 1):
-                    yield start, end, words, other, place
+                    more, back, other_back = common_start(*before[start, place])
+                    yield start - back, end, words + more, other, place - other_back
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
@@ -176,13 +227,13 @@ def _passages(least: int):
             return pa.RecordBatch.from_pylist([dict(zip(RESULT.names, row)) for row in out], schema=RESULT)
 
         for doc, links in groupby(rows, key=lambda row: row[0]):
-            # Stretches without room for a seed between them are one passage,
-            # also if each was first seen in a document of its own.
-            # Only then must they be long enough.
+            # Stretches with less than a seed between them are one passage, also
+            # if each was first seen in a document of its own.  Only then must
+            # they be long enough.
             joined: list[list[tuple]] = []
             reached = 0
             for piece in sorted(spans(links)):
-                if joined and piece[0] < reached + SPREAD:
+                if joined and piece[0] < reached + SEED:
                     joined[-1].append(piece)
                     reached = max(reached, piece[1])
                 else:
@@ -205,24 +256,22 @@ RESULT = pa.schema([("doc_id", pa.int64()), ("first_word", pa.int64()), ("end_wo
 
 
 def repeated_passages(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", min_words: int = 50) -> DataFrame:
-    """Passages of about ``min_words`` words or more that an earlier document has.
+    """Passages of ``min_words`` words or more that an earlier document has.
 
     Returns a row per passage: ``doc_id``, its words ``first_word`` up to
     ``end_word``, how many of them match, and the document ``other_id`` that
     has most of it, from ``other_first_word``.  The earlier document (smaller
     id) is not reported itself, so cutting all passages leaves one copy.  Some
-    words may differ, be missing or added.  A passage is measured from its
-    first seed, up to 15 words behind its true start, and the bound is lowered
-    by as much, so passages of fewer equal words are reported too.  Its parts may
-    first stand in different texts.
+    words may differ, be missing or added: a tenth of ``min_words`` need not
+    match.  Parts of a passage may first stand in different texts.
 
     Ids are whole numbers.  Rows without an id or a text have no passages;
     rows that repeat an id are one document.
 
     Every occurrence of a seed is joined with one occurrence in the first
     document that has it, so a passage that a third of all documents share costs one row for
-    each of them.  The words behind each seed travel along as 16-bit hashes,
-    so chains are aligned without fetching the texts again.
+    each of them.  The words around shared seeds travel along as 16-bit hashes,
+    so passages are followed to their true ends on both sides.
     """
     spark, work = docs.sparkSession, fresh_dir(docs.sparkSession, "passages")
 
@@ -230,23 +279,30 @@ def repeated_passages(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
         df.write.parquet(f"{work}/{name}")
         return spark.read.parquet(f"{work}/{name}")
 
+    # The version tells apart the texts of rows that repeat an id.
     bodies = docs.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).cast("string").alias("body")).where(
-        "doc is not null")
-    shared = stored(bodies.mapInArrow(_find_seeds(False), "seed long, doc long").groupBy("seed").agg(
-        F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high").select("seed", "low"), "shared")
-    hits = stored(bodies.mapInArrow(_find_seeds(True), "seed long, doc long, number int, place int, follow binary").join(
-        shared, "seed"), "hits")
+        "doc is not null and body is not null").select("doc", F.xxhash64("body").alias("version"), "body")
+    found = stored(bodies.mapInArrow(_find_seeds, "doc long, version long, seed long, number int, place int"), "seeds")
+    shared = stored(found.groupBy("seed").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where(
+        "low < high").select("seed", "low"), "shared")
+    by_text = found.join(shared, "seed").groupBy("doc", "version").agg(
+        F.array_sort(F.collect_set(F.struct("place", "seed", "number", "low"))).alias("hits"))
+    hits = stored(bodies.join(by_text, ["doc", "version"]).select("doc", "body", "hits").mapInArrow(
+        _words_around, "doc long, low long, seed long, number int, place int, before binary, follow binary"), "hits")
     first = stored(hits.where("doc = low").groupBy("seed", "number").agg(
-        F.min(F.struct("place", "follow")).alias("first")).select(
-        "seed", "number", F.col("first.place").alias("other_place"), F.col("first.follow").alias("other_follow")), "first")
+        F.min(F.struct("place", "before", "follow")).alias("first")).select("seed", "number", "first.*").toDF(
+        "seed", "number", "other_place", "other_before", "other_follow"), "first")
     # Occurrences beyond those of the first document match its last one.  Stored,
     # so that the join can split a seed that very many occurrences have.
     last = stored(first.groupBy("seed").agg(F.max("number").alias("last")), "last")
     later = hits.where("doc != low")
     later = later.where("number = 0").unionByName(later.where("number > 0").join(last, "seed").withColumn(
         "number", F.least("number", "last")).drop("last"))
+    # Of the first document's words, only those that can match go on.
     links = later.join(first, ["seed", "number"]).select(
-        "doc", F.col("low").alias("other"), "place", "other_place", "follow", "other_follow")
+        "doc", F.col("low").alias("other"), "place", "other_place", "follow",
+        F.expr(f"substring(other_follow, 1, length(follow) + {2 * SKIP})").alias("other_follow"), "before",
+        F.expr("if(length(before) = 0, before, other_before)").alias("other_before"))
     return links.repartition("doc").sortWithinPartitions("doc", "other", "place").mapInArrow(
-        _passages(min_words - SPREAD + 1), "doc_id long, first_word long, end_word long, matched_words long, "
+        _passages(min_words - min_words // 10), "doc_id long, first_word long, end_word long, matched_words long, "
         "other_id long, other_first_word long")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cartflow.llm.components import connected_components
 from cartflow.llm.language import identify, train_filters
 from cartflow.llm.near import drop_near_duplicates, near_duplicates
-from cartflow.llm.passages import SEED, SPREAD, dense_parts, repeated_passages
+from cartflow.llm.passages import dense_parts, repeated_passages
 
 SCHEMA = "doc_id long, text string, size string"
 
@@ -107,8 +107,7 @@ def test_passage_whose_parts_are_first_seen_in_several_texts(spark):
                  *((i + k, " ".join(prose(rng, 60) + start + middle + end + prose(rng, 60)), "s") for k in (1, 2))]
     found = repeated_passages(spark.createDataFrame(rows, SCHEMA)).where("doc_id % 3 = 2").collect()
     assert sorted(r.doc_id for r in found) == list(range(2, 60, 3))
-    # Matches end at a seed, which can stand a seed and a spread before the true end.
-    assert all(60 <= r.first_word < 76 and 136 - SEED - SPREAD < r.end_word <= 136 for r in found)
+    assert all((r.first_word, r.end_word) == (60, 136) for r in found)
 
 
 def test_every_copy_within_a_document_is_found(spark):
@@ -118,9 +117,53 @@ def test_every_copy_within_a_document_is_found(spark):
         (1, " ".join(prose(rng, 50) + shared), "s"),
         (2, " ".join(shared + prose(rng, 100) + shared + prose(rng, 100) + shared), "s")], SCHEMA)
     found = sorted((r.first_word, r.end_word) for r in repeated_passages(docs).where("doc_id = 2").collect())
-    assert len(found) == 3
-    assert all(180 * i <= start < 180 * i + 16 and 180 * i + 80 - SEED - SPREAD < end <= 180 * i + 80
-               for i, (start, end) in enumerate(found))
+    assert found == [(0, 80), (180, 260), (360, 440)]
+
+
+def test_passages_with_a_changed_word_at_any_place(spark):
+    rng = random.Random(14)
+    rows, expected = [], set()
+    for place in range(50):
+        for size in (50, 40):
+            passage = prose(rng, size)
+            changed = passage[:place] + ["changed"] + passage[place + 1:] if place < size else passage
+            first = len(rows)
+            rows += [(first, " ".join(prose(rng, 70) + passage + prose(rng, place)), "s"),
+                     (first + 1, " ".join(prose(rng, place) + changed + prose(rng, 70)), "s")]
+            if size == 50:
+                expected.add((first + 1, first))
+    found = repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {(r.doc_id, r.other_id) for r in found} == expected and len(found) == 50
+    assert all(r.matched_words >= 47 for r in found)
+
+
+def test_passages_equal_those_of_all_runs_of_words(spark):
+    # Texts put together from a few equal stretches, so that many repeat at odd places.
+    rng = random.Random(15)
+    stretches = [prose(rng, rng.choice([20, 30, 60, 90])) for _ in range(25)]
+    texts = [[w for _ in range(rng.randint(1, 4)) for w in (rng.choice(stretches) if rng.random() < 0.4 else prose(rng, 40))]
+             for _ in range(120)]
+    seen, expected = set(), set()
+    for i, words in enumerate(texts):
+        own = runs(words, 50) if len(words) >= 50 else set()
+        if own & seen:
+            expected.add(i)
+        seen |= own
+    docs = spark.createDataFrame([(i, " ".join(words), "s") for i, words in enumerate(texts)], SCHEMA)
+    found = repeated_passages(docs).collect()
+    assert expected <= {r.doc_id for r in found}
+    # Whatever else is found consists of parts that earlier texts have.
+    for r in found:
+        before = set().union(*(runs(words, 8) for words in texts[:r.doc_id]))
+        own = texts[r.doc_id][r.first_word:r.end_word]
+        assert len(own) >= 45 and sum(run in before for run in runs(own, 8)) >= len(own) / 2
+
+
+def test_passages_with_clashing_columns_and_repeated_ids(spark):
+    shared = prose(random.Random(16), 60)
+    docs = spark.createDataFrame([(1, " ".join(shared), 0, 0, 0), (2, " ".join(shared), 0, 0, 0), (2, " ".join(shared), 0, 0, 0),
+                                  (2, "", 0, 0, 0), (3, None, 0, 0, 0)], "doc_id long, text string, seed int, doc int, low int")
+    assert {(r.doc_id, r.first_word, r.end_word, r.other_id) for r in repeated_passages(docs).collect()} == {(2, 0, 60, 1)}
 
 
 def test_languages_of_held_out_texts(spark):
