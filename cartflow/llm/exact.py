@@ -57,9 +57,9 @@ def mark_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     of rows that repeat an id exactly one stays.
 
     Rows are numbered and written once; the number is the locator by which the
-    state points at a content.  Wherever a digest was hit again, the full
-    texts are compared.  Copies are merged before that comparison's shuffle,
-    so a group may hold any share of the rows.  Different texts under one
+    state points at a content.  Only where a digest was hit again are full
+    texts compared.  Copies are merged before that comparison's shuffle, so a
+    group may hold any share of the rows.  Different texts under one
     digest are grouped anew by their whole text.
     """
     spark, work = docs.sparkSession, fresh_dir(docs.sparkSession, "exact-dedup")
@@ -71,11 +71,12 @@ def mark_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     first = remember_first(spark, f"{work}/rows", rows.select("doc_id", "digest", "locator").schema,
                            f"{work}/state")
 
-    rows.select("digest", body.alias("body")).groupBy("digest").agg(
+    rows.select("digest", "locator", "doc").join(first, "digest").write.parquet(f"{work}/marked")
+    marked = spark.read.parquet(f"{work}/marked")
+    marked.where("group_size > 1").select("digest", body.alias("body")).groupBy("digest").agg(
         F.min("body").alias("low"), F.max("body").alias("high")).where("low < high").select(
         "digest").write.parquet(f"{work}/clashes")
     clashes = spark.read.parquet(f"{work}/clashes")
-    marked = rows.select("digest", "locator", "doc").join(first, "digest")
     columns = ["doc", "digest", "keep_id", "group_size",
                (F.col("locator") == F.col("keep_locator")).alias("kept")]
     if clashes.isEmpty():

@@ -31,7 +31,8 @@ RULES = (
     Rule("short_words", "word_chars", "n_words", at_least=2.5),
     Rule("long_words", "word_chars", "n_words", at_most=12.0),
     Rule("symbols", "n_symbols", "n_words", at_most=0.1),
-    Rule("stop_words", "n_stop_words", at_least=2),
+    # A tenth and more of running prose; lists and keyword dumps have hardly any.
+    Rule("stop_words", "n_stop_words", "n_words", at_least=0.03),
     Rule("repeated_lines", "n_dup_lines", "n_lines", at_most=0.5),
 )
 
@@ -72,7 +73,7 @@ def score_quality(docs: DataFrame, text: str = "text",
 
     ``n_words``, ``word_chars`` (code points in words), ``n_symbols``
     (``#*$%&|<>``), ``n_lines`` (lines with a word), ``n_dup_lines`` (those
-    equal to an earlier line), ``n_stop_words`` (different stop words) and
+    equal to an earlier line), ``n_stop_words`` (repeats counted) and
     ``n_repeat_words`` (words inside a three-word window that occurs twice or
     more, its first occurrence included), then ``base_failed``,
     ``broken_rules`` and ``kept``.
@@ -100,8 +101,8 @@ def score_quality(docs: DataFrame, text: str = "text",
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.size(F.array_intersect(F.split(F.lower(F.array_join("words", " ")), " "),
-                                 F.array(*map(F.lit, STOP_WORDS)))).alias("n_stop_words"),
+        F.size(F.filter(F.split(F.lower(F.array_join("words", " ")), " "),
+                        lambda word: word.isin(*STOP_WORDS))).alias("n_stop_words"),
         F.sort_array(windows).alias("windows"))
     # Equal windows are neighbours once sorted.
     repeated = F.filter("windows", lambda w, k: (

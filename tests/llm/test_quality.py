@@ -48,3 +48,10 @@ def test_verdicts_and_columns(spark):
     strict = (Rule("few_words", "n_words", at_least=10_000),)
     assert keep_good(docs, rules=strict).count() == 0
     assert keep_good(docs.limit(0)).count() == 0
+
+
+def test_texts_with_hardly_any_stop_words_fail(spark):
+    terms = " ".join(f"term{i}" for i in range(96))
+    docs = spark.createDataFrame([(1, terms + " the of the"), (2, terms + " The OF"), (3, terms)], "doc_id long, text string")
+    found = {r.doc["doc_id"]: (r.n_stop_words, r.broken_rules) for r in score_quality(docs).collect()}
+    assert found == {1: (3, []), 2: (2, ["stop_words"]), 3: (0, ["stop_words"])}
