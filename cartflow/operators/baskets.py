@@ -108,3 +108,53 @@ def rfm_scores(events: DataFrame) -> DataFrame:
 
     return users.select("user_id", "last_seen", "sessions", "cart_amount", score("last_seen", "recency"),
                         score("sessions", "frequency"), score("cart_amount", "monetary"))
+
+
+def _by_popularity(baskets: DataFrame) -> DataFrame:
+    """``product_id`` and its ``place`` by carts, then id, counted in ordered blocks."""
+    spark, path = baskets.sparkSession, fresh_dir(baskets.sparkSession, "popularity")
+    order = [F.desc("carts"), F.asc("product_id")]
+    baskets.select(F.explode("ids").alias("product_id")).groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("carts")).repartitionByRange(*order).withColumn("block", F.spark_partition_id()).write.parquet(path)
+    products = spark.read.parquet(path)
+    before = products.groupBy("block").agg(F.count(F.lit(1)).alias("size")).select("block", F.coalesce(F.sum("size").over(
+        Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"))
+    return products.join(before, "block").select("product_id", (F.col("before") + F.row_number().over(
+        Window.partitionBy("block").orderBy(*order))).alias("place"))
+
+
+def backtest(past: DataFrame, later: DataFrame, n: int = 10) -> DataFrame:
+    """How many products that users first carted later were recommended to them before.
+
+    Both take :func:`carts`.  For each user with carts in both: ``new_products``,
+    ``recommended`` (see :func:`recommendations`), ``hits`` among them, and
+    ``popular_hits``, the hits of the ``n`` products in most past carts that the
+    user had not carted.  A product is among those if at most ``n`` products stand
+    up to its place once the user's own are left out, so no list is made for each user.
+    """
+    spark, work = past.sparkSession, fresh_dir(past.sparkSession, "backtest")
+
+    def carted(baskets: DataFrame) -> DataFrame:
+        return baskets.where(F.col("user_id").isNotNull()).select("user_id", F.explode("ids").alias("product_id")).distinct()
+
+    def counted(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("user_id").agg(F.count(F.lit(1)).alias(name))
+
+    # A product is the user's own if it was carted before, and new if only later.
+    carted(past).select("*", F.lit(True).alias("own")).union(carted(later).select("*", F.lit(False))).groupBy("user_id", "product_id").agg(
+        F.max("own").alias("own"), F.min("own").alias("only_past")).write.parquet(f"{work}/products")
+    products = spark.read.parquet(f"{work}/products")
+    recommendations(past, n).select("user_id", "product_id").write.parquet(f"{work}/recommended")
+    recommended = spark.read.parquet(f"{work}/recommended")
+
+    users = products.groupBy("user_id").agg(
+        F.count_if("own").alias("owned"), F.count_if(~F.col("only_past")).alias("carted_later"),
+        F.count_if(~F.col("own")).alias("new_products")).where("owned > 0 and carted_later > 0").select("user_id", "new_products")
+    new = products.where(~F.col("own")).select("user_id", "product_id")
+    earlier = Window.partitionBy("user_id").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    popular = products.join(_by_popularity(past), "product_id").withColumn(
+        "own_before", F.coalesce(F.count_if("own").over(earlier), F.lit(0))).where(~F.col("own") & (F.col("place") - F.col("own_before") <= n))
+    out = users
+    for rows, name in ((recommended, "recommended"), (recommended.join(new, ["user_id", "product_id"]), "hits"), (popular, "popular_hits")):
+        out = out.join(counted(rows, name), "user_id", "left")
+    return out.select("user_id", "new_products", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("recommended", "hits", "popular_hits")))

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from cartflow.functions.text import utf8_text
 from cartflow.functions.timeparts import utc_date
+from cartflow.operators.components import connected_components
+from cartflow.session import fresh_dir
 
 
 def cohorts(events: DataFrame) -> DataFrame:
@@ -71,3 +73,26 @@ def recovered_users(events: DataFrame) -> DataFrame:
         "topic", "partition", "offset", (F.col("event_index") + 1).alias("place"), "session_id",
         F.coalesce(key, "by_session").alias("user_id"),
         F.when(key.isNotNull(), "key").when(F.col("by_session").isNotNull(), "session").otherwise("none").alias("found_by"))
+
+
+def linked_users(events: DataFrame) -> DataFrame:
+    """The person behind each user id: ids that share a session, directly or through others, are one.
+
+    Returns ``user_id``, ``person_id`` (the person's least id), and the number of
+    ``ids`` and ``sessions`` of that person.  Null and empty session ids link
+    nothing.  Each id is linked to the least one of its session only, so a session
+    with many ids gives no more links than ids.
+    """
+    spark, path = events.sparkSession, fresh_dir(events.sparkSession, "user-sessions")
+    events.where(F.col("user_id").isNotNull()).select(
+        "user_id", F.when(F.col("session_id") != "", F.col("session_id")).alias("session_id")).distinct().write.parquet(path)
+    seen = spark.read.parquet(path)
+    sessions = seen.where(F.col("session_id").isNotNull()).groupBy("session_id").agg(F.min("user_id").alias("first"))
+    links = seen.join(sessions, "session_id").where("user_id != first").select(F.col("user_id").alias("a"), F.col("first").alias("b"))
+    persons = seen.select("user_id").distinct().join(
+        connected_components(links).withColumnRenamed("node", "user_id"), "user_id", "left").select(
+        "user_id", F.coalesce("component", "user_id").alias("person_id"))
+    # All ids of a session belong to one person, so its least id tells whose it is.
+    totals = persons.join(sessions.groupBy(F.col("first").alias("user_id")).agg(F.count(F.lit(1)).alias("n")), "user_id", "left").groupBy(
+        "person_id").agg(F.count(F.lit(1)).alias("ids"), F.coalesce(F.sum("n"), F.lit(0)).alias("sessions"))
+    return persons.join(totals, "person_id").select("user_id", "person_id", "ids", "sessions")

@@ -7,10 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from cartflow.functions.timeparts import utc_date
 from cartflow.operators import baskets, visits
 from cartflow.plans.inputs import cart_events, cart_records
-from cartflow.plans.reference_sql import with_events
+from cartflow.plans.reference_sql import NUMBER, with_events
 from cartflow.session import fresh_dir
-from cartflow.sources.envelope import POSITION
+from cartflow.sources.envelope import POSITION, envelope_stream
 from cartflow.sources.events import parse_events
+from cartflow.sources.tables import table_path
+from cartflow.streaming.archive import DailyArchive
+from cartflow.streaming.left_carts import LeftCarts
+from cartflow.streaming.runner import run_until_done
 
 
 def _stored(rows: DataFrame, name: str) -> DataFrame:
@@ -41,6 +45,27 @@ def recover_null_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.recovered_users(_stored(events, "named-events"))
 
 
+def linked_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user ids that belong to one person because they share sessions."""
+    return visits.linked_users(cart_events(spark, data_dir, keep=[], core=True))
+
+
+def left_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Filled carts left untouched for an hour, and when their users came back."""
+    out = fresh_dir(spark, "left-carts")
+    job = LeftCarts(f"{out}/tables")
+    run_until_done(envelope_stream(spark, table_path(data_dir, "cart_messages")), job, f"{out}/checkpoint")
+    return job.read(spark)
+
+
+def daily_cart_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What an archive of cart events by day holds of each day and topic."""
+    out = fresh_dir(spark, "cart-archive")
+    job = DailyArchive(f"{out}/tables", run="archive")
+    run_until_done(envelope_stream(spark, table_path(data_dir, "cart_messages")), job, f"{out}/checkpoint")
+    return job.contents(spark)
+
+
 _ONCE = """,
 once AS (SELECT DISTINCT ON (topic, "partition", "offset", event_index) * FROM ev)"""
 
@@ -77,3 +102,18 @@ SELECT topic, "partition", "offset", CAST(event_index + 1 AS INTEGER) AS place,
        coalesce(by_key, by_session) AS user_id,
        CASE WHEN by_key IS NOT NULL THEN 'key' WHEN by_session IS NOT NULL THEN 'session' ELSE 'none' END AS found_by
 FROM once JOIN keys USING (rec_id) LEFT JOIN named USING (session_id) WHERE user_id IS NULL""")
+
+DAILY_CART_ARCHIVE_SQL = with_events(_ONCE + """,
+per AS (SELECT DISTINCT ON (topic, "partition", "offset") topic, CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS day,
+               len(evs) AS n FROM msgs)
+SELECT day, topic, count(*) AS records, CAST(sum(n) AS BIGINT) AS events, count(*) FILTER (n = 0) AS quarantined
+FROM per GROUP BY 1, 2""")
+
+LEFT_CARTS_SQL = with_events(_ONCE + """,
+held AS (SELECT *, lead("timestamp") OVER (PARTITION BY user_id ORDER BY "timestamp", topic, "partition", "offset", event_index)
+                   AS returned_at,
+                len(list_distinct(list_transform(products, lambda p: json_extract_string(p, '$.id')))) AS n
+         FROM once WHERE user_id IS NOT NULL)
+SELECT user_id, "timestamp" AS left_at, session_id, CAST(n AS BIGINT) AS products,
+       """ + NUMBER.format(t="cart_amount_text") + """ AS cart_amount, returned_at
+FROM held WHERE n > 0 AND coalesce(returned_at, (SELECT max("timestamp") FROM cart_messages)) >= "timestamp" + INTERVAL 1 HOUR""")

@@ -138,6 +138,13 @@ def parse_events_with_corrupt(records: DataFrame,
         F.when(F.col("event").isNull(), F.col("_text")).alias("corrupt_record"))
 
 
+def event_texts(text: Column) -> Column:
+    """Every event of a message as JSON text with all its fields; null for a
+    message that is no JSON object or array."""
+    events = F.when(text.rlike(r"^\s*\{"), F.array(text)).otherwise(F.transform(_object_elements(text), lambda e: F.to_json(e)))
+    return F.when(valid_json_container(text), events)
+
+
 def _variant_events(v: Column) -> Column:
     # Objects of a parsed message as variants: the message itself when it is
     # an object, the object elements when it is an array, else nothing.
