@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from cartflow.llm.byte_bpe import decode_ids
 from cartflow.llm.language import identify, train_filters
 from cartflow.llm.near import drop_near_duplicates, near_duplicates
 from cartflow.llm.passages import dense_parts, repeated_passages
@@ -203,6 +204,22 @@ def test_pipeline_keeps_clean_documents(spark, sf0001):
     assert sizes == sorted(sizes, reverse=True) and sizes[-1] > 0.6 * sizes[0]
 
 
+def test_last_stages_mix_and_encode_whole_documents(spark):
+    pipeline = pytest.importorskip("corpus_pipeline")
+    rng = random.Random(17)
+    docs = spark.createDataFrame([(i, " ".join(prose(rng, 30)), "abc"[i % 7 // 3]) for i in range(210)], "doc_id long, text string, source string")
+    (_, mix), (_, encode) = pipeline.STAGES[3:]
+    mixed = mix(spark, docs, "")
+    assert mixed.columns == docs.columns and mixed.exceptAll(mixed.distinct()).count() > 0
+    taken = {r.source: r["count"] for r in mixed.groupBy("source").count().collect()}
+    # Weights 1, 2 and 3; the last source stops at three times its size.
+    assert taken == {"a": 40, "b": 80, "c": 90}
+    texts = {r.doc_id: r.text for r in docs.collect()}
+    back = decode_ids(encode(spark, mixed, "").select("doc_id", "ids")).collect()
+    assert len(back) == 210 and all(bytes(r.decoded).decode() == texts[r.doc_id] for r in back)
+    assert encode(spark, mix(spark, docs.limit(0), ""), "").count() == 0
+
+
 def test_passage_in_a_text_edited_everywhere_else():
     # Matches of 3 words every 10 places, and 60 equal words among them.
     own = [(p, p + 5, 3) for p in range(0, 1000, 10)] + [(1000, 1005, 60)] + [(p, p + 5, 3) for p in range(1070, 2000, 10)]
