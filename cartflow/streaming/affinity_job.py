@@ -5,7 +5,8 @@ events or without a user field (only rows without a user can come from
 such batches, so the check is applied to those), builds sale lines, computes product
 affinity per (batch, user, session, category, product) once and rolls it up
 to purchase affinity, stamps both with the batch start and upserts them into
-two keyed tables keyed by (user, month).  Rows whose user is null cannot be
+two keyed tables keyed by (user, month).  Of a key's rows in one micro-batch only
+the last can ever be its current row, so only that one is written.  Rows whose user is null cannot be
 keyed; they go to a side table instead.  Stage row counts and the consumed
 offset ranges are written as metrics.
 """
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from cartflow.functions.timeparts import stamp_parts
 from cartflow.operators import affinity as aff
+from cartflow.operators.keyed import latest_per_key
 from cartflow.operators.offsets import batch_offset_ranges
 from cartflow.operators.profiles import user_field_presence
 from cartflow.operators.stages import product_affinity_of, stage_counts_of, stage_groups
@@ -61,8 +63,8 @@ class CartAffinityJob:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         # The micro-batch is read by the parse, the guard, the batch list and
         # the offset audit; it is kept once instead of re-read for each.
-        records = with_batch_start(spread_input(batch), self.batch_seconds).persist(
-            StorageLevel.MEMORY_AND_DISK)
+        records = with_batch_start(spread_input(batch), self.batch_seconds).select(
+            "batch_start", "topic", "partition", "offset", "value").persist(StorageLevel.MEMORY_AND_DISK)
         try:
             # The first micro-batch makes the tables even if it is empty.
             if batch_id and records.isEmpty():
@@ -86,9 +88,12 @@ class CartAffinityJob:
         # A keyed row comes from an event with a user_id field, so its batch
         # always passes the guard (skip batches whose events name no user
         # field); only the set-aside rows need the guard checked.
-        product = keyed.withColumns(stamp).select("batch_start", *PRODUCT_AFFINITY_COLUMNS, *STAMP)
-        purchase = aff.purchase_from_product(keyed, keys=["batch_start"]).withColumns(stamp).select(
-            "batch_start", *PURCHASE_AFFINITY_COLUMNS, *STAMP)
+        def last(rows: DataFrame, columns, order) -> DataFrame:
+            by_month = rows.select("batch_start", *columns, stamp["month"].alias("month"))
+            return latest_per_key(by_month, KEY, order).withColumns(stamp).select("batch_start", *columns, *STAMP)
+
+        product = last(keyed, PRODUCT_AFFINITY_COLUMNS, PRODUCT_ORDER)
+        purchase = last(aff.purchase_from_product(keyed, keys=["batch_start"]), PURCHASE_AFFINITY_COLUMNS, PURCHASE_ORDER)
 
         set_aside = aff.purchase_from_product(unkeyed, keys=["batch_start"])
         candidates = records.join(set_aside.select("batch_start").distinct(), "batch_start", "left_semi")

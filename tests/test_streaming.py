@@ -95,6 +95,14 @@ def test_replaying_a_batch_changes_nothing(spark, sf0001, tmp_path):
     assert spark.read.parquet(job.purchase.batch_path(0)).count() == written
 
 
+def test_a_micro_batch_writes_one_row_for_each_key(spark, sf0001, tmp_path):
+    job = CartAffinityJob(str(tmp_path / "tables"))
+    job(spark.read.parquet(os.path.join(sf0001, "cart_messages.parquet")), 0)
+    for table in (job.purchase, job.product):
+        written = spark.read.parquet(table.batch_path(0))
+        assert written.count() == written.select("user_id", "month").distinct().count() > 0
+
+
 def test_set_aside_rows_only_for_batches_naming_a_user(spark, tmp_path):
     # Made up for the test: one batch whose events name no user field at
     # all, and a later batch with a differently cased User_Id field.
