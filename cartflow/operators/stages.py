@@ -25,11 +25,13 @@ def stage_groups(events: DataFrame) -> DataFrame:
 
     Each product row of a kept event is exploded over its categories,
     keeping a single row for a product without categories, and grouped by
-    (batch, user, session, category, product, ``_line``).  Groups with
-    ``_line`` are exactly the product-affinity groups, with their summed
+    (batch, user, session, category, product, ``_line``).  Events are shuffled
+    once, by batch, user and session; everything that is later grouped by these
+    stays where it is.  Groups with ``_line`` are exactly the product-affinity groups, with their summed
     amount and price and ``_rows`` lines; ``_products`` counts the product
     rows first seen in each group."""
-    products = ln.product_rows(ln.kept_events(events), keep=[BATCH])
+    by_session = ln.kept_events(events).repartition(BATCH, "user_id", "session_id")
+    products = ln.product_rows(by_session, keep=[BATCH])
     categories = F.col("product.category")
     with_lines = F.when(F.size(categories) > 0, categories)
     rows = products.select(

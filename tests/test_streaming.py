@@ -9,9 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cartflow.operators.affinity import purchase_from_product
+from cartflow.operators.stages import product_affinity_of, stage_groups
 from cartflow.plans import streams
 from cartflow.schemas import ENVELOPE
-from cartflow.sources.envelope import envelope_stream
+from cartflow.sources.envelope import envelope_stream, with_batch_start
+from cartflow.sources.events import parse_events
 from cartflow.streaming.affinity_job import CartAffinityJob
 from cartflow.streaming.jobs import OffsetAuditSink, ReplaceFolderEachBatch
 from cartflow.streaming.runner import run_until_done
@@ -103,6 +106,13 @@ def test_a_micro_batch_writes_one_row_for_each_key(spark, sf0001, tmp_path):
         assert written.count() == written.select("user_id", "month").distinct().count() > 0
 
 
+def test_affinity_rows_shuffle_events_once(spark):
+    records = with_batch_start(spark.createDataFrame(envelope_rows(["{}"]), ENVELOPE))
+    groups = stage_groups(parse_events(records, keep=["batch_start"], core=True))
+    rows = purchase_from_product(product_affinity_of(groups), keys=["batch_start"])
+    assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 def test_set_aside_rows_only_for_batches_naming_a_user(spark, tmp_path):
     # Made up for the test: one batch whose events name no user field at
     # all, and a later batch with a differently cased User_Id field.
