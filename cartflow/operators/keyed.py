@@ -17,10 +17,12 @@ def latest_per_key(rows: DataFrame, key, order) -> DataFrame:
     """The greatest row per ``key`` by ``order`` (nulls lowest).  Remaining
     ties are broken by the whole row, so the result is deterministic."""
     key, order = list(key), list(order)
-    cols = rows.columns
-    packed = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
-                      F.struct(*cols).alias("_row"))
-    return rows.groupBy(*key).agg(F.max(packed).alias("_w")).select("_w._row.*")
+    # Each column is shuffled once: the key beside the others, the order first.
+    packed = [c for c in dict.fromkeys([*order, *rows.columns]) if c not in key]
+    if not packed:
+        return rows.distinct()
+    return rows.groupBy(*key).agg(F.max(F.struct(*packed)).alias("_w")).select(
+        *[F.col(c) if c in key else F.col("_w")[c].alias(c) for c in rows.columns])
 
 
 def upsert(existing: DataFrame, updates: DataFrame, key, order, update_order=None) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartflow.operators import windows
+from cartflow.operators.keyed import latest_per_key
 from cartflow.plans import tables
 from cartflow.schemas import ENVELOPE
 from cartflow.sinks.changelog import ChangeLog
@@ -47,6 +48,15 @@ def test_a_read_takes_one_base_and_the_newest_batches(spark, tmp_path):
     assert len({re.search(r"batch_id=(\d+)", f)[1] for f in read if "batch_id" in f}) <= 2 + 3 + 1
 
 
+def test_latest_rows_carry_each_column_once(spark):
+    rows = spark.createDataFrame([("a", 1, 2.0, "x"), ("a", 3, 1.0, None), (None, 1, 0.0, "z")], ROWS)
+    latest = latest_per_key(rows, ["user"], ["stamp"])
+    plan = latest._jdf.queryExecution().optimizedPlan().toString()
+    columns = re.findall(r"(\w+)#\d+", re.search(r"max\((.*?)\)", plan)[1])
+    assert sorted(columns) == ["amount", "ids", "stamp"]
+    assert set(map(tuple, latest.collect())) == {("a", 3, 1.0, None), (None, 1, 0.0, "z")}
+
+
 def test_late_records_are_added_to_closed_windows(spark, tmp_path):
     rng = random.Random(2)
     rows = envelope_rows(["x"] * 400, step_seconds=0.5)
