@@ -80,6 +80,8 @@ class ChangeLog:
         return rows.unionByName(spark.read.parquet(*bases)) if bases else rows
 
     def _current(self, log: DataFrame) -> DataFrame:
+        # One shuffle by key serves both steps.
+        log = log.repartition(*self.key)
         parts = [F.sum(c).alias(c) for c in self.sums] + [merged_ids(c).alias(c) for c in self.id_lists]
         rows = log.groupBy(*[c for c in log.columns if c not in self.sums + self.id_lists]).agg(
             *parts) if parts else log

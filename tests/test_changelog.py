@@ -57,6 +57,12 @@ def test_latest_rows_carry_each_column_once(spark):
     assert set(map(tuple, latest.collect())) == {("a", 3, 1.0, None), (None, 1, 0.0, "z")}
 
 
+def test_a_read_shuffles_rows_once(spark, tmp_path):
+    log = ChangeLog(str(tmp_path / "log"), ["user"], ["stamp"], sums=["amount"], id_lists=["ids"])
+    log.write_initial(spark.createDataFrame([("u1", 1, 5.0, "a")], ROWS))
+    assert log.current(spark)._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 def test_late_records_are_added_to_closed_windows(spark, tmp_path):
     rng = random.Random(2)
     rows = envelope_rows(["x"] * 400, step_seconds=0.5)
