@@ -95,9 +95,9 @@ class CartAffinityJob:
         product = last(keyed, PRODUCT_AFFINITY_COLUMNS, PRODUCT_ORDER)
         purchase = last(aff.purchase_from_product(keyed, keys=["batch_start"]), PURCHASE_AFFINITY_COLUMNS, PURCHASE_ORDER)
 
+        # Only a flag for each batch is shuffled, never the messages.
         set_aside = aff.purchase_from_product(unkeyed, keys=["batch_start"])
-        candidates = records.join(set_aside.select("batch_start").distinct(), "batch_start", "left_semi")
-        present = user_field_presence(candidates).where(F.col("has_user_id")).select("batch_start")
+        present = user_field_presence(records).where(F.col("has_user_id")).select("batch_start")
         reports = {
             "null_user_rows": set_aside.join(present, "batch_start", "left_semi").withColumns(stamp).select(
                 "batch_start", *PURCHASE_AFFINITY_COLUMNS, *STAMP),

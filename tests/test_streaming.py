@@ -15,6 +15,7 @@ from cartflow.plans import streams
 from cartflow.schemas import ENVELOPE
 from cartflow.sources.envelope import envelope_stream, with_batch_start
 from cartflow.sources.events import parse_events
+from cartflow.streaming import affinity_job
 from cartflow.streaming.affinity_job import CartAffinityJob
 from cartflow.streaming.jobs import OffsetAuditSink, ReplaceFolderEachBatch
 from cartflow.streaming.runner import run_until_done
@@ -113,6 +114,14 @@ def test_affinity_rows_shuffle_events_once(spark):
     assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
 
 
+def test_messages_are_searched_for_users_where_they_are(spark, tmp_path, monkeypatch):
+    searched, search = [], affinity_job.user_field_presence
+    monkeypatch.setattr(affinity_job, "user_field_presence", lambda records: searched.append(records) or search(records))
+    message = '{"session_id":"a","cart_amount":"1","products":[{"id":"p","price":"1","category":["x"]}]}'
+    CartAffinityJob(str(tmp_path / "tables"))(spark.createDataFrame(envelope_rows([message]), ENVELOPE), 0)
+    assert len(searched) == 1 and "Join" not in searched[0]._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_set_aside_rows_only_for_batches_naming_a_user(spark, tmp_path):
     # Made up for the test: one batch whose events name no user field at
     # all, and a later batch with a differently cased User_Id field.
