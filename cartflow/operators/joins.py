@@ -13,13 +13,19 @@ that large, so they are broadcast.  Each hot line gets one of its key's salts
 from a hash of the line and its record's position, and each hot total is
 repeated once per salt.  Other keys keep salt 0.  The hash is deterministic, so
 a retried task salts its lines the same way.
+
+Lines come from parsed messages and are read several times, so they are stored
+first.  Where a line needs only its own key's totals, these are summed where the
+lines of that key meet, so that lines are shuffled once and totals never.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartflow.session import stored
+
 LINE_COLUMNS = ("user_id", "session_id", "product_category", "product_id", "cart_amount", "price")
 
 POSITION = ("topic", "partition", "offset")
@@ -28,6 +34,9 @@ POSITION = ("topic", "partition", "offset")
 # that chance puts about equally many lines into every task.
 PIECES = 8
 
+# Lines are counted by this many hashes of their keys before they are counted by key.
+HASHES = 1 << 16
+
 
 def bounded_broadcast(small: DataFrame, max_rows: int) -> DataFrame:
     """``small`` marked for broadcast when it has at most ``max_rows`` rows,
@@ -99,6 +108,39 @@ def salted_join(lines: DataFrame, totals_with_lines: DataFrame, keys, tasks: int
     return salted_lines.join(salted_totals, keys + ["_salt"], "inner").drop("_salt")
 
 
+def _hot_totals(lines: DataFrame, keys: list[str], pieces: int) -> DataFrame:
+    """The totals of the keys with more lines than one of ``pieces`` even pieces,
+    and ``_salts``, the number of pieces they fill.
+
+    Lines are counted by a hash of the key first.  Only the few hashes that are
+    large enough to hold such a key are summed by key.
+    """
+    share = lines.agg(F.count(F.lit(1)) / F.lit(pieces)).scalar()
+    by_hash = F.pmod(F.xxhash64(*keys), F.lit(HASHES)).alias("_hash")
+    full = lines.groupBy(by_hash).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > share).select("_hash")
+    suspects = lines.withColumn("_hash", by_hash).join(F.broadcast(full), "_hash", "left_semi")
+    return totals(suspects, keys).where(F.col("_lines") > share).select(
+        *keys, F.ceil(F.col("_lines") / share).cast("int").alias("_salts"),
+        F.col("total_cart_amount").alias("_amount"), F.col("total_product_price").alias("_price"))
+
+
+def with_own_totals(lines: DataFrame, keys) -> DataFrame:
+    """Each line whose ``keys`` are not null with the totals of its key.  A hot
+    key's lines are spread by salts and get totals summed beforehand."""
+    keys = list(keys)
+    lines = stored(placed_lines(lines).dropna(subset=keys), "lines")
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = F.broadcast(stored(_hot_totals(lines, keys, tasks * PIECES), "hot-totals"))
+    salted = lines.join(hot, keys, "left").withColumn(
+        "_salt", F.pmod(F.xxhash64(*lines.columns), F.coalesce("_salts", F.lit(1))).cast("int"))
+    own = Window.partitionBy(*keys, "_salt")
+
+    def total(column: str, hot_total: str):
+        return F.when(F.col("_salts").isNull(), F.sum(column).over(own)).otherwise(F.col(hot_total))
+    return salted.select(*LINE_COLUMNS, total("cart_amount", "_amount").alias("total_cart_amount"),
+                         total("price", "_price").alias("total_product_price"))
+
+
 def join_on_user(lines: DataFrame) -> DataFrame:
     """Each line paired with every session total of its user."""
     t = (totals(lines, ["user_id", "session_id"], required=["user_id"])
@@ -109,16 +151,12 @@ def join_on_user(lines: DataFrame) -> DataFrame:
 
 def join_on_session(lines: DataFrame) -> DataFrame:
     """Each line with its own session's totals."""
-    t = totals(lines, ["user_id", "session_id"])
-    return salted_join(placed_lines(lines), t, ["user_id", "session_id"]).select(
-        *LINE_COLUMNS, "total_cart_amount", "total_product_price")
+    return with_own_totals(lines, ["user_id", "session_id"])
 
 
 def join_on_product(lines: DataFrame) -> DataFrame:
     """Each line with the totals of its product within its session."""
-    t = totals(lines, ["user_id", "session_id", "product_id"])
-    return salted_join(placed_lines(lines), t, ["user_id", "session_id", "product_id"]).select(
-        *LINE_COLUMNS, "total_cart_amount", "total_product_price")
+    return with_own_totals(lines, ["user_id", "session_id", "product_id"])
 
 
 def join_filtered(lines: DataFrame) -> DataFrame:

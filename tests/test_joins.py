@@ -44,3 +44,16 @@ def test_grand_totals_propagate_nan(spark):
     rows = joins.cross_join_totals(df).collect()
     assert len(rows) == len(LINES)
     assert all(r.total_cart_amount == 28.0 and math.isnan(r.total_product_price) for r in rows)
+
+
+def test_own_totals_shuffle_lines_once(spark):
+    # Made up for the test: half of all lines are one product of one session.
+    hot = [("u1", "s1", "shoes", "p1", 1.0, 2.0)] * 400
+    rest = [(f"v{n % 90}", "s1", "hats", f"p{n}", 3.0, None) for n in range(400)]
+    joined = joins.join_on_product(spark.createDataFrame(hot + rest + LINES, SCHEMA))
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    rows = joined.collect()
+    assert len(rows) == 400 + 400 + 3
+    assert {(r.total_cart_amount, r.total_product_price) for r in rows if r.price == 2.0} == {(410.0, 804.0)}
+    assert all((r.total_cart_amount, r.total_product_price) == (3.0, None) for r in rows if r.price is None)
