@@ -143,9 +143,9 @@ def with_own_totals(lines: DataFrame, keys) -> DataFrame:
 
 def join_on_user(lines: DataFrame) -> DataFrame:
     """Each line paired with every session total of its user."""
-    t = (totals(lines, ["user_id", "session_id"], required=["user_id"])
-         .withColumnRenamed("session_id", "total_session_id"))
-    return salted_join(placed_lines(lines), t, ["user_id"]).select(
+    lines = stored(placed_lines(lines).where(F.col("user_id").isNotNull()), "lines")
+    t = totals(lines, ["user_id", "session_id"], required=["user_id"]).withColumnRenamed("session_id", "total_session_id")
+    return salted_join(lines, t, ["user_id"]).select(
         *LINE_COLUMNS, "total_session_id", "total_cart_amount", "total_product_price")
 
 

@@ -11,27 +11,27 @@ from cartflow.plans.reference_sql import with_lines
 
 def join_on_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale line paired with every session total of its user."""
-    return joins.join_on_user(cart_lines(spark, data_dir, keep=joins.POSITION))
+    return joins.join_on_user(cart_lines(spark, data_dir, keep=joins.POSITION, core=True))
 
 
 def join_on_session(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale line with its own session's totals."""
-    return joins.join_on_session(cart_lines(spark, data_dir, keep=joins.POSITION))
+    return joins.join_on_session(cart_lines(spark, data_dir, keep=joins.POSITION, core=True))
 
 
 def join_on_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale line with its product's totals within the session."""
-    return joins.join_on_product(cart_lines(spark, data_dir, keep=joins.POSITION))
+    return joins.join_on_product(cart_lines(spark, data_dir, keep=joins.POSITION, core=True))
 
 
 def cross_join_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale line with the grand totals of all lines."""
-    return joins.cross_join_totals(cart_lines(spark, data_dir))
+    return joins.cross_join_totals(cart_lines(spark, data_dir, core=True))
 
 
 def join_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sale lines whose doubled price exceeds their session's summed price."""
-    return joins.join_filtered(cart_lines(spark, data_dir, keep=joins.POSITION))
+    return joins.join_filtered(cart_lines(spark, data_dir, keep=joins.POSITION, core=True))
 
 
 _TOTALS = """

@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 
 from cartflow.operators import joins
+from cartflow.plans import joins as jobs
+from tests.helpers import envelope_rows, write_cart_folder
 
 LINES = [
     # user, session, category, product, amount, price
@@ -57,3 +59,10 @@ def test_own_totals_shuffle_lines_once(spark):
     assert len(rows) == 400 + 400 + 3
     assert {(r.total_cart_amount, r.total_product_price) for r in rows if r.price == 2.0} == {(410.0, 804.0)}
     assert all((r.total_cart_amount, r.total_product_price) == (3.0, None) for r in rows if r.price is None)
+
+
+def test_totals_of_a_user_parse_messages_once(spark, tmp_path):
+    message = '{"user_id":"u","session_id":"s","cart_amount":"1","products":[{"id":"p","price":"2","category":["x"]}]}'
+    joined = jobs.join_on_user(spark, write_cart_folder(spark, str(tmp_path), envelope_rows([message] * 3)))
+    assert "from_json" not in joined._jdf.queryExecution().toString()
+    assert [r.total_product_price for r in joined.collect()] == [6.0] * 3
