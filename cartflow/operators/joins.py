@@ -132,7 +132,7 @@ def with_own_totals(lines: DataFrame, keys) -> DataFrame:
     tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot = F.broadcast(stored(_hot_totals(lines, keys, tasks * PIECES), "hot-totals"))
     salted = lines.join(hot, keys, "left").withColumn(
-        "_salt", F.pmod(F.xxhash64(*lines.columns), F.coalesce("_salts", F.lit(1))).cast("int"))
+        "_salt", F.pmod(F.xxhash64(*lines.columns), F.coalesce("_salts", F.lit(1))).cast("int")).repartition(*keys, "_salt")
     own = Window.partitionBy(*keys, "_salt")
 
     def total(column: str, hot_total: str):
