@@ -65,7 +65,7 @@ def _confirm(length: int, percent: int):
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", words: int = 5,
-                    percent: int = 80, leaders: int = 3) -> DataFrame:
+                    percent: int = 80, leaders: int = 2) -> DataFrame:
     """The class of near-duplicates that each document belongs to.
 
     Returns a row per row of ``docs``: ``doc_id``, ``n_shingles``,
@@ -78,10 +78,10 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
 
     Documents with equal sets are merged first.  Then those that share a
     table's key are candidates.  A table's bucket may hold any number of them,
-    so each document is first compared with a few leaders of the bucket: the one
-    with the most company in all tables, as the original of many edited copies
-    has, and others by lot.  Documents of a bucket that are not in one class yet
-    meet new leaders in a second round.  Those still apart are then joined on the
+    so each document is first compared with the bucket's leader: the one with the
+    most company in all tables, as the original of many edited copies has.  Most
+    of a document's buckets have the same one.  Documents of a bucket that are not
+    in one class yet meet the next, up to ``leaders`` of them.  Those still apart are then joined on the
     rarest of what sets them apart from one of them, which misses no pair of the
     bucket that is similar enough.  Every link is confirmed on the full sets.
     """
@@ -93,7 +93,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
 def drop_near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", words: int = 5,
                          percent: int = 80) -> DataFrame:
     """The documents that :func:`near_duplicates` keeps, with their own columns."""
-    dropped = _classes(docs, text, doc_id, words, percent, 3).where("row != class").select("row").distinct()
+    dropped = _classes(docs, text, doc_id, words, percent, 2).where("row != class").select("row").distinct()
     whole = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), _row(doc_id, text).alias("row"))
     return whole.join(dropped, "row", "left_anti").select("doc.*")
 
@@ -190,21 +190,19 @@ def _classes(docs: DataFrame, text: str, doc_id: str, words: int, percent: int,
         F.min(F.struct("row", "size", "bands")).alias("first")).select("digest", "first.*"), "sets")
 
     # Company: with how many others a document shares each band.
-    band = sets.select("row", F.posexplode("bands").alias("place", "band"))
+    band = sets.select("row", "size", F.posexplode("bands").alias("place", "band"))
     shared = stored(band.groupBy("place", "band").agg(F.count("*").alias("others")).where("others > 1"), "shared")
-    company = stored(band.join(shared, ["place", "band"]).groupBy("row").agg(
+    company = stored(band.join(shared, ["place", "band"]).groupBy("row", "size").agg(
         F.floor(F.log(1.05, F.sum("others"))).alias("company"),
         F.collect_list(F.struct("place", "band")).alias("bands")), "company")
     half = lambda low: F.filter("bands", lambda b: (b["place"] < BANDS) == F.lit(low))
-    keyed = company.select("row", "company", F.explode(half(True)).alias("u"), half(False).alias("vs")).select(
-        "row", "company", "u", F.explode("vs").alias("v")).select(
-        F.xxhash64("u.place", "u.band", "v.place", "v.band").alias("key"), "row", "company")
+    keyed = company.select("row", "size", "company", F.explode(half(True)).alias("u"), half(False).alias("vs")).select(
+        "row", "size", "company", "u", F.explode("vs").alias("v")).select(
+        F.xxhash64("u.place", "u.band", "v.place", "v.band").alias("key"), "row", "size", "company")
     crowded = keyed.groupBy("key").agg(F.count("*").alias("members")).where("members > 1").select("key")
     buckets = stored(keyed.join(crowded, "key"), "buckets")
     texts = stored(bodies.join(buckets.select("row").distinct(), "row", "left_semi").dropDuplicates(["row"]), "texts")
 
-    size = sets.select("row", "size")
-
     def confirmed(pairs: DataFrame, name: str) -> DataFrame:
         pairs = stored(pairs, f"pairs-{name}")
         held = pairs.join(texts.select(F.col("row").alias("a"), F.col("body").alias("own")), "a").join(
@@ -215,18 +213,13 @@ def _classes(docs: DataFrame, text: str, doc_id: str, words: int, percent: int,
     untried = buckets.withColumn("class", F.col("row"))
     # Leaders join most of a large class at little cost; what they miss is
     # found by differences below.
-    for turn in (1, 2):
-        lots = [F.struct(F.xxhash64("row", F.lit(turn * leaders + k)), "row") for k in range(leaders)]
-        lots[0] = F.struct("company", F.xxhash64("row"), "row")
-        chosen = stored(untried.groupBy("key").agg(*(F.max(lot)["row"].alias(f"l{k}") for k, lot in enumerate(lots))).select(
-            "key", F.explode(F.array_distinct(F.array(*(f"l{k}" for k in range(leaders))))).alias("b")), f"leaders-{turn}")
-        place = untried.select("key", F.col("row").alias("a"), F.col("class").alias("a_class"))
-        leading = chosen.join(untried.select("key", F.col("row").alias("b"), F.col("class").alias("b_class")), ["key", "b"])
-        pairs = place.join(leading, "key").where("a_class != b_class").select("a", "b").distinct()
+    for turn in range(leaders):
+        chosen = untried.groupBy("key").agg(F.max(F.struct("company", F.xxhash64("row"), "row", "size", "class")).alias("leader"))
+        led = stored(untried.join(chosen, "key"), f"led-{turn}")
         # Sets whose sizes differ too much cannot be similar enough.
-        pairs = pairs.join(size.select(F.col("row").alias("a"), F.col("size").alias("m")), "a").join(
-            size.select(F.col("row").alias("b"), F.col("size").alias("n")), "b").where(
-            100 * F.least("m", "n") >= percent * F.greatest("m", "n")).select("a", "b")
+        pairs = led.where("class != leader.class").where(
+            100 * F.least("size", "leader.size") >= percent * F.greatest("size", "leader.size")).select(
+            F.col("row").alias("a"), F.col("leader.row").alias("b")).distinct()
         found = confirmed(pairs, str(turn))
         linked = not found.isEmpty()
         if linked:
@@ -234,10 +227,10 @@ def _classes(docs: DataFrame, text: str, doc_id: str, words: int, percent: int,
             classes = connected_components(links)
         # A leader has met its whole bucket.  What is left matters where it is
         # of more than one class.
-        left = untried.drop("class").join(chosen.withColumnRenamed("b", "row"), ["key", "row"], "left_anti")
+        left = led.where("row != leader.row").drop("class", "leader")
         left = left.withColumn("class", F.col("row")) if classes is None else left.join(
             classes.withColumnRenamed("node", "row"), "row", "left").select(
-            "key", "row", "company", F.coalesce("component", "row").alias("class"))
+            "key", "row", "size", "company", F.coalesce("component", "row").alias("class"))
         left = stored(left, f"left-{turn}")
         untried = left.join(left.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where(
             "low < high").select("key"), "key")

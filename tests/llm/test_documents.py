@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from cartflow.llm import near
 from cartflow.llm.byte_bpe import decode_ids
 from cartflow.llm.language import identify, train_filters
 from cartflow.llm.near import drop_near_duplicates, near_duplicates
@@ -75,6 +76,21 @@ def test_near_copies_without_a_common_original(spark):
     assert {r.doc_id: r.component_id for r in found} == {i: i for i in range(120)} | dict(close)
 
 
+def test_a_large_family_takes_few_comparisons(spark, tmp_path, monkeypatch):
+    # Ten branches of one text, each with copies of its own; branches are far apart.
+    rng = random.Random(8)
+    base, branches = prose(rng, 300), []
+    for i in range(10):
+        branches.append(list(base))
+        for place in rng.sample(range(300), 30):
+            branches[-1][place] = f"own{i}"
+    monkeypatch.setattr(near, "fresh_dir", lambda spark, name: f"{tmp_path}/work")
+    texts = [(i, " ".join(edited(rng, branches[i % 10], rng.randint(1, 5))), "s") for i in range(800)]
+    found = near_duplicates(spark.createDataFrame(texts, SCHEMA), words=3, percent=85).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i % 10 for i in range(800)}
+    assert spark.read.parquet(*map(str, (tmp_path / "work").glob("pairs-*"))).count() < 12 * 800
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.range(300).select((F.col("id") + 1).alias("a"), F.col("id").alias("b")).union(
         spark.createDataFrame([(900, 905), (905, 901)], "a long, b long"))
