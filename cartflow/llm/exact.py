@@ -60,18 +60,20 @@ def mark_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     state points at a content.  Only where a digest was hit again are full
     texts compared.  Copies are merged before that comparison's shuffle, so a
     group may hold any share of the rows.  Different texts under one
-    digest are grouped anew by their whole text.
+    digest are grouped anew by their whole text.  Rows are held twice for a
+    while, so both are packed with zstd.
     """
     spark, work = docs.sparkSession, fresh_dir(docs.sparkSession, "exact-dedup")
     body = single_spaced(F.col("doc")[text])
     docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc")).select(
         "doc", F.col("doc")[doc_id].alias("doc_id"), digest(body).alias("digest"),
-        F.monotonically_increasing_id().alias("locator")).write.parquet(f"{work}/rows")
+        F.monotonically_increasing_id().alias("locator")).write.option("compression", "zstd").parquet(f"{work}/rows")
     rows = spark.read.parquet(f"{work}/rows")
     first = remember_first(spark, f"{work}/rows", rows.select("doc_id", "digest", "locator").schema,
                            f"{work}/state")
 
-    rows.select("digest", "locator", "doc").join(first, "digest").write.parquet(f"{work}/marked")
+    rows.select("digest", "locator", "doc").join(first, "digest").write.option("compression", "zstd").parquet(
+        f"{work}/marked")
     marked = spark.read.parquet(f"{work}/marked")
     marked.where("group_size > 1").select("digest", body.alias("body")).groupBy("digest").agg(
         F.min("body").alias("low"), F.max("body").alias("high")).where("low < high").select(

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 
 from pyspark.sql import functions as F
 
+from cartflow.llm import exact
 from cartflow.llm.exact import drop_copies, mark_copies, remember_first
 
 SCHEMA = "doc_id long, text string, digest string"
@@ -48,3 +50,16 @@ def test_state_lasts_between_runs(spark, tmp_path):
 
 def test_no_documents(spark):
     assert mark_copies(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_stored_rows_take_less_room_than_the_input(spark, tmp_path, monkeypatch):
+    rng = random.Random(4)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=rng.randint(2, 9))) for _ in range(3000)]
+    texts = [(i, " ".join(rng.choices(words, k=400)), None) for i in range(1500)]
+    spark.createDataFrame(texts, SCHEMA).coalesce(1).write.option("compression", "snappy").parquet(f"{tmp_path}/docs")
+    monkeypatch.setattr(exact, "fresh_dir", lambda spark, name: f"{tmp_path}/work")
+    assert mark_copies(spark.read.parquet(f"{tmp_path}/docs")).where("kept").count() == 1500
+
+    def stored(name: str) -> int:
+        return sum(part.stat().st_size for part in (tmp_path / name).rglob("*.parquet"))
+    assert stored("work/rows") + stored("work/marked") < 1.7 * stored("docs")
