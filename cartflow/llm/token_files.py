@@ -11,6 +11,7 @@ each with its position.
 from __future__ import annotations
 
 import io
+import json
 import os
 import string
 import struct
@@ -32,9 +33,11 @@ BLOCK = 4096
 #: smallest id, number of ids, number of exceptions, bit width
 HEAD = struct.Struct("<IHHB")
 FITTING = 0.9
-#: Marks that are a token of their own behind these characters.
-MARKS = frozenset(".,;:!?")
-PLAIN = frozenset(string.ascii_letters + string.digits)
+#: A run of these marks is apart from a word that ends with a plain character.
+MARKS = string.punctuation.replace("'", "")
+PLAIN = frozenset(string.ascii_letters + string.digits + "".join(map(chr, range(0xC0, 0x100)))) - {"×", "÷"}
+#: Words given to the tokenizer as one text.
+JOINED = 500
 #: Bytes of words and ids that a worker remembers before it starts afresh, and
 #: what an entry takes besides.
 REMEMBERED = 120_000_000
@@ -133,23 +136,46 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_buffer(definition)
         self.tokenizer.encode_special_tokens = True
+        suffix = json.loads(definition)["model"].get("end_of_word_suffix")
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self.known: dict[str, bytes] = {}
         self.held = 0
 
     def _ids(self, words: list[str]) -> dict[str, bytes]:
-        """A call costs more than many words, so they go to the tokenizer together."""
-        encoded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return {word: array("I", tokens.ids).tobytes() for word, tokens in zip(words, encoded)}
+        """A call costs more than many words, so they go to the tokenizer together.
+
+        Words of letters alone are joined to texts.  Each has one token or more
+        that ends a word, so if a text has as many as words, they part the words.
+        """
+        known, apart = {}, [word for word in words if not word.isalpha()]
+        letters = [word for word in words if word.isalpha()]
+        groups = [letters[i:i + JOINED] for i in range(0, len(letters), JOINED)]
+        joined = self.tokenizer.encode_batch_fast(list(map(" ".join, groups)), add_special_tokens=False)
+        for group, tokens in zip(groups, joined):
+            ids = np.array(tokens.ids, dtype=np.uint32)
+            ends = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
+            if len(ends) == len(group):
+                raw = ids.tobytes()
+                known.update(zip(group, [raw[a:b] for a, b in zip([0, *ends], ends)]))
+            else:
+                apart += group
+        encoded = self.tokenizer.encode_batch_fast(apart, add_special_tokens=False)
+        known.update((word, array("I", tokens.ids).tobytes()) for word, tokens in zip(apart, encoded))
+        return known
 
     def _learn(self, words: list[str]) -> None:
-        """The tokenizer lower-cases and cuts before a mark that follows a plain
+        """The tokenizer lower-cases and cuts before marks that follow a plain
         letter or digit, so words that differ in these share a stem.  Other
         letters can change when lower-cased in a way that takes in the mark."""
-        cut = [word[:-1] if word[-1:] in MARKS and word[-2:-1] in PLAIN else word for word in words]
+        cut = [word.rstrip(MARKS) for word in words]
+        cut = [stem if stem[-1:] in PLAIN else word for word, stem in zip(words, cut)]
         stems = [stem.lower() if stem.isascii() else stem for stem in cut]
-        ids, marks = self._ids(list(set(stems))), self._ids(list(MARKS))
-        for word, own, stem in zip(words, cut, stems):
-            self.known[word] = ids[stem] if own is word else ids[stem] + marks[word[-1]]
+        marks = [word[len(stem):] for word, stem in zip(words, cut)]
+        ids = self._ids(list({*stems, *marks}))
+        for word, stem, mark in zip(words, stems, marks):
+            self.known[word] = ids[stem] + ids[mark] if mark else ids[stem]
         self.held += sum(map(len, words)) + ENTRY * len(words)
 
     def encode(self, texts: list[str], end: int) -> list[np.ndarray]:

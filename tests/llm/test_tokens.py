@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from cartflow.llm.byte_bpe import PATTERN, RANKS_FILE, PerfectHash, decode_ids, encode_texts
-from cartflow.llm.token_files import TOKENIZER_FILE, pack_block, read_tokens, unpack_block, write_tokens
+from cartflow.llm.token_files import TOKENIZER_FILE, WordEncoder, pack_block, read_tokens, unpack_block, write_tokens
 
 PIECES = ["a", "the", "The", "'s", "'T", " ", "  ", "\n", "\t", "\r\n", "\xa0", "\x1c", "\x85", " ", "1", "23", "é",
           "Éa", "ΟΔΟΣ", "한국", "\U0001f600", "...", ",", "!", "-", "<|endoftext|>", "ß", "́", "unseenword", "İ", "ŉ",
@@ -85,3 +85,23 @@ def test_files_hold_the_library_ids_in_order(spark, docs, texts, tmp_path):
         start += len(row.ids)
     write_tokens(docs.limit(0), str(tmp_path / "none"))
     assert read_tokens(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_new_words_are_encoded_many_at_a_time():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), "rb") as file:
+        encoder = WordEncoder(file.read())
+    library, given = encoder.tokenizer, []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return library.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Counting()
+    rng = random.Random(6)
+    words = ["".join(rng.choices("abcdeéßñ한ΣX", k=rng.randint(1, 9))) + rng.choice(["", "!!", ",###", "'s", ".'"]) for _ in range(3000)]
+    text = " ".join([*words, "İx", "xİ!!"])
+    letters = " ".join(word for word in words if word.isalpha())
+    assert encoder.encode([letters], 2)[0].tolist() == library.encode(letters, add_special_tokens=False).ids + [2]
+    assert len(given) < 20
+    assert encoder.encode([text], 2)[0].tolist() == library.encode(text, add_special_tokens=False).ids + [2]
