@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs as pafs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
@@ -173,19 +174,31 @@ class WordEncoder:
         cut = [stem if stem[-1:] in PLAIN else word for word, stem in zip(words, cut)]
         stems = [stem.lower() if stem.isascii() else stem for stem in cut]
         marks = [word[len(stem):] for word, stem in zip(words, cut)]
-        ids = self._ids(list({*stems, *marks}))
-        for word, stem, mark in zip(words, stems, marks):
-            self.known[word] = ids[stem] + ids[mark] if mark else ids[stem]
-        self.held += sum(map(len, words)) + ENTRY * len(words)
+        known, new = self.known, list({*stems, *marks}.difference(self.known))
+        known.update(self._ids(new))
+        whole = [(word, stem, mark) for word, stem, mark in zip(words, stems, marks) if word not in known]
+        known.update((word, known[stem] + known[mark] if mark else known[stem]) for word, stem, mark in whole)
+        for added in (new, [word for word, _, _ in whole]):
+            self.held += sum(map(len, added)) + ENTRY * len(added)
 
     def encode(self, texts: list[str], end: int) -> list[np.ndarray]:
-        """The ids of each text, ``end`` last."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
+        """The ids of each text, ``end`` last.  Each different word is looked up once."""
+        if not texts:
+            return []
+        split = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " "), " ")
+        coded = split.values.dictionary_encode()
+        words, places = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
         if self.held > REMEMBERED:
             self.known, self.held = {}, 0
-        self._learn(list(set().union(*split).difference(self.known)))
-        last = struct.pack("<I", end)
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)) + last, dtype=np.uint32) for words in split]
+        self._learn([word for word in words if word not in self.known])
+        found = list(map(self.known.__getitem__, words))
+        ids, sizes = np.frombuffer(b"".join(found), dtype=np.uint32), np.fromiter(map(len, found), np.int64) // 4
+        # The ids of all words in a row, each word's copied from its place in ``ids``.
+        lengths = sizes[places]
+        ends = np.cumsum(lengths)
+        row = ids[np.repeat((np.cumsum(sizes) - sizes)[places] - ends + lengths, lengths) + np.arange(ends[-1])]
+        # Every text has a word, if only an empty one.
+        return [np.append(part, np.uint32(end)) for part in np.split(row, ends[split.offsets.to_numpy()[1:-1] - 1])]
 
 
 def write_tokens(docs: DataFrame, folder: str, text: str = "text", doc_id: str = "doc_id",

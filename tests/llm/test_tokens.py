@@ -105,3 +105,14 @@ def test_new_words_are_encoded_many_at_a_time():
     assert encoder.encode([letters], 2)[0].tolist() == library.encode(letters, add_special_tokens=False).ids + [2]
     assert len(given) < 20
     assert encoder.encode([text], 2)[0].tolist() == library.encode(text, add_special_tokens=False).ids + [2]
+
+
+def test_known_words_in_capitals_or_before_marks_are_not_encoded_again():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), "rb") as file:
+        encoder = WordEncoder(file.read())
+    encoder.encode(["many words"], 2)
+    given, ids = [], encoder._ids
+    encoder._ids = lambda words: given.extend(words) or ids(words)
+    text = "Many WORDS, words!! many"
+    assert encoder.encode([text, ""], 2)[0].tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids + [2]
+    assert sorted(given) == ["!!", ","]
