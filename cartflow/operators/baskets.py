@@ -54,10 +54,12 @@ def recommendations(baskets: DataFrame, n: int = 10) -> DataFrame:
     have as a companion; see :func:`companions`."""
     carted = baskets.where(F.col("user_id").isNotNull()).select(
         "user_id", F.explode("ids").alias("product_id")).distinct()
-    votes = carted.join(companions(baskets).select("product_id", "companion_id", "carts_together"), "product_id").groupBy(
-        "user_id", F.col("companion_id").alias("product_id")).agg(
-        F.count(F.lit(1)).alias("votes"), F.sum("carts_together").alias("carts_together"))
-    fresh = votes.join(carted, ["user_id", "product_id"], "left_anti")
+    voted = carted.join(companions(baskets).select("product_id", "companion_id", "carts_together"), "product_id").select(
+        "user_id", F.col("companion_id").alias("product_id"), "carts_together", F.lit(False).alias("own"))
+    # The user's own products are counted along, which saves a join with all votes.
+    fresh = voted.union(carted.select("user_id", "product_id", F.lit(0).cast("long"), F.lit(True))).groupBy(
+        "user_id", "product_id").agg(F.count(F.lit(1)).alias("votes"), F.sum("carts_together").alias("carts_together"),
+                                     F.max("own").alias("own")).where(~F.col("own"))
     return _first(fresh, "user_id", [F.desc("votes"), F.desc("carts_together"), "product_id"], n).select(
         "user_id", "rank", "product_id", "votes", "carts_together")
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cartflow.operators import baskets
 from cartflow.plans.inputs import cart_events
 from cartflow.session import fresh_dir
+from cartflow.sources.envelope import POSITION
 
 
 def _stored(carts: DataFrame) -> DataFrame:
@@ -18,8 +19,15 @@ def _stored(carts: DataFrame) -> DataFrame:
     return carts.sparkSession.read.parquet(path)
 
 
+def _events(spark: SparkSession, data_dir: str, keep=()) -> DataFrame:
+    # Of the products only their ids are shuffled to find copies.
+    events = cart_events(spark, data_dir, keep=[*POSITION, *keep], core=True)
+    return events.select(*POSITION, "event_index", *keep, "user_id", F.transform(
+        "products", lambda p: F.struct(p["id"].alias("id"))).alias("products")).dropDuplicates([*POSITION, "event_index"])
+
+
 def _carts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _stored(baskets.carts(cart_events(spark, data_dir, keep=[], dedup=True, core=True)))
+    return _stored(baskets.carts(_events(spark, data_dir)))
 
 
 def product_companions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +48,7 @@ def user_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommendation_backtest(spark: SparkSession, data_dir: str, split: str = "2026-01-01T00:00:00Z") -> DataFrame:
     """Recommendations from carts before ``split`` held against the carts after it."""
-    events = cart_events(spark, data_dir, keep=["timestamp"], dedup=True, core=True)
+    events = _events(spark, data_dir, ["timestamp"])
     past = F.col("timestamp") < F.lit(split).cast("timestamp")
     carts = _stored(baskets.carts(events.withColumn("user_id", F.struct(past.alias("past"), "user_id")))).select(
         "user_id.past", "user_id.user_id", "ids")

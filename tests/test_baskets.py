@@ -10,8 +10,10 @@ from decimal import Decimal
 import pytest
 
 from cartflow.operators import baskets
-from cartflow.plans import streams
+from cartflow.plans import baskets as marketing, streams
+from cartflow.schemas import ENVELOPE
 from cartflow.sources.tables import read_table
+from tests.helpers import envelope_rows
 
 ALL = 10
 
@@ -58,6 +60,21 @@ def test_recommendations(spark, carts):
     df = spark.createDataFrame(carts, "user_id string, ids array<string>")
     assert {tuple(r) for r in baskets.recommendations(df).collect()} == expected
 
+    plan = baskets.recommendations(df)._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" not in plan, "own products are counted with the votes, not joined with them"
+
+
+def test_only_product_ids_are_shuffled_to_find_copies(spark, tmp_path, monkeypatch):
+    message = '{"user_id": "u1", "products": [{"id": "p1", "price": 2}]}'  # made up for this test
+    spark.createDataFrame(envelope_rows([message]), ENVELOPE).write.parquet(f"{tmp_path}/cart_messages.parquet")
+    seen = []
+    monkeypatch.setattr(marketing, "_stored", lambda carts: seen.append(carts) or carts)
+    marketing._carts(spark, str(tmp_path))
+    plan = seen[0]._jdf.queryExecution().optimizedPlan().toString()
+    aggregate = next(line for line in plan.splitlines() if "Aggregate [" in line)
+    assert "first(products" in aggregate and "first(session_id" not in aggregate
+    assert [f.name for f in marketing._events(spark, str(tmp_path)).schema["products"].dataType.elementType] == ["id"]
+
 
 def test_scores(spark):
     rng = random.Random(3)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from cartflow.operators import profiles
 from cartflow.schemas import ENVELOPE
 from cartflow.sinks.tables import read_text_lines, write_text_lines
@@ -64,3 +66,9 @@ def test_archived_texts_come_back_whole(spark, tmp_path):
     texts = ["a,b", "two\nlines", "carriage\r\nreturn", "\x1e", "\x1en", "\x1e\n\x1es", "", "\n"]
     write_text_lines(spark.createDataFrame([(t,) for t in texts], "line string"), f"{tmp_path}/log")
     assert sorted(r.line for r in read_text_lines(spark, f"{tmp_path}/log", "line").collect()) == sorted(texts)
+
+
+def test_a_message_is_parsed_once(spark):
+    plan = parse_events(records(spark, ["{}"]), ["offset"])._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"from_json\(ArrayType\(StructType\((?:StructField\(\w+,StringType,true\),)+"
+                          r"StructField\(products,ArrayType\(StructType", plan)) == 1
